@@ -230,3 +230,48 @@ def apply_changes(spark: SparkSession, root: str) -> DataFrame:
 def apply_changes_hard_delete(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`apply_changes`, but a delete as the latest change leaves no row."""
     return _device_changes(spark, root, hard_delete=True)
+
+
+def change_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly change counts per table and operation, computed as a checkpointed stream."""
+    from ferry.session import scratch_path
+    from ferry.sinks.table import VersionedTable
+    from ferry.streaming.jobs import read_landing, run_change_counts
+
+    work = scratch_path(spark, "change_counts")
+    result = VersionedTable(spark, f"{work}/table")
+    run_change_counts(read_landing(spark, root, "change_log"), result, f"{work}/checkpoint")
+    return result.read().select("hour_start", "schema_name", "table_name", "op", "n_changes", "last_landed_at")
+
+
+CHANGE_COUNTS_BY_HOUR_SQL = """
+WITH d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1)
+SELECT time_bucket(INTERVAL 1 HOUR, commit_ts) AS hour_start, schema_name, table_name, op,
+       count(*) AS n_changes, max(landed_at) AS last_landed_at
+FROM d GROUP BY ALL
+"""
+
+
+def infer_payload_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Each table's row schema inferred from all its new_row payloads, folded to JSON kinds."""
+    from ferry.operators.rows import fold_variant_type
+
+    log = _log(spark, root).where(is_json_object("new_row"))
+    per_table = log.groupBy("schema_name", "table_name").agg(F.count(F.lit(1)).alias("_rows"))
+    entries = log.select(
+        "schema_name", "table_name", F.explode(F.from_json("new_row", "map<string,variant>")).alias("column", "v")
+    )
+    present = F.col("v").isNotNull() & ~F.is_variant_null(F.col("v"))
+    kinds = entries.groupBy("schema_name", "table_name", "column").agg(
+        F.count(F.lit(1)).alias("n_present"),
+        F.count(F.when(~present, 1)).alias("_nulls"),
+        F.schema_of_variant_agg(F.when(present, F.col("v"))).alias("_t"),
+    )
+    out = kinds.join(per_table, ["schema_name", "table_name"])
+    return out.select(
+        "schema_name", "table_name", "column",
+        fold_variant_type(F.coalesce(F.col("_t"), F.lit("VOID"))).alias("type"),
+        ((F.col("n_present") < F.col("_rows")) | (F.col("_nulls") > 0)).alias("nullable"),
+        "n_present",
+    )

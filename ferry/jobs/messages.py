@@ -82,3 +82,14 @@ def write_messages(spark: SparkSession, root: str) -> DataFrame:
     lines = encode_table(ext, STREAM, ["id"], ["id", "_sdc_sequence"])
     write_lines(lines, scratch_path(spark, "messages"))
     return lines
+
+
+def streaming_message_transform(spark: SparkSession, root: str) -> DataFrame:
+    """The message transformer as a checkpointed stream over arriving log lines."""
+    from ferry.streaming.jobs import read_landing, run_message_transform
+
+    work = scratch_path(spark, "message-stream")
+    run_message_transform(
+        read_landing(spark, root, "message_lines"), f"{work}/out", f"{work}/checkpoint", TRANSFORM_DROP, TRANSFORM_RENAME
+    )
+    return spark.read.schema("run_id string, line_no bigint, line string").parquet(f"{work}/out")

@@ -307,3 +307,12 @@ SELECT CASE WHEN schema_name = 'public' AND table_name = 'locations' THEN 'wareh
        *
 FROM change_log
 """
+
+
+def streaming_change_sync(spark: SparkSession, root: str) -> DataFrame:
+    """public.locations changes applied continuously as the change log lands, from a checkpoint."""
+    from ferry.streaming.jobs import read_landing, run_change_apply
+
+    table = destination(spark, root)
+    run_change_apply(read_landing(spark, root, "change_log"), table, LOCATIONS, f"{table.path}/_checkpoint")
+    return table.read()

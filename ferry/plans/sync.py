@@ -336,6 +336,7 @@ def log_based_sync(
     cs: ChangeStream,
     hard_delete: bool = False,
     batch_id: int | None = None,
+    resume: bool = True,
 ) -> RunReport:
     """Apply one stream's newly landed changes to ``table`` and save the bookmark with the data.
 
@@ -347,8 +348,10 @@ def log_based_sync(
     started = time.monotonic()
     spark = log.sparkSession
     saved = table.bookmark().get(cs.stream, {})
-    through = saved.get("landed_through_us")
+    through = saved.get("landed_through_us") if resume else None
     rows = C.of_table(log, cs.schema_name, cs.table_name)
+    if batch_id is not None and batch_id in table.applied_batches():
+        return RunReport(status="completed", replication_method_used="LOG_BASED", lsn_end=saved.get("lsn"))
     if through is not None:
         rows = rows.where(F.col("landed_at") > F.timestamp_micros(F.lit(int(through))))
     report = RunReport(status="failed", replication_method_used="LOG_BASED")
@@ -370,7 +373,7 @@ def log_based_sync(
         bookmark = dict(saved)
         if stats["lsn"] is not None:
             bookmark["lsn"] = max(int(stats["lsn"]), int(saved.get("lsn") or 0))
-            bookmark["landed_through_us"] = int(stats["t"])
+            bookmark["landed_through_us"] = max(int(stats["t"]), int(saved.get("landed_through_us") or 0))
         table.replace_rows(contents, bookmark={cs.stream: bookmark}, batch_id=batch_id)
         report.rows_read = int(stats["n"])
         report.rows_upserted = applicable.where(F.col("op") != "D").count()
