@@ -93,3 +93,22 @@ def streaming_message_transform(spark: SparkSession, root: str) -> DataFrame:
         read_landing(spark, root, "message_lines"), f"{work}/out", f"{work}/checkpoint", TRANSFORM_DROP, TRANSFORM_RENAME
     )
     return spark.read.schema("run_id string, line_no bigint, line string").parquet(f"{work}/out")
+
+
+def split_message_log_by_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged run split into one typed table per stream, each written to its own folder.
+
+    Returns one row per stream: its typed columns and the number of records landed.
+    """
+    from ferry.functions.types import type_sql
+
+    decoded = _decoded(spark, root).cache()
+    work = scratch_path(spark, "streams")
+    rows = []
+    for stream, table in M.split_by_stream(decoded).items():
+        folder = f"{work}/{stream}"
+        table.write.parquet(folder)
+        n = spark.read.parquet(folder).count()
+        rows.append((stream, [f"{f.name}:{type_sql(f.dataType)}" for f in table.schema.fields if f.name not in ("run_id", "line_no")], n))
+    decoded.unpersist()
+    return spark.createDataFrame(rows, "stream string, columns array<string>, n_records bigint")

@@ -304,30 +304,53 @@ def classify_changes(first: DataFrame, cs: ChangeStream, hard_delete: bool) -> D
     return first.withColumn("_key", F.when(op == "D", old_key).otherwise(new_key)).withColumn("_fate", fate)
 
 
-def merge_changes(current: DataFrame, applicable: DataFrame, cs: ChangeStream, target_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """New table contents after applying changes, and the winning changes.
-
-    Per key only the highest position in the batch counts, and it replaces the
-    stored row only if it is newer than the position already applied there,
-    so late and repeated changes have no effect.  Deletes become markers.
-    """
+def parse_changes(applicable: DataFrame, cs: ChangeStream) -> DataFrame:
+    """Latest applicable change per key, parsed into source columns plus the hidden position and delete marker."""
     latest = C.latest_per_key(applicable, ["_key"], ["op", "new_row"])
-    parsed = latest.select(
+    return latest.select(
         F.col("_key").alias(cs.key),
         *cs.parse_row(F.col("new_row"))[1:],
         F.col("lsn").alias(APPLIED_LSN),
         (F.col("op") == "D").alias(DELETED),
     )
-    full = merged_schema(target_schema, parsed.schema)
+
+
+def shape_changes(parsed: DataFrame, cs: ChangeStream, spec: SyncSpec) -> tuple[DataFrame, str, DataFrame | None]:
+    """Apply a spec's column steps and row function to changed rows; deletes bypass the function.
+
+    Returns the shaped rows, the output key column and the function's rejects.
+    Deletes carry only their key, renamed by the spec's lineage.
+    """
+    ups = parsed.where(~F.col(DELETED))
+    dels = parsed.where(F.col(DELETED))
+    prep = prepare(ups, spec)
+    if not prep.key or len(prep.key) != 1:
+        raise ValueError("a log-based sync needs a single-column key in its output")
+    key = prep.key[0]
+    shaped_dels = dels.select(F.col(cs.key).alias(key), APPLIED_LSN, DELETED)
+    rows = prep.rows.unionByName(shaped_dels, allowMissingColumns=True)
+    return rows, key, prep.rejects
+
+
+def merge_rows(current: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """New table contents after applying shaped change rows, and the deletes that removed a live row.
+
+    A row replaces the stored one only if its position is newer than the one
+    already applied to that key, so late and repeated changes have no effect.
+    Deletes become markers, so an older change arriving later cannot revive a row.
+    """
+    full = merged_schema(current.schema, rows.schema)
     cur = conform_to(current, full)
-    stored = cur.select(F.col(cs.key).alias("_k"), F.col(APPLIED_LSN).alias("_stored"), F.coalesce(F.col(DELETED), F.lit(False)).alias("_gone"))
-    winners = parsed.join(stored, parsed[cs.key] == stored["_k"], "left").where(
+    stored = cur.select(
+        F.col(f"`{key}`").alias("_k"), F.col(APPLIED_LSN).alias("_stored"),
+        F.coalesce(F.col(DELETED), F.lit(False)).alias("_gone"),
+    )
+    winners = rows.join(stored, rows[f"`{key}`"] == stored["_k"], "left").where(
         F.col("_stored").isNull() | (F.col(APPLIED_LSN) > F.col("_stored"))
     )
     removed_live = winners.where(F.col(DELETED) & F.col("_k").isNotNull() & ~F.col("_gone"))
     winners = winners.drop("_k", "_stored", "_gone")
-    contents = upsert_contents(cur, conform_to(winners, full), [cs.key])
-    return contents, removed_live
+    return upsert_contents(cur, conform_to(winners, full), [key]), removed_live
 
 
 def log_based_sync(
@@ -337,6 +360,8 @@ def log_based_sync(
     hard_delete: bool = False,
     batch_id: int | None = None,
     resume: bool = True,
+    spec: SyncSpec | None = None,
+    bookmark_key: str | None = None,
 ) -> RunReport:
     """Apply one stream's newly landed changes to ``table`` and save the bookmark with the data.
 
@@ -347,7 +372,8 @@ def log_based_sync(
     """
     started = time.monotonic()
     spark = log.sparkSession
-    saved = table.bookmark().get(cs.stream, {})
+    bookmark_key = bookmark_key or cs.stream
+    saved = table.bookmark().get(bookmark_key, {})
     through = saved.get("landed_through_us") if resume else None
     rows = C.of_table(log, cs.schema_name, cs.table_name)
     if batch_id is not None and batch_id in table.applied_batches():
@@ -364,8 +390,16 @@ def log_based_sync(
         quarantine = classified.where(F.col("_fate") == "quarantine").drop("_key", "_fate")
         quarantine.write.mode("append").parquet(f"{table.path}/_quarantine")
         applicable = classified.where(F.col("_fate") == "apply")
+        parsed = parse_changes(applicable, cs)
+        key = cs.key
+        if spec is not None:
+            parsed, key, rejects = shape_changes(parsed, cs, spec)
+            if rejects is not None:
+                rejects.write.mode("append").parquet(f"{table.path}/_rejects")
+        if table.current() is None:
+            table.overwrite(parsed.limit(0).select(*[c for c in parsed.columns]))
         current = table.read(with_hidden=True)
-        contents, removed = merge_changes(current, applicable, cs, current.schema)
+        contents, removed = merge_rows(current, parsed, key)
         deleted_obs = Observation("deleted")
         removed_count = removed.observe(deleted_obs, F.count(F.lit(1)).alias("n"))
         contents = contents.checkpoint(eager=True)
@@ -374,7 +408,7 @@ def log_based_sync(
         if stats["lsn"] is not None:
             bookmark["lsn"] = max(int(stats["lsn"]), int(saved.get("lsn") or 0))
             bookmark["landed_through_us"] = max(int(stats["t"]), int(saved.get("landed_through_us") or 0))
-        table.replace_rows(contents, bookmark={cs.stream: bookmark}, batch_id=batch_id)
+        table.replace_rows(contents, bookmark={bookmark_key: bookmark}, batch_id=batch_id)
         report.rows_read = int(stats["n"])
         report.rows_upserted = applicable.where(F.col("op") != "D").count()
         report.rows_deleted = int(n_removed)

@@ -198,3 +198,14 @@ def rewrite(decoded: DataFrame, drop: list[str], renames: dict[str, str], strip_
         F.col("_kind").isin("RECORD", "SCHEMA"), F.to_json(F.transform_values(env, swap))
     ).otherwise(F.trim(F.col("line")))
     return decoded.where(~F.col("_blank")).select("run_id", "line_no", line.alias("line"))
+
+
+def stream_names(decoded: DataFrame) -> list[str]:
+    """Streams that carry RECORD or SCHEMA messages (a short list, one entry per stream)."""
+    rows = decoded.where(F.col("_kind").isin("RECORD", "SCHEMA")).select(stream_name().alias("s")).distinct().collect()
+    return sorted(r.s for r in rows)
+
+
+def split_by_stream(decoded: DataFrame) -> dict[str, DataFrame]:
+    """One typed record table per stream, each typed by the union of its SCHEMA messages."""
+    return {s: typed_records(decoded, s) for s in stream_names(decoded)}
