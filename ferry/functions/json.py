@@ -9,24 +9,25 @@ from pyspark.sql import functions as F
 
 # Text timestamps in payloads come as '2026-10-03 12:34:56.123456+00' or in
 # ISO form '2026-12-12T02:05:26.111914+00:00'; both name their offset.
-_TS_PATTERNS = (
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS]X",
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-)
+_HAS_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)$"
 
 
 def is_json_object(c: Column | str) -> Column:
     """True when the text is a well-formed JSON object (not an array or scalar)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    # Valid JSON text that starts with '{' is an object; parsing is far cheaper than listing keys.
+    return F.coalesce(F.ltrim(c).startswith("{") & F.try_parse_json(c).isNotNull(), F.lit(False))
 
 
 def text_timestamp(c: Column | str) -> Column:
-    """Parse a text timestamp with an explicit offset into an instant; bad text gives null."""
+    """Parse a text timestamp into an instant; text without an offset is read as UTC; bad text gives null.
+
+    A cast parses every ISO-like form with or without 'T' and any offset
+    style, without the exception cost of trying several patterns.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(p)) for p in _TS_PATTERNS])
+    t = F.trim(c)
+    return F.when(t.rlike(_HAS_OFFSET), t.try_cast("timestamp")).otherwise(F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def text_date(c: Column | str) -> Column:

@@ -9,13 +9,13 @@ from ferry.functions.json import digits_to_long
 from ferry.session import scratch_path
 from ferry.sinks.messages import encode_table, write_lines
 from ferry.sources import messages as M
-from ferry.sources.tables import read_table
+from ferry.sources.tables import read_table, spread
 
 STREAM = "public-locations"
 
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
-    return M.decode(read_table(spark, root, "message_lines"))
+    return M.decode(spread(read_table(spark, root, "message_lines")))
 
 
 def quarantine_message_lines(spark: SparkSession, root: str) -> DataFrame:

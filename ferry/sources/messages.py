@@ -12,29 +12,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.functions.json import is_json_object, text_date, text_timestamp
+from ferry.functions.json import text_date, text_timestamp
 
 KNOWN_TYPES = ("SCHEMA", "RECORD", "STATE", "ACTIVATE_VERSION")
 DEFAULT_STREAM = "__default__"
 
 
 def decode(lines: DataFrame) -> DataFrame:
-    """Add envelope columns: ``_blank``, ``_json``, ``_env``, ``_type`` (as written), ``_kind`` (upper), ``_stream``."""
+    """Add envelope columns: ``_blank``, ``_json``, ``_env``, ``_type`` (as written), ``_kind`` (upper), ``_stream``.
+
+    Each line is parsed once; every other column is derived from ``_env``.
+    """
     trimmed = F.trim(F.col("line"))
-    env = F.from_json(trimmed, "map<string,variant>")
-    type_v = env["type"]
-    type_is_text = F.coalesce(F.schema_of_variant(type_v) == "STRING", F.lit(False))
-    type_text = F.when(type_is_text, F.try_variant_get(type_v, "$", "string"))
-    stream_v = env["stream"]
+    blank = F.coalesce(F.col("line").rlike(r"^\s*$"), F.lit(True))
+    env = F.try_variant_get(F.try_parse_json(trimmed), "$", "map<string,variant>")
+    out = lines.withColumn("_blank", blank).withColumn(
+        "_env", F.when(~F.col("_blank") & F.ltrim(F.col("line")).startswith("{"), env)
+    )
+    type_v = F.col("_env")["type"]
+    type_text = F.when(F.schema_of_variant(type_v) == "STRING", F.try_variant_get(type_v, "$", "string"))
+    stream_v = F.col("_env")["stream"]
     stream = F.when(stream_v.isNotNull() & ~F.is_variant_null(stream_v), F.try_variant_get(stream_v, "$", "string"))
-    blank = F.coalesce(F.length(F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")) == 0, F.lit(True))
     return (
-        lines.withColumn("_blank", blank)
-        .withColumn("_json", ~F.col("_blank") & is_json_object(trimmed))
-        .withColumn("_env", F.when(F.col("_json"), env))
-        .withColumn("_type", F.when(F.col("_json"), type_text))
+        out.withColumn("_json", F.col("_env").isNotNull())
+        .withColumn("_type", type_text)
         .withColumn("_kind", F.upper(F.col("_type")))
-        .withColumn("_stream", F.when(F.col("_json"), stream))
+        .withColumn("_stream", stream)
     )
 
 
@@ -65,7 +68,8 @@ def stream_name() -> Column:
 def schema_texts(decoded: DataFrame, stream: str) -> list[str]:
     """Distinct SCHEMA bodies of a stream in order of first appearance (few per stream)."""
     rows = (
-        decoded.where((F.col("_kind") == "SCHEMA") & (stream_name() == stream))
+        decoded.where(F.lower(F.col("line")).contains("schema"))
+        .where((F.col("_kind") == "SCHEMA") & (stream_name() == stream))
         .select(F.get_json_object(F.trim(F.col("line")), "$.schema").alias("s"), "run_id", "line_no")
         .groupBy("s")
         .agg(F.min(F.struct("run_id", "line_no")).alias("first"))
