@@ -58,7 +58,7 @@ TRANSFORM_RENAME = {"location_id": "nexusLocationId"}
 def transform_message_log(spark: SparkSession, root: str) -> DataFrame:
     """Every logged run with metadata stripped, notes dropped and location_id renamed."""
     out = M.rewrite(_decoded(spark, root), TRANSFORM_DROP, TRANSFORM_RENAME)
-    write_lines(out.select(F.col("line_no").alias("seq"), "line", "run_id"), scratch_path(spark, "transformed-messages"))
+    write_lines(out.select(F.col("line_no").alias("seq"), "line", "run_id"), scratch_path(spark, "transformed-messages"), per="run_id")
     return out
 
 

@@ -316,3 +316,44 @@ def streaming_change_sync(spark: SparkSession, root: str) -> DataFrame:
     table = destination(spark, root)
     run_change_apply(read_landing(spark, root, "change_log"), table, LOCATIONS, f"{table.path}/_checkpoint")
     return table.read()
+
+
+_LOCATION_CHANGES_SQL = """
+WITH d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+                 FROM change_log WHERE schema_name = 'public' AND table_name = 'locations') WHERE rn = 1),
+c AS (
+  SELECT *, CASE WHEN op IN ('I', 'U') AND json_valid(new_row) AND json_type(new_row) = 'OBJECT'
+                 THEN TRY_CAST(json_extract_string(new_row, '$.id') AS BIGINT)
+                 WHEN op = 'D' AND json_valid(old_key) THEN TRY_CAST(json_extract_string(old_key, '$.id') AS BIGINT) END AS cid
+  FROM d),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY lsn DESC) r FROM c
+                     WHERE cid IS NOT NULL AND op IN {ops}) WHERE r = 1),
+p AS (
+  SELECT cid AS id,
+         json_extract_string(new_row, '$.location_id') AS location_id,
+         json_extract_string(new_row, '$.name') AS name,
+         CASE WHEN json_type(new_row, '$.address') = 'OBJECT' THEN struct_pack(
+              line1 := json_extract_string(new_row, '$.address.line1'), city := json_extract_string(new_row, '$.address.city'),
+              postal_code := json_extract_string(new_row, '$.address.postal_code'),
+              country_code := json_extract_string(new_row, '$.address.country_code')) END AS address,
+         CASE WHEN json_type(new_row, '$.tags') = 'ARRAY' THEN from_json(json_extract(new_row, '$.tags'), '["VARCHAR"]') END AS tags,
+         CAST(json_extract_string(new_row, '$.is_active') AS BOOLEAN) AS is_active,
+         CAST(json_extract_string(new_row, '$.capacity') AS INTEGER) AS capacity,
+         CAST(json_extract_string(new_row, '$.monthly_fee') AS DECIMAL(12,2)) AS monthly_fee,
+         CAST(json_extract_string(new_row, '$.opened_on') AS DATE) AS opened_on,
+         CAST(json_extract_string(new_row, '$.updated_at') AS TIMESTAMPTZ) AS updated_at,
+         CASE WHEN json_type(new_row, '$.attributes') = 'VARCHAR' THEN json_extract_string(new_row, '$.attributes')
+              WHEN json_type(new_row, '$.attributes') IN ('OBJECT', 'ARRAY', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+              THEN CAST(json_extract(new_row, '$.attributes') AS VARCHAR) END AS attributes,
+         json_extract_string(new_row, '$.notes') AS notes,
+         CAST(NULL AS TIMESTAMPTZ) AS loaded_at
+  FROM w WHERE op <> 'D')
+SELECT * FROM p
+UNION ALL
+SELECT * FROM dest_locations WHERE id NOT IN (SELECT cid FROM w)
+"""
+
+# Reference SQL of the log-based loads of public.locations (deletes ignored, or hard deletes).
+LOG_BASED_SYNC_SQL = _LOCATION_CHANGES_SQL.replace("{ops}", "('I', 'U')")
+LOG_BASED_SYNC_HARD_DELETE_SQL = _LOCATION_CHANGES_SQL.replace("{ops}", "('I', 'U', 'D')")

@@ -42,21 +42,25 @@ def op_name(op: Column) -> Column:
     return expr.otherwise(op)
 
 
-def first_deliveries(log: DataFrame, with_count: bool = False) -> DataFrame:
+def first_deliveries(log: DataFrame, with_count: bool = False, with_last_landing: bool = False) -> DataFrame:
     """One row per ``lsn``: the delivery that landed first, then the smallest source_file.
 
     Positions are nearly unique, so this aggregate's groups are tiny and evenly
-    spread; ``deliveries`` (optional) counts every delivery of the position.
+    spread; ``deliveries`` (optional) counts every delivery of the position and
+    ``last_landed_at`` (optional) is its latest landing.
     """
     rest = [c for c in log.columns if c not in ("lsn", "landed_at", "source_file")]
     aggs = [F.min(F.struct("landed_at", "source_file", *rest)).alias("_w")]
+    extra = []
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("deliveries"))
+        extra.append("deliveries")
+    if with_last_landing:
+        aggs.append(F.max("landed_at").alias("last_landed_at"))
+        extra.append("last_landed_at")
     out = log.groupBy("lsn").agg(*aggs)
     cols = [F.col("lsn")] + [F.col(f"_w.{c}").alias(c) for c in log.columns if c != "lsn"]
-    if with_count:
-        cols.append(F.col("deliveries"))
-    return out.select(*cols).select(*log.columns, *(["deliveries"] if with_count else []))
+    return out.select(*cols, *extra).select(*log.columns, *extra)
 
 
 def of_table(log: DataFrame, schema_name: str, table_name: str) -> DataFrame:

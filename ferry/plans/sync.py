@@ -382,10 +382,11 @@ def log_based_sync(
         rows = rows.where(F.col("landed_at") > F.timestamp_micros(F.lit(int(through))))
     report = RunReport(status="failed", replication_method_used="LOG_BASED")
     try:
-        first = C.first_deliveries(rows).checkpoint(eager=True)
-        stats = rows.agg(
-            F.count(F.lit(1)).alias("n"), F.max("lsn").alias("lsn"), F.unix_micros(F.max("landed_at")).alias("t")
+        first = C.first_deliveries(rows, with_count=True, with_last_landing=True).checkpoint(eager=True)
+        stats = first.agg(
+            F.sum("deliveries").alias("n"), F.max("lsn").alias("lsn"), F.unix_micros(F.max("last_landed_at")).alias("t")
         ).collect()[0]
+        first = first.drop("deliveries", "last_landed_at")
         classified = classify_changes(first, cs, hard_delete)
         quarantine = classified.where(F.col("_fate") == "quarantine").drop("_key", "_fate")
         quarantine.write.mode("append").parquet(f"{table.path}/_quarantine")
@@ -409,7 +410,7 @@ def log_based_sync(
             bookmark["lsn"] = max(int(stats["lsn"]), int(saved.get("lsn") or 0))
             bookmark["landed_through_us"] = max(int(stats["t"]), int(saved.get("landed_through_us") or 0))
         table.replace_rows(contents, bookmark={bookmark_key: bookmark}, batch_id=batch_id)
-        report.rows_read = int(stats["n"])
+        report.rows_read = int(stats["n"] or 0)
         report.rows_upserted = applicable.where(F.col("op") != "D").count()
         report.rows_deleted = int(n_removed)
         report.lsn_end = bookmark.get("lsn")

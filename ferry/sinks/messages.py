@@ -13,7 +13,8 @@ from ferry.operators.ordering import number_rows
 
 RECORD_JSON_OPTIONS = {
     "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+    "timeZone": "UTC",
     "dateFormat": "yyyy-MM-dd",
 }
 
@@ -71,6 +72,12 @@ def encode_table(df: DataFrame, stream: str, key: Sequence[str], order: Sequence
     return head.unionByName(records).unionByName(tail)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the lines as text files, sorted by ``seq`` (file names sort in sequence order)."""
-    lines.orderBy("seq").select("line").write.text(path)
+def write_lines(lines: DataFrame, path: str, per: str | None = None) -> None:
+    """Write the lines as text files sorted by ``seq`` (file names sort in sequence order).
+
+    With ``per`` (e.g. ``run_id``), each value gets its own folder.
+    """
+    if per:
+        lines.repartitionByRange(per, "seq").sortWithinPartitions(per, "seq").select(per, "line").write.partitionBy(per).text(path)
+    else:
+        lines.orderBy("seq").select("line").write.text(path)
