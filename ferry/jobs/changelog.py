@@ -43,21 +43,27 @@ WHERE rn = 1
 """
 
 
-def _location_changes(spark: SparkSession, root: str) -> DataFrame:
-    """public.locations changes, one per position, keyed by id (null id: ignored)."""
-    log = C.first_deliveries(C.of_table(_log(spark, root), "public", "locations"))
-    keyed = log.withColumn(
+def _location_changes(spark: SparkSession, root: str, payload: bool = True) -> DataFrame:
+    """public.locations changes, one per position, keyed by id (changes without an id are ignored).
+
+    The id is derived from every delivery before the de-duplication, so
+    without ``payload`` the JSON texts never cross the shuffle.
+    """
+    rows = C.of_table(_log(spark, root), "public", "locations")
+    keyed = rows.withColumn(
         "id",
         F.when(F.col("op").isin("I", "U") & is_json_object("new_row"), F.get_json_object("new_row", "$.id"))
         .when(F.col("op") == "D", F.get_json_object("old_key", "$.id"))
         .try_cast("bigint"),
     )
-    return keyed.where(F.col("id").isNotNull())
+    if not payload:
+        keyed = keyed.select("lsn", "commit_ts", "op", "id", "landed_at", "source_file")
+    return C.first_deliveries(keyed).where(F.col("id").isNotNull())
 
 
 def latest_row_per_key(spark: SparkSession, root: str) -> DataFrame:
     """The latest change of every public.locations id, deletes included."""
-    latest = C.latest_per_key(_location_changes(spark, root), ["id"], ["commit_ts", "op"])
+    latest = C.latest_per_key(_location_changes(spark, root, payload=False), ["id"], ["commit_ts", "op"])
     return latest.select(
         "id", "lsn", "commit_ts", C.op_name(F.col("op")).alias("op"), (F.col("op") == "D").alias("deleted")
     )
@@ -99,7 +105,9 @@ def snapshot_as_of_commit(spark: SparkSession, root: str) -> DataFrame:
 
 def late_landed_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes that landed after a higher position had already landed."""
-    first = C.first_deliveries(_log(spark, root)).select("lsn", "schema_name", "table_name", "commit_ts", "landed_at")
+    first = C.first_deliveries(
+        _log(spark, root).select("lsn", "schema_name", "table_name", "commit_ts", "landed_at", "source_file")
+    ).drop("source_file")
     late = C.late_landings(first).where(F.col("max_lsn_before") > F.col("lsn"))
     return late.select(
         "lsn", "schema_name", "table_name", "commit_ts", "landed_at",
@@ -121,7 +129,9 @@ FROM m WHERE max_lsn_before > lsn
 
 def transaction_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per source transaction: size, tables, operations, position range and full landing time."""
-    d = C.first_deliveries(_log(spark, root))
+    d = C.first_deliveries(
+        _log(spark, root).select("lsn", "xid", "commit_ts", "schema_name", "table_name", "op", "landed_at", "source_file")
+    )
     op = F.col("op")
     return d.groupBy("xid").agg(
         F.count(F.lit(1)).alias("n_changes"),
@@ -165,7 +175,8 @@ def top_keys(counts: DataFrame, group: list[str], k: int, salt_buckets: int = 64
 
 def hot_keys(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most-changed keys of each table, to show skew before keyed writes."""
-    d = C.with_change_key(C.first_deliveries(_log(spark, root)), SOURCE_KEYS, updates_from="old_key")
+    keyed = C.with_change_key(_log(spark, root), SOURCE_KEYS, updates_from="old_key")
+    d = C.first_deliveries(keyed.select("lsn", "schema_name", "table_name", "key", "landed_at", "source_file"))
     counts = d.where(F.col("key").isNotNull()).groupBy("schema_name", "table_name", "key").agg(
         F.count(F.lit(1)).alias("n_changes")
     )
@@ -174,18 +185,33 @@ def hot_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def apply_all_streams(spark: SparkSession, root: str) -> DataFrame:
-    """The current live row of every key of every table; deletes ignored."""
-    d = C.first_deliveries(_log(spark, root))
+def live_rows_of_all_streams(log: DataFrame) -> DataFrame:
+    """The current live row of every key of every configured table; deletes ignored."""
     known = F.lit(False)
     for s, t in SOURCE_KEYS:
         known = known | ((F.col("schema_name") == s) & (F.col("table_name") == t))
-    upserts = d.where(known & F.col("op").isin("I", "U") & is_json_object("new_row"))
+    d = C.first_deliveries(log.where(known))
+    upserts = d.where(F.col("op").isin("I", "U") & is_json_object("new_row"))
     keyed = upserts.withColumn("key", C.rendered_key(F.col("new_row"), SOURCE_KEYS)).where(F.col("key").isNotNull())
     latest = C.latest_per_key(keyed, ["schema_name", "table_name", "key"], ["new_row"])
     return latest.select("schema_name", "table_name", "key", "lsn", F.col("new_row").alias("row"))
 
 
+def apply_all_streams(spark: SparkSession, root: str) -> DataFrame:
+    """The whole multi-table log applied in one job: one destination folder and one bookmark per source table."""
+    from ferry.session import scratch_path
+    from ferry.sinks.table import VersionedTable
+
+    log = _log(spark, root)
+    live = live_rows_of_all_streams(log)
+    heads = C.first_deliveries(log.select("lsn", "schema_name", "table_name", "landed_at", "source_file")).groupBy(
+        "schema_name", "table_name").agg(F.max("lsn").alias("lsn")).collect()
+    bookmarks = {f"{r.schema_name}-{r.table_name}": {"lsn": int(r.lsn)} for r in heads}
+    table = VersionedTable(spark, scratch_path(spark, "all_streams"))
+    table.overwrite(live, bookmark=bookmarks, partition_by=["schema_name", "table_name"])
+    return table.read().select("schema_name", "table_name", "key", "lsn", "row")
+
+
 def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change-log rows that cannot be applied, each with the first reason that holds."""
     log = _log(spark, root)

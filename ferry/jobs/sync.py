@@ -256,9 +256,9 @@ def bookmark_lag(spark: SparkSession, root: str) -> DataFrame:
     bms = current_bookmarks(spark, root).where(F.col("lsn").isNotNull()).select(
         "pipeline_id", "stream", F.col("lsn").alias("bookmark_lsn")
     )
-    log = C.first_deliveries(_log(spark, root)).select(
-        F.concat_ws("-", "schema_name", "table_name").alias("stream"), "lsn", "commit_ts"
-    )
+    log = C.first_deliveries(
+        _log(spark, root).select("lsn", "schema_name", "table_name", "commit_ts", "landed_at", "source_file")
+    ).select(F.concat_ws("-", "schema_name", "table_name").alias("stream"), "lsn", "commit_ts")
     heads = log.groupBy("stream").agg(F.max(F.struct("lsn", "commit_ts")).alias("h"))
     below = log.join(bms, "stream").groupBy("pipeline_id", "stream").agg(
         F.count(F.when(F.col("lsn") > F.col("bookmark_lsn"), 1)).alias("pending"),
@@ -357,3 +357,9 @@ SELECT * FROM dest_locations WHERE id NOT IN (SELECT cid FROM w)
 # Reference SQL of the log-based loads of public.locations (deletes ignored, or hard deletes).
 LOG_BASED_SYNC_SQL = _LOCATION_CHANGES_SQL.replace("{ops}", "('I', 'U')")
 LOG_BASED_SYNC_HARD_DELETE_SQL = _LOCATION_CHANGES_SQL.replace("{ops}", "('I', 'U', 'D')")
+
+
+def script_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The reject table of the scripted snapshot sync: source id, reason and error per failed row."""
+    _, report = _script_sync(spark, root)
+    return spark.read.parquet(report.rejects_path)

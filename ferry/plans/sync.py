@@ -127,7 +127,9 @@ def prepare(source: DataFrame, spec: SyncSpec, carry: Sequence[str] = (), persis
             outcome = outcome.checkpoint(eager=True)
         schema = spec.output_schema or _conformed_schema(outcome, source, spec)
         stepped = R.typed_output(outcome, schema, carry=hidden)
-        rejects = R.rejects(outcome, hidden)
+        rejects = R.rejects(outcome, hidden).select(
+            *[F.col(HIDDEN_PREFIX + c).alias(c) for c in carry], "reason", "error"
+        )
     type_rejects = None
     if spec.sql_types:
         overrides = {}
@@ -218,8 +220,9 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
     report = RunReport(status="failed", replication_method_used="FULL_TABLE")
     try:
         observed = source.observe(read_obs, F.count(F.lit(1)).alias("n"))
-        prep = prepare(observed, spec)
-        batch = prep.rows.observe(write_obs, F.count(F.lit(1)).alias("n"))
+        carry = [k for k in spec.source_key if k in source.columns]
+        prep = prepare(observed, spec, carry=carry)
+        batch = prep.rows.drop(*[HIDDEN_PREFIX + c for c in carry]).observe(write_obs, F.count(F.lit(1)).alias("n"))
         if prep.rejects is not None:
             rej_path = f"{table.path}/_rejects/{int(time.time() * 1000)}"
             prep.rejects.write.parquet(rej_path)

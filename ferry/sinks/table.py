@@ -126,9 +126,10 @@ class VersionedTable:
         cur = self.current()
         return 1 if cur is None else cur.version + 1
 
-    def _write_data(self, df: DataFrame) -> str:
+    def _write_data(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        df.write.parquet(folder)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(folder)
         return folder
 
     # ---------------------------------------------------------------- reads
@@ -137,7 +138,13 @@ class VersionedTable:
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        df = self.spark.read.schema(cur.schema).parquet(*cur.data) if cur.data else self.spark.createDataFrame([], cur.schema)
+        if cur.data:
+            reader = self.spark.read.schema(cur.schema)
+            if cur.info.get("partition_by"):
+                reader = reader.option("basePath", cur.data[0])
+            df = reader.parquet(*cur.data)
+        else:
+            df = self.spark.createDataFrame([], cur.schema)
         if with_hidden:
             return df
         if DELETED in df.columns:
@@ -157,9 +164,12 @@ class VersionedTable:
         """Start the table from existing parquet files (no copy)."""
         return self._publish(Commit(self._next(), [source_path], schema))
 
-    def overwrite(self, df: DataFrame, bookmark: dict | None = None, batch_id: int | None = None, info=None) -> Commit:
+    def overwrite(self, df: DataFrame, bookmark: dict | None = None, batch_id: int | None = None, info=None,
+                  partition_by: Sequence[str] = ()) -> Commit:
+        """Replace the contents; ``partition_by`` writes one folder per value (e.g. per source table)."""
         base = self.current()
-        folder = self._write_data(df)
+        folder = self._write_data(df, partition_by)
+        info = dict(info or {}, **({"partition_by": list(partition_by)} if partition_by else {}))
         return self._publish(self._derive(base, [folder], df.schema, bookmark, batch_id, info))
 
     def append(self, df: DataFrame, bookmark: dict | None = None, batch_id: int | None = None, info=None) -> Commit:

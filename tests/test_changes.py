@@ -91,3 +91,10 @@ def test_snapshot_never_loses_a_live_id_at_a_later_cut(spark, small):
     latest = {r.id: r.deleted for r in J.latest_row_per_key(spark, small).collect()}
     late = {r.id for r in J.snapshot_as_of(spark, small, dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)).collect()}
     assert {i for i in early if not latest[i]} <= late
+
+
+def test_all_streams_restricted_to_devices_equal_apply_changes(spark, small):
+    live = J.apply_all_streams(spark, small).where("schema_name = 'public' AND table_name = 'devices'")
+    parsed = live.select(*C.device_row(F.col("row")))
+    want = J.apply_changes(spark, small)
+    assert sorted(map(tuple, parsed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
