@@ -38,8 +38,7 @@ def text_date(c: Column | str) -> Column:
 def digits_to_long(c: Column | str) -> Column:
     """A bookmark position given as a JSON integer or a string of digits, as BIGINT."""
     c = F.col(c) if isinstance(c, str) else c
-    t = F.trim(c)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
 
 
 def compact_key(parsed: Column, key_columns: list[str]) -> Column:

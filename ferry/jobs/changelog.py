@@ -301,3 +301,81 @@ def infer_payload_schema(spark: SparkSession, root: str) -> DataFrame:
         ((F.col("n_present") < F.col("_rows")) | (F.col("_nulls") > 0)).alias("nullable"),
         "n_present",
     )
+
+
+_FIRST_SQL = """
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1)
+"""
+
+
+def _key_sql(src: str) -> str:
+    """SQL for the compact key JSON of ``src``; validity is checked first so bad JSON is never inspected."""
+    parts = []
+    for (schema, table), keys in SOURCE_KEYS.items():
+        ok = " AND ".join(f"coalesce(json_type({src}, '$.\"{k}\"') NOT IN ('NULL'), false)" for k in keys)
+        text = " || ',' || ".join(f"'\"{k}\":' || CAST(json_extract({src}, '$.\"{k}\"') AS VARCHAR)" for k in keys)
+        parts.append(
+            f"WHEN schema_name = '{schema}' AND table_name = '{table}' "
+            f"THEN CASE WHEN json_type({src}) = 'OBJECT' THEN CASE WHEN {ok} THEN '{{' || {text} || '}}' END END"
+        )
+    return f"CASE WHEN coalesce(json_valid({src}), false) THEN CASE " + " ".join(parts) + " END END"
+
+
+HOT_KEYS_SQL = f"""
+WITH {_FIRST_SQL},
+k AS (SELECT schema_name, table_name,
+             CASE WHEN op = 'I' THEN {_key_sql('new_row')} WHEN op IN ('U', 'D') THEN {_key_sql('old_key')} END AS key
+      FROM d),
+c AS (SELECT schema_name, table_name, key, count(*) AS n_changes FROM k WHERE key IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY schema_name, table_name ORDER BY n_changes DESC, key) AS rank FROM c)
+SELECT schema_name, table_name, CAST(rank AS INTEGER) AS rank, key, n_changes FROM r WHERE rank <= 20
+"""
+
+QUARANTINE_BAD_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+      WHEN op IS NULL OR op NOT IN ('I', 'U', 'D', 'T') THEN 'unknown_op'
+      WHEN op = 'T' THEN 'truncate'
+      WHEN op IN ('I', 'U') AND NOT coalesce(CASE WHEN json_valid(new_row) THEN json_type(new_row) = 'OBJECT' END, false)
+      THEN 'bad_payload'
+      WHEN (schema_name, table_name) IN ({", ".join(f"('{s}', '{t}')" for s, t in SOURCE_KEYS)})
+           AND ((op IN ('U', 'D') AND {_key_sql('old_key')} IS NULL) OR (op IN ('I', 'U') AND {_key_sql('new_row')} IS NULL))
+      THEN 'missing_key' END AS reason
+  FROM change_log)
+WHERE reason IS NOT NULL
+"""
+
+_DEVICES_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+                          FROM change_log WHERE schema_name = 'public' AND table_name = 'devices') WHERE rn = 1),
+s AS (
+  SELECT lsn, xid, commit_ts, landed_at,
+         CASE op WHEN 'I' THEN 'insert' WHEN 'U' THEN 'update' WHEN 'D' THEN 'delete' WHEN 'T' THEN 'truncate' ELSE op END AS op,
+         TRY_CAST(json_extract_string(old_key, '$.device_id') AS BIGINT) AS old_device_id,
+         CASE WHEN ok THEN CAST(json_extract_string(new_row, '$.device_id') AS BIGINT) END AS device_id,
+         CASE WHEN ok THEN CAST(json_extract_string(new_row, '$.location_id') AS BIGINT) END AS location_id,
+         CASE WHEN ok THEN json_extract_string(new_row, '$.serial') END AS serial,
+         CASE WHEN ok THEN json_extract_string(new_row, '$.firmware') END AS firmware,
+         CASE WHEN ok THEN CAST(json_extract_string(new_row, '$.last_seen') AS TIMESTAMPTZ) END AS last_seen,
+         CASE WHEN ok THEN CAST(json_extract_string(new_row, '$.battery') AS DOUBLE) END AS battery,
+         CASE WHEN ok THEN CAST(json_extract_string(new_row, '$.rssi') AS INTEGER) END AS rssi,
+         CASE WHEN ok AND json_type(new_row, '$.meta') = 'OBJECT' THEN struct_pack(
+              model := json_extract_string(new_row, '$.meta.model'),
+              flags := CASE WHEN json_type(new_row, '$.meta.flags') = 'ARRAY'
+                            THEN from_json(json_extract(new_row, '$.meta.flags'), '["VARCHAR"]') END) END AS meta,
+         new_row IS NULL OR ok AS payload_ok
+  FROM (SELECT *, coalesce(json_valid(new_row), false) AND json_type(new_row) = 'OBJECT' AS ok FROM d))
+"""
+
+SCAN_CHANGES_SQL = _DEVICES_SQL + "SELECT * FROM s"
+
+_APPLY_DEVICES_SQL = _DEVICES_SQL + """,
+k AS (SELECT *, CASE WHEN op = 'delete' THEN old_device_id ELSE device_id END AS k FROM s
+      WHERE (op IN ('insert', 'update') AND payload_ok AND device_id IS NOT NULL) {deletes}),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY lsn DESC) r FROM k) WHERE r = 1)
+SELECT device_id, location_id, serial, firmware, last_seen, battery, rssi, meta FROM w WHERE op <> 'delete'
+"""
+APPLY_CHANGES_SQL = _APPLY_DEVICES_SQL.replace("{deletes}", "")
+APPLY_CHANGES_HARD_DELETE_SQL = _APPLY_DEVICES_SQL.replace(
+    "{deletes}", "OR (op = 'delete' AND old_device_id IS NOT NULL)"
+)

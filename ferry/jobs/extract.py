@@ -71,7 +71,7 @@ FROM location_rows
 """
 
 
-def not_inactive(df: DataFrame) -> Column:
+def not_inactive() -> Column:
     """The predicate 'not explicitly inactive': is_active true or null."""
     return F.col("is_active").isNull() | F.col("is_active")
 
@@ -79,7 +79,7 @@ def not_inactive(df: DataFrame) -> Column:
 def filter_rows(spark: SparkSession, root: str) -> DataFrame:
     """Extract rows that are not explicitly inactive (a JVM predicate, pushed to the scan)."""
     df = _extract(spark, root)
-    return df.where(not_inactive(df))
+    return df.where(not_inactive())
 
 
 FILTER_ROWS_SQL = "SELECT * FROM location_rows WHERE is_active IS NOT FALSE"
@@ -331,3 +331,29 @@ def preview_stream(spark: SparkSession, root: str) -> DataFrame:
         ),
     )
     return preview(_extract(spark, root), spec, limit=50, order_by=("id", "_sdc_sequence")).rows
+
+
+TABLE_DIFF_SQL = """
+WITH s AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _sdc_sequence DESC, _sdc_extracted_at DESC, _sdc_received_at DESC) rn
+    FROM location_rows) WHERE rn = 1),
+j AS (SELECT coalesce(s.id, d.id) AS id, s.id AS sid, d.id AS did,
+             list_sort(list_filter([
+               CASE WHEN s.address IS DISTINCT FROM d.address THEN 'address' END,
+               CASE WHEN s.attributes IS DISTINCT FROM d.attributes THEN 'attributes' END,
+               CASE WHEN s.capacity IS DISTINCT FROM d.capacity THEN 'capacity' END,
+               CASE WHEN s.is_active IS DISTINCT FROM d.is_active THEN 'is_active' END,
+               CASE WHEN s.location_id IS DISTINCT FROM d.location_id THEN 'location_id' END,
+               CASE WHEN s.monthly_fee IS DISTINCT FROM d.monthly_fee THEN 'monthly_fee' END,
+               CASE WHEN s.name IS DISTINCT FROM d.name THEN 'name' END,
+               CASE WHEN s.notes IS DISTINCT FROM d.notes THEN 'notes' END,
+               CASE WHEN s.opened_on IS DISTINCT FROM d.opened_on THEN 'opened_on' END,
+               CASE WHEN s.tags IS DISTINCT FROM d.tags THEN 'tags' END,
+               CASE WHEN s.updated_at IS DISTINCT FROM d.updated_at THEN 'updated_at' END], lambda x: x IS NOT NULL)) AS diff
+      FROM s FULL OUTER JOIN dest_locations d ON s.id = d.id)
+SELECT id,
+       CASE WHEN did IS NULL THEN 'missing' WHEN sid IS NULL THEN 'extra' ELSE 'changed' END AS status,
+       CASE WHEN did IS NOT NULL AND sid IS NOT NULL THEN diff ELSE []::VARCHAR[] END AS changed_columns
+FROM j WHERE did IS NULL OR sid IS NULL OR len(diff) > 0
+"""

@@ -354,7 +354,7 @@ UNION ALL
 SELECT * FROM dest_locations WHERE id NOT IN (SELECT cid FROM w)
 """
 
-# Reference SQL of the log-based loads of public.locations (deletes ignored, or hard deletes).
+# SQL stating what the log-based loads of public.locations return (deletes ignored, or hard deletes).
 LOG_BASED_SYNC_SQL = _LOCATION_CHANGES_SQL.replace("{ops}", "('I', 'U')")
 LOG_BASED_SYNC_HARD_DELETE_SQL = _LOCATION_CHANGES_SQL.replace("{ops}", "('I', 'U', 'D')")
 
@@ -363,3 +363,36 @@ def script_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The reject table of the scripted snapshot sync: source id, reason and error per failed row."""
     _, report = _script_sync(spark, root)
     return spark.read.parquet(report.rejects_path)
+
+
+_VALID_STATES_SQL = """
+v AS (SELECT * FROM pipeline_states WHERE coalesce(json_valid(state), false) AND json_type(state) = 'OBJECT')
+"""
+
+CURRENT_BOOKMARKS_SQL = f"""
+WITH {_VALID_STATES_SQL},
+e AS (SELECT pipeline_id, saved_at, job_id, unnest(json_keys(json_extract(state, '$.bookmarks'))) AS stream, state
+      FROM v WHERE json_type(state, '$.bookmarks') = 'OBJECT'),
+b AS (SELECT *, json_extract(json_extract(state, '$.bookmarks'), '$."' || stream || '"') AS bm FROM e),
+l AS (SELECT pipeline_id, saved_at, job_id, stream,
+             CASE WHEN json_type(bm, '$.lsn') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string(bm, '$.lsn') AS BIGINT)
+                  WHEN json_type(bm, '$.lsn') = 'VARCHAR' AND regexp_full_match(json_extract_string(bm, '$.lsn'), '[0-9]+')
+                  THEN TRY_CAST(json_extract_string(bm, '$.lsn') AS BIGINT) END AS lsn
+      FROM b),
+r AS (SELECT *, row_number() OVER (PARTITION BY pipeline_id, stream ORDER BY saved_at DESC, job_id DESC NULLS LAST) rn FROM l),
+p AS (SELECT pipeline_id, stream, max(lsn) AS prior FROM r WHERE rn > 1 GROUP BY ALL)
+SELECT r.pipeline_id, r.stream, r.saved_at, r.lsn, coalesce(p.prior > r.lsn, false) AS regressed
+FROM r LEFT JOIN p USING (pipeline_id, stream) WHERE rn = 1
+"""
+
+RESUME_FROM_BOOKMARK_SQL = f"""
+WITH {_VALID_STATES_SQL},
+latest AS (SELECT state FROM v WHERE pipeline_id = '{BUSY_PIPELINE}' ORDER BY saved_at DESC, job_id DESC NULLS LAST LIMIT 1),
+b AS (SELECT CASE WHEN json_type(state, '$.bookmarks."public-locations".lsn') IN ('UBIGINT', 'BIGINT')
+                  THEN CAST(json_extract_string(state, '$.bookmarks."public-locations".lsn') AS BIGINT)
+                  WHEN regexp_full_match(json_extract_string(state, '$.bookmarks."public-locations".lsn'), '[0-9]+')
+                  THEN CAST(json_extract_string(state, '$.bookmarks."public-locations".lsn') AS BIGINT) END AS lsn FROM latest)
+SELECT c.* FROM change_log c
+WHERE c.schema_name = 'public' AND c.table_name = 'locations'
+  AND c.lsn > coalesce((SELECT lsn FROM b), -1)
+"""

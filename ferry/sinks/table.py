@@ -34,10 +34,6 @@ class CommitConflict(RuntimeError):
     pass
 
 
-class KeyError_(ValueError):
-    """A keyed write whose key is missing, null or ambiguous."""
-
-
 @dataclass
 class Commit:
     version: int
