@@ -4,9 +4,9 @@ Each stream reads a landing folder with a declared schema, keeps its
 progress in a checkpoint folder, and commits its output so that a restart
 from the checkpoint neither loses nor repeats work:
 
-* hourly change counts: a streaming de-duplication by ``lsn`` feeding an
-  hourly aggregation (state held by Spark's state store), upserted into a
-  versioned result table that remembers applied batch ids;
+* hourly change counts: a streaming aggregation keeps the first landing of
+  every position in Spark's state store; each micro-batch recomputes the
+  hourly counts from it and commits them with the batch id;
 * change apply: each micro-batch is applied with the log-based merge, which
   ignores changes older than the position already applied to a key;
 * message transform: a stateless rewrite written by the exactly-once file sink.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.plans.sync import ChangeStream, log_based_sync
-from ferry.sinks.table import VersionedTable, upsert_contents
+from ferry.sinks.table import VersionedTable
 from ferry.sources import messages as M
 from ferry.sources.tables import SCHEMAS
 
@@ -31,32 +31,41 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder)
 
 
-HOUR_KEY = ["hour_start", "schema_name", "table_name", "op"]
+def first_landings(changes: DataFrame) -> DataFrame:
+    """Streaming plan: the first landing of every position (earliest landed_at, then smallest source_file).
 
-
-def hourly_change_counts(changes: DataFrame) -> DataFrame:
-    """Streaming plan: one change per lsn, counted per UTC commit hour, table and operation."""
-    return (
-        changes.dropDuplicates(["lsn"])
-        .groupBy(F.window("commit_ts", "1 hour").start.alias("hour_start"), "schema_name", "table_name", "op")
-        .agg(F.count(F.lit(1)).alias("n_changes"), F.max("landed_at").alias("last_landed_at"))
+    Spark keeps the running minimum per lsn in its checkpointed state store, so
+    the answer does not depend on arrival order or on copies.
+    """
+    return changes.groupBy("lsn").agg(
+        F.min(F.struct("landed_at", "source_file", "commit_ts", "schema_name", "table_name", "op")).alias("first")
     )
 
 
+def hourly_counts(firsts: DataFrame) -> DataFrame:
+    """Changes per UTC commit hour, table and operation from first landings."""
+    f = firsts.select("lsn", "first.*")
+    return f.groupBy(
+        F.window("commit_ts", "1 hour").start.alias("hour_start"), "schema_name", "table_name", "op"
+    ).agg(F.count(F.lit(1)).alias("n_changes"), F.max("landed_at").alias("last_landed_at"))
+
+
 def run_change_counts(changes: DataFrame, result: VersionedTable, checkpoint: str, trigger_once: bool = True):
-    """Maintain the hourly counts in ``result``; returns the started query (already finished if ``trigger_once``)."""
+    """Maintain hourly change counts in ``result``; returns the started query (finished if ``trigger_once``).
+
+    The per-position aggregation runs in complete mode, so each micro-batch
+    sees every first landing and the counts are recomputed and committed with
+    the batch id: a replayed batch changes nothing and a late copy or late
+    first delivery moves its change to the right hour.
+    """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id in result.applied_batches():
             return
-        cur = result.current()
-        if cur is None:
-            result.overwrite(batch, batch_id=batch_id)
-        else:
-            result.replace_rows(upsert_contents(result.read(), batch, HOUR_KEY), batch_id=batch_id)
+        result.overwrite(hourly_counts(batch), batch_id=batch_id)
 
     writer = (
-        hourly_change_counts(changes).writeStream.outputMode("update").foreachBatch(upsert)
+        first_landings(changes).writeStream.outputMode("complete").foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if trigger_once else writer
