@@ -379,3 +379,11 @@ APPLY_CHANGES_SQL = _APPLY_DEVICES_SQL.replace("{deletes}", "")
 APPLY_CHANGES_HARD_DELETE_SQL = _APPLY_DEVICES_SQL.replace(
     "{deletes}", "OR (op = 'delete' AND old_device_id IS NOT NULL)"
 )
+
+APPLY_ALL_STREAMS_SQL = f"""
+WITH {_FIRST_SQL},
+k AS (SELECT schema_name, table_name, lsn, new_row, {_key_sql('new_row')} AS key FROM d WHERE op IN ('I', 'U')),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY schema_name, table_name, key ORDER BY lsn DESC) r
+                     FROM k WHERE key IS NOT NULL) WHERE r = 1)
+SELECT schema_name, table_name, key, lsn, new_row AS row FROM w
+"""

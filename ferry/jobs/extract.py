@@ -357,3 +357,27 @@ SELECT id,
        CASE WHEN did IS NOT NULL AND sid IS NOT NULL THEN diff ELSE []::VARCHAR[] END AS changed_columns
 FROM j WHERE did IS NULL OR sid IS NULL OR len(diff) > 0
 """
+
+RECONCILE_EXTRACT_WITH_LOG_SQL = """
+WITH x AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _sdc_sequence DESC, _sdc_extracted_at DESC,
+                                               _sdc_received_at DESC) rn FROM location_rows) WHERE rn = 1),
+e AS (SELECT min(_sdc_extracted_at) AS m FROM location_rows),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+                     FROM change_log WHERE schema_name = 'public' AND table_name = 'locations') WHERE rn = 1),
+c AS (SELECT *, CASE WHEN op IN ('I', 'U') AND json_valid(new_row) AND json_type(new_row) = 'OBJECT'
+                     THEN TRY_CAST(json_extract_string(new_row, '$.id') AS BIGINT)
+                     WHEN op = 'D' AND json_valid(old_key) THEN TRY_CAST(json_extract_string(old_key, '$.id') AS BIGINT) END AS cid
+      FROM d),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY lsn DESC) r FROM c WHERE cid IS NOT NULL) WHERE r = 1),
+j AS (SELECT l.cid AS id, l.op, l.lsn, l.commit_ts,
+             TRY_CAST(CASE WHEN l.op <> 'D' THEN json_extract_string(l.new_row, '$.updated_at') END AS TIMESTAMPTZ) AS log_updated_at,
+             x._sdc_extracted_at AS xa, x.updated_at AS xu
+      FROM l LEFT JOIN x ON l.cid = x.id),
+i AS (SELECT id, lsn, commit_ts,
+             CASE WHEN xa IS NOT NULL AND op = 'D' AND commit_ts < xa THEN 'deleted_but_present'
+                  WHEN xa IS NOT NULL AND op IN ('I', 'U') AND commit_ts < xa AND log_updated_at > xu THEN 'stale_extract'
+                  WHEN xa IS NULL AND op IN ('I', 'U') AND commit_ts < (SELECT m FROM e) THEN 'missing_from_extract' END AS issue
+      FROM j)
+SELECT id, issue, lsn, commit_ts FROM i WHERE issue IS NOT NULL
+"""

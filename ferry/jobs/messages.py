@@ -112,3 +112,37 @@ def split_message_log_by_stream(spark: SparkSession, root: str) -> DataFrame:
         rows.append((stream, [f"{f.name}:{type_sql(f.dataType)}" for f in table.schema.fields if f.name not in ("run_id", "line_no")], n))
     decoded.unpersist()
     return spark.createDataFrame(rows, "stream string, columns array<string>, n_records bigint")
+
+
+QUARANTINE_MESSAGE_LINES_SQL = r"""
+WITH l AS (SELECT *, trim(line) AS t FROM message_lines WHERE NOT regexp_full_match(line, '\s*')),
+j AS (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS obj FROM l),
+r AS (
+  SELECT run_id, line_no, line,
+         CASE WHEN NOT obj THEN 'not_json'
+              ELSE CASE WHEN json_type(t, '$.type') IS DISTINCT FROM 'VARCHAR' THEN 'no_type'
+                        WHEN upper(json_extract_string(t, '$.type')) NOT IN ('SCHEMA', 'RECORD', 'STATE', 'ACTIVATE_VERSION') THEN 'unknown_type'
+                        WHEN upper(json_extract_string(t, '$.type')) IN ('RECORD', 'SCHEMA')
+                             AND coalesce(json_type(t, '$.stream'), 'NULL') = 'NULL' THEN 'no_stream' END END AS reason
+  FROM j)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+EXTRACT_BOOKMARK_SQL = r"""
+WITH l AS (SELECT *, trim(line) AS t FROM message_lines),
+s AS (SELECT run_id, line_no, t FROM l
+      WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' AND json_type(t, '$.type') = 'VARCHAR'
+                      AND upper(json_extract_string(t, '$.type')) = 'STATE' ELSE false END),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY line_no DESC) rn FROM s) WHERE rn = 1),
+b AS (SELECT run_id, json_extract(t, '$.value') AS v,
+             list_filter(CASE WHEN json_type(t, '$.value.bookmarks') = 'OBJECT' THEN json_keys(json_extract(t, '$.value.bookmarks')) END,
+                         lambda k: coalesce(json_type(json_extract(json_extract(t, '$.value.bookmarks'), '$."' || k || '"'), '$.lsn'), 'NULL') <> 'NULL') AS ks,
+             t
+      FROM last),
+f AS (SELECT run_id, CAST(v AS VARCHAR) AS state, ks[1] AS stream,
+             json_extract_string(json_extract(json_extract(t, '$.value.bookmarks'), '$."' || ks[1] || '"'), '$.lsn') AS lsn_text
+      FROM b)
+SELECT r.run_id, f.stream,
+       CASE WHEN regexp_full_match(f.lsn_text, '[0-9]+') THEN TRY_CAST(f.lsn_text AS BIGINT) END AS lsn_end, f.state
+FROM (SELECT DISTINCT run_id FROM message_lines) r LEFT JOIN f USING (run_id)
+"""

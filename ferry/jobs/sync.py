@@ -396,3 +396,20 @@ SELECT c.* FROM change_log c
 WHERE c.schema_name = 'public' AND c.table_name = 'locations'
   AND c.lsn > coalesce((SELECT lsn FROM b), -1)
 """
+
+BOOKMARK_LAG_SQL = f"""
+WITH cb AS ({CURRENT_BOOKMARKS_SQL}),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1),
+s AS (SELECT schema_name || '-' || table_name AS stream, lsn, commit_ts FROM d),
+h AS (SELECT stream, max(lsn) AS head FROM s GROUP BY stream),
+hc AS (SELECT s.stream, s.commit_ts AS head_ts FROM s JOIN h ON s.stream = h.stream AND s.lsn = h.head),
+b AS (SELECT pipeline_id, stream, lsn AS bookmark_lsn FROM cb WHERE lsn IS NOT NULL),
+p AS (SELECT b.pipeline_id, b.stream, count(s.lsn) FILTER (WHERE s.lsn > b.bookmark_lsn) AS pending,
+             max(s.lsn) FILTER (WHERE s.lsn <= b.bookmark_lsn) AS below
+      FROM b LEFT JOIN s ON s.stream = b.stream GROUP BY ALL),
+bc AS (SELECT p.*, s.commit_ts AS below_ts FROM p LEFT JOIN s ON s.stream = p.stream AND s.lsn = p.below)
+SELECT b.pipeline_id, b.stream, b.bookmark_lsn, h.head AS head_lsn, coalesce(bc.pending, 0) AS pending,
+       (epoch_us(hc.head_ts) - epoch_us(bc.below_ts)) / 1e6 AS lag_seconds
+FROM b LEFT JOIN h ON b.stream = h.stream LEFT JOIN hc ON b.stream = hc.stream
+LEFT JOIN bc ON b.pipeline_id = bc.pipeline_id AND b.stream = bc.stream
+"""
