@@ -205,6 +205,19 @@ class RunReport:
 # --------------------------------------------------------------- full table
 
 
+def _live(current: DataFrame | None, schema: T.StructType) -> DataFrame:
+    """Current rows of the touched buckets without change-tracking columns (an empty frame if none)."""
+    if current is None:
+        return _empty_like(schema)
+    if DELETED in current.columns:
+        current = current.where(~F.coalesce(F.col(DELETED), F.lit(False)))
+    return current.select(*[c for c in current.columns if c not in (APPLIED_LSN, DELETED)])
+
+
+def _empty_like(schema: T.StructType) -> DataFrame:
+    return SparkSession.getActiveSession().createDataFrame([], schema)
+
+
 def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) -> RunReport:
     """Snapshot sync of one stream into ``table`` by the spec's write mode.
 
@@ -237,7 +250,11 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
             keyed = batch.where(~null_key(prep.key))
             order = ORDER if ORDER in batch.columns else None
             winners = winners_by_key(keyed.select(*_visible(keyed), *([ORDER] if order else [])), prep.key, order)
-            table.replace_rows(upsert_contents(table.read(), winners, prep.key))
+            winners = winners.checkpoint(eager=True)
+            table.keyed_rewrite(
+                winners.select(*prep.key), prep.key,
+                lambda current: (upsert_contents(_live(current, winners.schema), winners, prep.key), None),
+            )
         report.rows_read = int(read_obs.get.get("n", 0))
         report.rows_upserted = int(write_obs.get.get("n", 0))
         report.status = "completed"
@@ -400,19 +417,21 @@ def log_based_sync(
             parsed, key, rejects = shape_changes(parsed, cs, spec)
             if rejects is not None:
                 rejects.write.mode("append").parquet(f"{table.path}/_rejects")
-        if table.current() is None:
-            table.overwrite(parsed.limit(0).select(*[c for c in parsed.columns]))
-        current = table.read(with_hidden=True)
-        contents, removed = merge_rows(current, parsed, key)
-        deleted_obs = Observation("deleted")
-        removed_count = removed.observe(deleted_obs, F.count(F.lit(1)).alias("n"))
-        contents = contents.checkpoint(eager=True)
-        n_removed = removed_count.count()
+        parsed = parsed.checkpoint(eager=True)
         bookmark = dict(saved)
         if stats["lsn"] is not None:
             bookmark["lsn"] = max(int(stats["lsn"]), int(saved.get("lsn") or 0))
             bookmark["landed_through_us"] = max(int(stats["t"]), int(saved.get("landed_through_us") or 0))
-        table.replace_rows(contents, bookmark={bookmark_key: bookmark}, batch_id=batch_id)
+
+        def build(current):
+            if current is None:
+                current = parsed.limit(0)
+            contents, removed = merge_rows(current, parsed, key)
+            return contents.checkpoint(eager=True), removed.count()
+
+        n_removed = table.keyed_rewrite(
+            parsed.select(key), [key], build, bookmark={bookmark_key: bookmark}, batch_id=batch_id
+        )
         report.rows_read = int(stats["n"] or 0)
         report.rows_upserted = applicable.where(F.col("op") != "D").count()
         report.rows_deleted = int(n_removed)

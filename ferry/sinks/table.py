@@ -9,7 +9,9 @@ a failed or interrupted write leaves the previous version readable.  Data,
 bookmark and batch ids therefore change together or not at all.
 
 Appends add a folder without rewriting old ones; overwrites publish a single
-new folder; keyed upserts rewrite the table once per run.  Tables fed by
+new folder.  Keyed writes (upserts and change merges) keep the table in hash
+buckets of the key: a run reads and rewrites only the buckets its batch
+touches, so its cost follows the batch rather than the table.  Tables fed by
 change logs keep two hidden columns, the applied log position per key and a
 delete marker, so a late or repeated change never overrides a newer one.
 """
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 APPLIED_LSN = "_ferry_lsn"
+BUCKET = "_ferry_bucket"
 DELETED = "_ferry_deleted"
 HIDDEN = (APPLIED_LSN, DELETED)
 
@@ -122,6 +125,71 @@ class VersionedTable:
         cur = self.current()
         return 1 if cur is None else cur.version + 1
 
+    # -------------------------------------------------------------- buckets
+    def default_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.ferry.table.buckets", "64"))
+
+    @staticmethod
+    def _bucketing(commit: Commit | None) -> dict | None:
+        return commit.info.get("bucketed") if commit else None
+
+    def _paths(self, commit: Commit, buckets: Sequence[int] | None = None) -> list[str]:
+        paths = list(commit.data) if buckets is None else []
+        b = self._bucketing(commit)
+        if b:
+            for k, ps in b["paths"].items():
+                if buckets is None or int(k) in buckets:
+                    paths += ps
+        return paths
+
+    def _written_buckets(self, folder: str) -> dict[int, str]:
+        out = {}
+        p = self._Path(folder)
+        if not self._fs.exists(p):
+            return out
+        for st in self._fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith(BUCKET + "="):
+                out[int(name.split("=", 1)[1])] = f"{folder}/{name}"
+        return out
+
+    def _write_bucketed(self, df: DataFrame, key: Sequence[str], n: int) -> dict[int, str]:
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        df.withColumn(BUCKET, bucket_of(key, n)).write.partitionBy(BUCKET).parquet(folder)
+        return self._written_buckets(folder)
+
+    def keyed_rewrite(self, batch_keys: DataFrame, key: Sequence[str], build, bookmark=None, batch_id=None):
+        """Rewrite only the key buckets that ``batch_keys`` touches.
+
+        ``build(current)`` receives the current rows of those buckets (hidden
+        columns included) and returns ``(new_rows, extra)``; the new rows
+        replace the touched buckets in one commit and ``extra`` is returned.
+        A table not yet bucketed by ``key`` is converted on its first keyed write.
+        """
+        base = self.current()
+        b = self._bucketing(base)
+        convert = base is None or bool(base.data) or not b or list(b["key"]) != list(key)
+        n = b["n"] if b and not convert else self.default_buckets()
+        if convert:
+            current = self.read(with_hidden=True) if base is not None else None
+            touched = None
+        else:
+            touched = sorted(r[0] for r in batch_keys.select(bucket_of(key, n)).distinct().collect())
+            paths = self._paths(base, touched)
+            current = (self.spark.read.schema(base.schema).parquet(*paths) if paths
+                       else self.spark.createDataFrame([], base.schema))
+        new_rows, extra = build(current)
+        written = self._write_bucketed(new_rows, key, n)
+        if convert:
+            layout = {str(k): [v] for k, v in written.items()}
+        else:
+            layout = {k: list(v) for k, v in b["paths"].items() if int(k) not in touched}
+            layout.update({str(k): [v] for k, v in written.items() if k in touched})
+        info = {"bucketed": {"n": n, "key": list(key), "paths": layout}}
+        commit = self._derive(base, [], new_rows.schema, bookmark, batch_id, info)
+        self._publish(commit)
+        return extra
+
     def _write_data(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
@@ -134,11 +202,12 @@ class VersionedTable:
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        if cur.data:
+        paths = self._paths(cur)
+        if paths:
             reader = self.spark.read.schema(cur.schema)
             if cur.info.get("partition_by"):
                 reader = reader.option("basePath", cur.data[0])
-            df = reader.parquet(*cur.data)
+            df = reader.parquet(*paths)
         else:
             df = self.spark.createDataFrame([], cur.schema)
         if with_hidden:
@@ -174,6 +243,14 @@ class VersionedTable:
         if base is None:
             return self.overwrite(df, bookmark, batch_id, info)
         schema = merged_schema(base.schema, df.schema)
+        b = self._bucketing(base)
+        if b:
+            written = self._write_bucketed(conform_to(df, schema), b["key"], b["n"])
+            layout = {k: list(v) for k, v in b["paths"].items()}
+            for k, v in written.items():
+                layout.setdefault(str(k), []).append(v)
+            info = dict(info or {}, bucketed=dict(b, paths=layout))
+            return self._publish(self._derive(base, list(base.data), schema, bookmark, batch_id, info))
         folder = self._write_data(conform_to(df, schema))
         return self._publish(self._derive(base, base.data + [folder], schema, bookmark, batch_id, info))
 
@@ -193,6 +270,11 @@ class VersionedTable:
         return Commit((base.version + 1) if base else 1, data, schema, bm, batches, info or {})
 
 
+def bucket_of(key: Sequence[str], n: int) -> Column:
+    """Hash bucket of a key, ``0 .. n-1``."""
+    return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in key]), F.lit(n)).cast("int")
+
+
 def merged_schema(target: T.StructType, batch: T.StructType) -> T.StructType:
     fields = list(target.fields)
     names = set(target.fieldNames())

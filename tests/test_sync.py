@@ -117,3 +117,17 @@ def test_versioned_table_commits_are_exclusive(spark, small):
 
     with pytest.raises(CommitConflict):
         table._publish(Commit(1, [], SCHEMAS["dest_locations"]))
+
+
+def test_keyed_writes_rewrite_only_touched_buckets(spark, small):
+    table = S.destination(spark, small)
+    extract = read_table(spark, small, "location_rows")
+    full_table_sync(extract, table, S.UPSERT_SPEC)
+    before = table.current().info["bucketed"]["paths"]
+    one = extract.orderBy("id", "_sdc_sequence").limit(1)
+    full_table_sync(one, table, S.UPSERT_SPEC)
+    after = table.current().info["bucketed"]["paths"]
+    changed = [k for k in set(before) | set(after) if before.get(k) != after.get(k)]
+    assert len(changed) == 1
+    assert table.read().count() == read_table(spark, small, "dest_locations").select("id").union(
+        extract.select("id")).distinct().count()
