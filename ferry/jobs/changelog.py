@@ -43,13 +43,15 @@ WHERE rn = 1
 """
 
 
-def _location_changes(spark: SparkSession, root: str, payload: bool = True) -> DataFrame:
+def _location_changes(spark: SparkSession, root: str, payload: bool = True, where=None) -> DataFrame:
     """public.locations changes, one per position, keyed by id (changes without an id are ignored).
 
     The id is derived from every delivery before the de-duplication, so
     without ``payload`` the JSON texts never cross the shuffle.
     """
     rows = C.of_table(_log(spark, root), "public", "locations")
+    if where is not None:
+        rows = rows.where(where)
     keyed = rows.withColumn(
         "id",
         F.when(F.col("op").isin("I", "U") & is_json_object("new_row"), F.get_json_object("new_row", "$.id"))
@@ -87,10 +89,42 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC) r FROM k W
 
 SNAPSHOT_CUT = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
 
+SNAPSHOT_AS_OF_COMMIT_SQL = """
+WITH d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+                 FROM change_log WHERE schema_name = 'public' AND table_name = 'locations'
+                   AND commit_ts <= TIMESTAMPTZ '2026-11-15 00:00:00+00') WHERE rn = 1),
+c AS (
+  SELECT *, CASE WHEN op IN ('I', 'U') AND json_valid(new_row) AND json_type(new_row) = 'OBJECT'
+                 THEN TRY_CAST(json_extract_string(new_row, '$.id') AS BIGINT)
+                 WHEN op = 'D' AND json_valid(old_key) THEN TRY_CAST(json_extract_string(old_key, '$.id') AS BIGINT) END AS cid
+  FROM d),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY lsn DESC) r FROM c WHERE cid IS NOT NULL) WHERE r = 1)
+SELECT cid AS id,
+       json_extract_string(new_row, '$.location_id') AS location_id,
+       json_extract_string(new_row, '$.name') AS name,
+       CASE WHEN json_type(new_row, '$.address') = 'OBJECT' THEN struct_pack(
+            line1 := json_extract_string(new_row, '$.address.line1'), city := json_extract_string(new_row, '$.address.city'),
+            postal_code := json_extract_string(new_row, '$.address.postal_code'),
+            country_code := json_extract_string(new_row, '$.address.country_code')) END AS address,
+       CASE WHEN json_type(new_row, '$.tags') = 'ARRAY' THEN from_json(json_extract(new_row, '$.tags'), '["VARCHAR"]') END AS tags,
+       CAST(json_extract_string(new_row, '$.is_active') AS BOOLEAN) AS is_active,
+       CAST(json_extract_string(new_row, '$.capacity') AS INTEGER) AS capacity,
+       CAST(json_extract_string(new_row, '$.monthly_fee') AS DECIMAL(12,2)) AS monthly_fee,
+       CAST(json_extract_string(new_row, '$.opened_on') AS DATE) AS opened_on,
+       CAST(json_extract_string(new_row, '$.updated_at') AS TIMESTAMPTZ) AS updated_at,
+       CASE WHEN json_type(new_row, '$.attributes') = 'VARCHAR' THEN json_extract_string(new_row, '$.attributes')
+            WHEN json_type(new_row, '$.attributes') IN ('OBJECT', 'ARRAY', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+            THEN CAST(json_extract(new_row, '$.attributes') AS VARCHAR) END AS attributes,
+       json_extract_string(new_row, '$.notes') AS notes,
+       lsn AS as_of_lsn
+FROM w WHERE op <> 'D'
+"""
+
 
 def snapshot_as_of(spark: SparkSession, root: str, cut: dt.datetime) -> DataFrame:
     """public.locations as of commit time ``cut``: each id's latest change by then, unless a delete."""
-    changes = _location_changes(spark, root).where(F.col("commit_ts") <= F.lit(cut))
+    changes = _location_changes(spark, root, where=F.col("commit_ts") <= F.lit(cut))
     latest = C.latest_per_key(changes, ["id"], ["op", "new_row"])
     live = latest.where(F.col("op") != "D")
     return live.select(

@@ -381,3 +381,12 @@ i AS (SELECT id, lsn, commit_ts,
       FROM j)
 SELECT id, issue, lsn, commit_ts FROM i WHERE issue IS NOT NULL
 """
+
+
+SCAN_FULL_TABLE_SQL = "SELECT * FROM location_rows"
+
+PREVIEW_STREAM_SQL = """
+SELECT id, location_id AS "nexusLocationId", name, address, tags, is_active, capacity, monthly_fee, opened_on,
+       updated_at, attributes
+FROM location_rows WHERE is_active IS NOT FALSE ORDER BY id, _sdc_sequence LIMIT 50
+"""
