@@ -421,3 +421,25 @@ w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY schema_name, tabl
                      FROM k WHERE key IS NOT NULL) WHERE r = 1)
 SELECT schema_name, table_name, key, lsn, new_row AS row FROM w
 """
+
+
+INFER_PAYLOAD_SCHEMA_SQL = """
+WITH j AS (SELECT schema_name, table_name, new_row FROM change_log
+           WHERE CASE WHEN json_valid(new_row) THEN json_type(new_row) = 'OBJECT' ELSE false END),
+n AS (SELECT schema_name, table_name, count(*) AS rows FROM j GROUP BY ALL),
+k AS (SELECT schema_name, table_name, unnest(json_keys(new_row)) AS col, new_row FROM j),
+v AS (SELECT schema_name, table_name, col, json_type(json_extract(new_row, '$."' || col || '"')) AS t FROM k),
+g AS (SELECT schema_name, table_name, col, count(*) AS n_present, count(*) FILTER (WHERE t = 'NULL') AS nulls,
+             list_distinct(list(t) FILTER (WHERE t <> 'NULL')) AS ts
+      FROM v GROUP BY ALL)
+SELECT g.schema_name, g.table_name, col AS "column",
+       CASE WHEN len(ts) = 0 THEN 'string'
+            WHEN len(list_filter(ts, lambda x: x <> 'BOOLEAN')) = 0 THEN 'boolean'
+            WHEN len(list_filter(ts, lambda x: x NOT IN ('BIGINT', 'UBIGINT'))) = 0 THEN 'integer'
+            WHEN len(list_filter(ts, lambda x: x NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))) = 0 THEN 'number'
+            WHEN len(list_filter(ts, lambda x: x <> 'ARRAY')) = 0 THEN 'array'
+            WHEN len(list_filter(ts, lambda x: x <> 'OBJECT')) = 0 THEN 'object'
+            ELSE 'string' END AS type,
+       n_present < n.rows OR nulls > 0 AS nullable, n_present
+FROM g JOIN n ON g.schema_name = n.schema_name AND g.table_name = n.table_name
+"""

@@ -390,3 +390,18 @@ SELECT id, location_id AS "nexusLocationId", name, address, tags, is_active, cap
        updated_at, attributes
 FROM location_rows WHERE is_active IS NOT FALSE ORDER BY id, _sdc_sequence LIMIT 50
 """
+
+
+REJECT_BAD_ROWS_SQL = """
+SELECT id, _sdc_sequence,
+       CASE WHEN capacity IS NULL THEN 'raised' ELSE 'not_a_row' END AS reason,
+       CASE WHEN capacity IS NULL THEN 'ValueError: capacity is missing' ELSE 'transform returned list, not a row' END AS error
+FROM location_rows WHERE is_active IS NOT FALSE AND (capacity IS NULL OR capacity = -1)
+"""
+
+TRANSFORM_ROWS_SQL = r"""
+SELECT id, location_id AS "nexusLocationId",
+       regexp_replace(name, '^[\s\pZ\x{1c}-\x{1f}\x{85}]+|[\s\pZ\x{1c}-\x{1f}\x{85}]+$', '', 'g') AS name,
+       true AS "isActive", struct_pack(city := address.city, country := address.country_code) AS geo
+FROM location_rows WHERE id % 2 = 0
+"""

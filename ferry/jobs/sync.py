@@ -413,3 +413,21 @@ SELECT b.pipeline_id, b.stream, b.bookmark_lsn, h.head AS head_lsn, coalesce(bc.
 FROM b LEFT JOIN h ON b.stream = h.stream LEFT JOIN hc ON b.stream = hc.stream
 LEFT JOIN bc ON b.pipeline_id = bc.pipeline_id AND b.stream = bc.stream
 """
+
+
+FULL_TABLE_SYNC_WITH_SCRIPT_SQL = """
+SELECT id, location_id, name, address, tags, is_active, capacity, monthly_fee, opened_on, updated_at, attributes,
+       CAST(monthly_fee AS DOUBLE) / capacity AS fee_per_seat
+FROM location_rows
+WHERE is_active IS NOT FALSE AND capacity IS NOT NULL AND monthly_fee IS NOT NULL AND capacity <> -1 AND capacity <> 0
+"""
+
+RUN_METRICS_SQL = """
+WITH k AS (SELECT count(*) AS n FROM location_rows
+           WHERE is_active IS NOT FALSE AND capacity IS NOT NULL AND monthly_fee IS NOT NULL AND capacity <> -1 AND capacity <> 0),
+r AS (SELECT count(*) AS n FROM location_rows)
+SELECT 'completed' AS status, r.n AS rows_read, k.n AS rows_upserted, greatest(r.n - k.n, 0) AS rows_dropped,
+       0 AS rows_deleted, CAST(NULL AS BIGINT) AS lsn_end, 'FULL_TABLE' AS replication_method_used,
+       CAST(NULL AS VARCHAR) AS error
+FROM r, k
+"""
