@@ -146,3 +146,41 @@ SELECT r.run_id, f.stream,
        CASE WHEN regexp_full_match(f.lsn_text, '[0-9]+') THEN TRY_CAST(f.lsn_text AS BIGINT) END AS lsn_end, f.state
 FROM (SELECT DISTINCT run_id FROM message_lines) r LEFT JOIN f USING (run_id)
 """
+
+
+_RECORDS_SQL = """
+WITH l AS (SELECT run_id, line_no, trim(line) AS t FROM message_lines),
+j AS (SELECT * FROM l WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' AND json_type(t, '$.type') = 'VARCHAR'
+                                 AND upper(json_extract_string(t, '$.type')) = 'RECORD'
+                                 AND json_extract_string(t, '$.stream') = 'public-locations' ELSE false END),
+r AS (
+  SELECT run_id, line_no,
+         TRY_CAST(json_extract_string(t, '$.record.id') AS BIGINT) AS id,
+         json_extract_string(t, '$.record.location_id') AS location_id,
+         json_extract_string(t, '$.record.name') AS name,
+         CASE json_type(t, '$.record.address') WHEN 'VARCHAR' THEN json_extract_string(t, '$.record.address') WHEN 'NULL' THEN NULL
+              ELSE CAST(json_extract(t, '$.record.address') AS VARCHAR) END AS address,
+         CASE WHEN json_type(t, '$.record.tags') = 'ARRAY' THEN from_json(json_extract(t, '$.record.tags'), '["VARCHAR"]') END AS tags,
+         TRY_CAST(json_extract_string(t, '$.record.is_active') AS BOOLEAN) AS is_active,
+         TRY_CAST(json_extract_string(t, '$.record.capacity') AS BIGINT) AS capacity,
+         TRY_CAST(json_extract_string(t, '$.record.monthly_fee') AS DOUBLE) AS monthly_fee,
+         TRY_CAST(json_extract_string(t, '$.record.opened_on') AS DATE) AS opened_on,
+         TRY_CAST(json_extract_string(t, '$.record.updated_at') AS TIMESTAMPTZ) AS updated_at,
+         CASE json_type(t, '$.record.attributes') WHEN 'VARCHAR' THEN json_extract_string(t, '$.record.attributes') WHEN 'NULL' THEN NULL
+              ELSE CAST(json_extract(t, '$.record.attributes') AS VARCHAR) END AS attributes,
+         json_extract_string(t, '$.record.notes') AS notes,
+         TRY_CAST(json_extract_string(t, '$.record._sdc_extracted_at') AS TIMESTAMPTZ) AS _sdc_extracted_at,
+         TRY_CAST(json_extract_string(t, '$.record._sdc_deleted_at') AS TIMESTAMPTZ) AS _sdc_deleted_at,
+         TRY_CAST(json_extract_string(t, '$.record._sdc_lsn') AS BIGINT) AS _sdc_lsn
+  FROM j)
+"""
+
+READ_MESSAGES_SQL = _RECORDS_SQL + "SELECT * FROM r"
+
+LOAD_MESSAGE_RECORDS_SQL = _RECORDS_SQL + """,
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _sdc_lsn DESC NULLS LAST,
+                     _sdc_extracted_at DESC NULLS LAST, run_id DESC NULLS LAST, line_no DESC NULLS LAST) rn
+                     FROM r WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT id, location_id, name, address, tags, is_active, capacity, monthly_fee, opened_on, updated_at, attributes, notes
+FROM w WHERE _sdc_deleted_at IS NULL
+"""

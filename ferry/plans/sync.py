@@ -427,7 +427,7 @@ def log_based_sync(
             if current is None:
                 current = parsed.limit(0)
             contents, removed = merge_rows(current, parsed, key)
-            return contents.checkpoint(eager=True), removed.count()
+            return contents, removed.count()
 
         n_removed = table.keyed_rewrite(
             parsed.select(key), [key], build, bookmark={bookmark_key: bookmark}, batch_id=batch_id
