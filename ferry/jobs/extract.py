@@ -405,3 +405,16 @@ SELECT id, location_id AS "nexusLocationId",
        true AS "isActive", struct_pack(city := address.city, country := address.country_code) AS geo
 FROM location_rows WHERE id % 2 = 0
 """
+
+
+OVERRIDE_TYPE_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN monthly_fee IS NOT NULL AND abs(monthly_fee) >= 1000000 THEN 'monthly_fee'
+                 WHEN capacity IS NOT NULL AND capacity NOT BETWEEN -32768 AND 32767 THEN 'capacity'
+                 WHEN name IS NOT NULL AND length(name) > 20 THEN 'name'
+                 WHEN location_id IS NOT NULL AND NOT regexp_matches(location_id,
+                      '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$') THEN 'location_id'
+            END AS reject_column
+  FROM location_rows)
+WHERE reject_column IS NOT NULL
+"""

@@ -184,3 +184,10 @@ w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _sdc_
 SELECT id, location_id, name, address, tags, is_active, capacity, monthly_fee, opened_on, updated_at, attributes, notes
 FROM w WHERE _sdc_deleted_at IS NULL
 """
+
+
+MESSAGE_REJECTS_SQL = r"""
+SELECT run_id, line_no, line FROM message_lines
+WHERE NOT regexp_full_match(line, '\s*')
+  AND NOT coalesce(CASE WHEN json_valid(trim(line)) THEN json_type(trim(line)) = 'OBJECT' END, false)
+"""

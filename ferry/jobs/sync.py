@@ -431,3 +431,14 @@ SELECT 'completed' AS status, r.n AS rows_read, k.n AS rows_upserted, greatest(r
        CAST(NULL AS VARCHAR) AS error
 FROM r, k
 """
+
+
+SCRIPT_REJECTS_SQL = """
+SELECT id,
+       CASE WHEN capacity = -1 AND monthly_fee IS NOT NULL THEN 'not_a_row' ELSE 'raised' END AS reason,
+       CASE WHEN capacity IS NULL OR monthly_fee IS NULL THEN 'ValueError: capacity and monthly_fee are required'
+            WHEN capacity = -1 THEN 'transform returned list, not a row'
+            ELSE 'ZeroDivisionError: float division by zero' END AS error
+FROM location_rows
+WHERE is_active IS NOT FALSE AND (capacity IS NULL OR monthly_fee IS NULL OR capacity = -1 OR capacity = 0)
+"""
