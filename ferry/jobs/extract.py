@@ -257,7 +257,7 @@ def conform_output(spark: SparkSession, root: str) -> DataFrame:
     lineage = {"nexusLocationId": "location_id"}
     new = [n for n in names if n not in lineage and n not in src.columns]
     inferred = R.infer_json_columns(outcome, new)
-    conformed = R.conform_schema(src.schema, names, inferred, lineage)
+    conformed = R.conform_schema(src.schema, names, inferred, lineage, kinds=R.infer_kinds(outcome))
     outcome.unpersist()
     rows = [(c.column, type_sql(c.data_type), c.source, c.required) for c in conformed]
     return spark.createDataFrame(rows, "column string, spark_type string, source string, required boolean")
@@ -291,10 +291,9 @@ def infer_output_schema(spark: SparkSession, root: str) -> DataFrame:
     src = K.strip_metadata(_extract(spark, root))
     outcome = R.run_row_function(src, added_columns).cache()
     new = [n for n in R.output_keys(outcome) if n not in src.columns]
-    inferred = R.infer_json_columns(outcome, new)
+    kinds = R.infer_kinds(outcome)
     outcome.unpersist()
-    rows = spark.createDataFrame([(n, inferred[n]) for n in new], "column string, t string")
-    return rows.select("column", R.fold_variant_type(F.coalesce(F.col("t"), F.lit("VOID"))).alias("type"))
+    return spark.createDataFrame([(n, kinds.get(n, "string")) for n in new], "column string, type string")
 
 
 def assign_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -418,3 +417,21 @@ SELECT * FROM (
   FROM location_rows)
 WHERE reject_column IS NOT NULL
 """
+
+
+# The example function raises on a null capacity, so only rows with a capacity produce output.
+INFER_OUTPUT_SCHEMA_SQL = """
+WITH k AS (SELECT * FROM location_rows WHERE capacity IS NOT NULL),
+a AS (SELECT count(is_active) AS flags, count(*) AS n, count(*) FILTER (WHERE capacity % 2 = 0) AS evens,
+             count(tags) AS tags,
+             count(*) FILTER (WHERE attributes IS NOT NULL AND coalesce(CASE WHEN json_valid(attributes)
+                                     THEN json_type(attributes) = 'OBJECT' END, false)) AS objects,
+             count(attributes) AS attrs
+      FROM k)
+SELECT * FROM (VALUES
+  ('flag', (SELECT CASE WHEN flags > 0 THEN 'boolean' ELSE 'string' END FROM a)),
+  ('n', (SELECT CASE WHEN n > 0 THEN 'integer' ELSE 'string' END FROM a)),
+  ('x', (SELECT CASE WHEN n = 0 THEN 'string' WHEN evens > 0 THEN 'number' ELSE 'integer' END FROM a)),
+  ('t', (SELECT CASE WHEN tags > 0 THEN 'array' ELSE 'string' END FROM a)),
+  ('meta', (SELECT CASE WHEN attrs > 0 AND objects = attrs THEN 'object' ELSE 'string' END FROM a))) v("column", type)
+"""

@@ -88,9 +88,27 @@ _OUT_FIELDS = [
     T.StructField("_status", T.StringType()),
     T.StructField("_error", T.StringType()),
     T.StructField("_json", T.StringType()),
+    T.StructField("_kinds", T.StringType()),
 ]
 
 
+def json_kind(v) -> str | None:
+    """JSON kind of a returned Python value: boolean, integer, number, string, array or object (None for null)."""
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, (float, decimal.Decimal)):
+        return "number"
+    if isinstance(v, (list, tuple, set)):
+        return "array"
+    if isinstance(v, dict):
+        return "object"
+    return "string"
+
+
 def ship_library() -> None:
     """Send ferry's own functions to Python workers by value.
 
@@ -120,7 +138,7 @@ def run_row_function(df: DataFrame, fn: RowFunction, carry: Sequence[str] = ())
         nonlocal arrow_schema
         for batch in batches:
             rows = batch.to_pylist()
-            status, error, payload = [], [], []
+            status, error, payload, kinds = [], [], [], []
             for r in rows:
                 record = {c: _plain(r[c]) for c in in_cols}
                 try:
@@ -129,28 +147,34 @@ def run_row_function(df: DataFrame, fn: RowFunction, carry: Sequence[str] = ())
                     status.append(STATUS_RAISED)
                     error.append(f"{type(e).__name__}: {e}")
                     payload.append(None)
+                    kinds.append(None)
                     continue
                 if out is None:
                     status.append(STATUS_FILTERED)
                     error.append(None)
                     payload.append(None)
+                    kinds.append(None)
                 elif not isinstance(out, dict):
                     status.append(STATUS_NOT_A_ROW)
                     error.append(f"transform returned {type(out).__name__}, not a row")
                     payload.append(None)
+                    kinds.append(None)
                 else:
                     try:
                         payload.append(json.dumps(out, default=_encode, ensure_ascii=False, allow_nan=False))
+                        kinds.append(json.dumps({k: json_kind(v) for k, v in out.items() if v is not None}))
                         status.append(STATUS_KEPT)
                         error.append(None)
                     except (TypeError, ValueError) as e:
                         payload.append(None)
+                        kinds.append(None)
                         status.append(STATUS_RAISED)
                         error.append(f"{type(e).__name__}: {e}")
             cols = {c: batch.column(c) for c in carry}
             cols["_status"] = pa.array(status, pa.string())
             cols["_error"] = pa.array(error, pa.string())
             cols["_json"] = pa.array(payload, pa.string())
+            cols["_kinds"] = pa.array(kinds, pa.string())
             yield pa.RecordBatch.from_pydict(cols)
 
     return df.mapInArrow(run, out_schema)
@@ -206,6 +230,36 @@ def output_keys(outcome: DataFrame) -> list[str]:
     return sorted(r.k for r in keys)
 
 
+def fold_kinds(kinds: set[str]) -> str:
+    """One kind for a column from the kinds of its non-null values."""
+    if kinds == {"boolean"}:
+        return "boolean"
+    if kinds == {"integer"}:
+        return "integer"
+    if kinds and kinds <= {"integer", "number"}:
+        return "number"
+    if kinds in ({"array"}, {"object"}, {"string"}):
+        return next(iter(kinds))
+    return "string"
+
+
+def infer_kinds(outcome: DataFrame) -> dict[str, str]:
+    """Folded JSON kind of every returned column over all kept rows (columns that were only null are absent).
+
+    Kinds are taken from the Python values themselves (so 2.0 is a number,
+    not an integer) and combined by a distributed aggregate with one small
+    row per column.
+    """
+    rows = (
+        outcome.where(F.col("_status") == STATUS_KEPT)
+        .select(F.explode(F.from_json("_kinds", "map<string,string>")).alias("k", "t"))
+        .groupBy("k")
+        .agg(F.collect_set("t").alias("ts"))
+        .collect()
+    )
+    return {r.k: fold_kinds(set(r.ts)) for r in rows}
+
+
 def infer_json_columns(outcome: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """Merged variant type name of each named top-level field over all kept rows.
 
@@ -276,12 +330,25 @@ class ConformedColumn:
     required: bool
 
 
+_KIND_TYPES = {"boolean": T.BooleanType(), "integer": T.LongType(), "number": T.DoubleType(), "string": T.StringType()}
+
+
+def inferred_type(kind: str | None, variant_type: str | None) -> T.DataType:
+    """Spark type of a new column: scalars from their folded kind, arrays and objects from their structure."""
+    if kind in _KIND_TYPES:
+        return _KIND_TYPES[kind]
+    if kind in ("array", "object"):
+        return spark_type_of_variant_type(variant_type)
+    return T.StringType()
+
+
 def conform_schema(
     source_schema: T.StructType,
     output_columns: Sequence[str],
     inferred: Mapping[str, str],
     lineage: Mapping[str, str] | None = None,
     output_has_nulls: Mapping[str, bool] | None = None,
+    kinds: Mapping[str, str] | None = None,
 ) -> list[ConformedColumn]:
     """Type each output column: from its lineage source, else a same-name source column, else inferred.
 
@@ -298,5 +365,7 @@ def conform_schema(
             nulls = (output_has_nulls or {}).get(c, True)
             out.append(ConformedColumn(c, f.dataType, src, (not f.nullable) and not nulls))
         else:
-            out.append(ConformedColumn(c, spark_type_of_variant_type(inferred.get(c)), None, False))
+            dt = (inferred_type(kinds.get(c), inferred.get(c)) if kinds is not None
+                  else spark_type_of_variant_type(inferred.get(c)))
+            out.append(ConformedColumn(c, dt, None, False))
     return out

@@ -157,7 +157,7 @@ def _conformed_schema(outcome: DataFrame, source: DataFrame, spec: SyncSpec) ->
     inferred = R.infer_json_columns(outcome, new)
     position = {c: i for i, c in enumerate(src.columns)}
     names = sorted(names, key=lambda n: (position.get(lineage.get(n, n), len(position)), n))
-    cols = R.conform_schema(src.schema, names, inferred, lineage)
+    cols = R.conform_schema(src.schema, names, inferred, lineage, kinds=R.infer_kinds(outcome))
     return T.StructType([T.StructField(c.column, c.data_type, True) for c in cols])
 
 

@@ -92,3 +92,18 @@ def test_python_values_round_trip_exactly(spark):
     )
     out = R.typed_output(R.run_row_function(df, lambda r: dict(r)), df.schema)
     assert out.collect() == df.collect()
+
+
+def test_integral_floats_are_numbers(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,), (None,)], "c long")
+
+    def fn(r):
+        c = r["c"]
+        return {"x": c / 2 if c % 2 == 0 else c, "flag": None, "t": [c], "o": {"c": c}}
+
+    for order in (df, df.orderBy(F.desc("c")), df.repartition(3)):
+        kinds = R.infer_kinds(R.run_row_function(order, fn))
+        assert kinds == {"x": "number", "t": "array", "o": "object"}
+    assert R.fold_kinds({"integer"}) == "integer"
+    assert R.fold_kinds({"string", "integer"}) == "string"
+    assert R.fold_kinds(set()) == "string"
