@@ -157,11 +157,47 @@ def typed_records(decoded: DataFrame, stream: str, schema: T.StructType | None =
 # ------------------------------------------------------------------- rewrite
 
 
+def _json_key(k: Column) -> Column:
+    """A key as a JSON string literal (quoted and escaped)."""
+    arr = F.to_json(F.array(k))
+    return F.substring(arr, F.lit(2), F.length(arr) - F.lit(2))
+
+
+def _value_text(raw: Column, var: Column, k: Column) -> Column:
+    """The original JSON text of member ``k``: strings re-encoded exactly, everything else as written."""
+    v = F.element_at(var, k)
+    r = F.element_at(raw, k)
+    return (
+        F.when(v.isNull() | F.is_variant_null(v), F.lit("null"))
+        .when(F.schema_of_variant(v) == "STRING", F.to_json(v))
+        .otherwise(r)
+    )
+
+
+def _object_text(raw: Column, var: Column, keep, rename, replace=None) -> Column:
+    """Re-encode a JSON object from its members in document order, dropping, renaming or replacing some."""
+
+    def member(k: Column) -> Column:
+        value = _value_text(raw, var, k)
+        if replace is not None:
+            value = replace(k, value)
+        return F.concat(_json_key(rename(k)), F.lit(":"), value)
+
+    keys = F.filter(F.map_keys(raw), keep)
+    return F.concat(F.lit("{"), F.array_join(F.transform(keys, member), ","), F.lit("}"))
+
+
+def _maps(text: Column) -> tuple[Column, Column]:
+    return F.from_json(text, "map<string,string>"), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+
+
 def rewrite(decoded: DataFrame, drop: list[str], renames: dict[str, str], strip_prefix: str = "_sdc_") -> DataFrame:
     """Apply strip / drop / rename to RECORD records and SCHEMA properties and keys.
 
     Blank lines are removed, non-JSON lines pass through trimmed, other message
-    types pass unchanged.  Runs entirely as JVM expressions.
+    types pass unchanged.  Rewritten messages keep every untouched value's
+    original JSON text and the members' document order.  Runs entirely as JVM
+    expressions.
     """
     drop_set = list(drop)
 
@@ -174,32 +210,39 @@ def rewrite(decoded: DataFrame, drop: list[str], renames: dict[str, str], strip_
             e = F.when(k == old, F.lit(new)) if e is None else e.when(k == old, F.lit(new))
         return k if e is None else e.otherwise(k)
 
-    def reshape(m: Column) -> Column:
-        return F.transform_keys(F.map_filter(m, lambda k, v: keep(k)), lambda k, v: new_name(k))
+    def same(k: Column) -> Column:
+        return k
+
+    def everything(k: Column) -> Column:
+        return F.lit(True)
 
-    env = F.col("_env")
-    record = F.try_variant_get(env["record"], "$", "map<string,variant>")
-    schema = F.try_variant_get(env["schema"], "$", "map<string,variant>")
-    props = F.try_variant_get(schema["properties"], "$", "map<string,variant>")
-    new_schema = F.transform_values(
-        schema,
-        lambda k, v: F.when((k == "properties") & props.isNotNull(), F.to_variant_object(reshape(props))).otherwise(v),
+    top_raw, top_var = _maps(F.trim(F.col("line")))
+    kind = F.col("_kind")
+    rec_text = F.element_at(top_raw, "record")
+    rec_raw, rec_var = _maps(rec_text)
+    new_record = _object_text(rec_raw, rec_var, keep, new_name)
+    sch_text = F.element_at(top_raw, "schema")
+    sch_raw, sch_var = _maps(sch_text)
+    props_raw, props_var = _maps(F.element_at(sch_raw, "properties"))
+    new_props = _object_text(props_raw, props_var, keep, new_name)
+    new_schema = _object_text(
+        sch_raw, sch_var, everything, same,
+        lambda k, v: F.when((k == "properties") & props_raw.isNotNull(), new_props).otherwise(v),
     )
-    keys = F.try_variant_get(env["key_properties"], "$", "array<string>")
-    new_keys = F.transform(keys, lambda k: new_name(k))
+    keys = F.from_json(F.element_at(top_raw, "key_properties"), "array<string>")
+    new_keys = F.to_json(F.transform(keys, new_name))
 
     def swap(k: Column, v: Column) -> Column:
-        is_rec = F.col("_kind") == "RECORD"
-        is_sch = F.col("_kind") == "SCHEMA"
         return (
-            F.when(is_rec & (k == "record") & record.isNotNull(), F.to_variant_object(reshape(record)))
-            .when(is_sch & (k == "schema") & schema.isNotNull(), F.to_variant_object(new_schema))
-            .when(is_sch & (k == "key_properties") & keys.isNotNull(), F.to_variant_object(new_keys))
+            F.when((kind == "RECORD") & (k == "record") & rec_raw.isNotNull(), new_record)
+            .when((kind == "SCHEMA") & (k == "schema") & sch_raw.isNotNull(), new_schema)
+            .when((kind == "SCHEMA") & (k == "key_properties") & keys.isNotNull(), new_keys)
             .otherwise(v)
         )
 
+    rewritten = _object_text(top_raw, top_var, everything, same, swap)
     line = F.when(~F.col("_json"), F.trim(F.col("line"))).when(
-        F.col("_kind").isin("RECORD", "SCHEMA"), F.to_json(F.transform_values(env, swap))
+        kind.isin("RECORD", "SCHEMA") & top_raw.isNotNull(), rewritten
     ).otherwise(F.trim(F.col("line")))
     return decoded.where(~F.col("_blank")).select("run_id", "line_no", line.alias("line"))
 

@@ -80,3 +80,46 @@ def test_last_state_gives_first_non_null_position(spark, tmp_path):
 def test_loaded_records_do_not_depend_on_line_order(spark, small):
     a = J.load_message_records(spark, small)
     assert a.select("id").distinct().count() == a.count()
+
+
+def _expected_line(line, drop, renames):
+    """Brute-force transformer over one raw line (None for lines that are removed)."""
+    if line.strip() == "":
+        return None
+    t = line.strip()
+    try:
+        msg = json.loads(t)
+    except ValueError:
+        return ("text", t)
+    if not isinstance(msg, dict):
+        return ("text", t)
+    kind = msg.get("type").upper() if isinstance(msg.get("type"), str) else None
+
+    def reshape(d):
+        return {renames.get(k, k): v for k, v in d.items() if not k.startswith("_sdc_") and k not in drop}
+
+    if kind == "RECORD" and isinstance(msg.get("record"), dict):
+        msg["record"] = reshape(msg["record"])
+    if kind == "SCHEMA" and isinstance(msg.get("schema"), dict):
+        if isinstance(msg["schema"].get("properties"), dict):
+            msg["schema"]["properties"] = reshape(msg["schema"]["properties"])
+        if isinstance(msg.get("key_properties"), list):
+            msg["key_properties"] = [renames.get(k, k) for k in msg["key_properties"]]
+    return ("json", json.dumps(msg, sort_keys=True))
+
+
+def test_transform_matches_brute_force(spark, small, odd):
+    for root in (small, odd):
+        got = {}
+        for r in J.transform_message_log(spark, root).collect():
+            try:
+                v = json.loads(r.line)
+                got[(r.run_id, r.line_no)] = ("json", json.dumps(v, sort_keys=True)) if isinstance(v, dict) else ("text", r.line)
+            except ValueError:
+                got[(r.run_id, r.line_no)] = ("text", r.line)
+        want = {}
+        for r in read_table(spark, root, "message_lines").collect():
+            e = _expected_line(r.line, {"notes"}, {"location_id": "nexusLocationId"})
+            if e is not None:
+                want[(r.run_id, r.line_no)] = e
+        assert got == want
