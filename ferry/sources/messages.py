@@ -163,32 +163,31 @@ def _json_key(k: Column) -> Column:
     return F.substring(arr, F.lit(2), F.length(arr) - F.lit(2))
 
 
-def _value_text(raw: Column, var: Column, k: Column) -> Column:
-    """The original JSON text of member ``k``: strings re-encoded exactly, everything else as written."""
-    v = F.element_at(var, k)
-    r = F.element_at(raw, k)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit("null"))
+def _member_texts(text: Column) -> Column:
+    """``map<string,string>`` of a JSON object's members to their original JSON text, in document order.
+
+    Raw text keeps numbers and nested values exactly as written; the variant
+    view tells strings apart so they are re-encoded with quotes.
+    """
+    raw = F.from_json(text, "map<string,string>")
+    var = F.from_json(text, "map<string,variant>")
+    return F.map_zip_with(
+        raw, var,
+        lambda k, r, v: F.when(v.isNull() | F.is_variant_null(v), F.lit("null"))
         .when(F.schema_of_variant(v) == "STRING", F.to_json(v))
-        .otherwise(r)
+        .otherwise(r),
     )
 
 
-def _object_text(raw: Column, var: Column, keep, rename, replace=None) -> Column:
-    """Re-encode a JSON object from its members in document order, dropping, renaming or replacing some."""
-
-    def member(k: Column) -> Column:
-        value = _value_text(raw, var, k)
-        if replace is not None:
-            value = replace(k, value)
-        return F.concat(_json_key(rename(k)), F.lit(":"), value)
-
-    keys = F.filter(F.map_keys(raw), keep)
-    return F.concat(F.lit("{"), F.array_join(F.transform(keys, member), ","), F.lit("}"))
+def _object_text(texts: Column, keep, rename, replace=None) -> Column:
+    """Re-encode a JSON object from its member texts, dropping, renaming or replacing some members."""
 
+    def member(e: Column) -> Column:
+        value = e["value"] if replace is None else replace(e["key"], e["value"])
+        return F.concat(_json_key(rename(e["key"])), F.lit(":"), value)
 
-def _maps(text: Column) -> tuple[Column, Column]:
-    return F.from_json(text, "map<string,string>"), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    entries = F.filter(F.map_entries(texts), lambda e: keep(e["key"]))
+    return F.concat(F.lit("{"), F.array_join(F.transform(entries, member), ","), F.lit("}"))
 
 
 def rewrite(decoded: DataFrame, drop: list[str], renames: dict[str, str], strip_prefix: str = "_sdc_") -> DataFrame:
@@ -197,7 +196,8 @@ def rewrite(decoded: DataFrame, drop: list[str], renames: dict[str, str], strip_
     Blank lines are removed, non-JSON lines pass through trimmed, other message
     types pass unchanged.  Rewritten messages keep every untouched value's
     original JSON text and the members' document order.  Runs entirely as JVM
-    expressions.
+    expressions; nested members are only re-encoded for the message kinds that
+    change them.
     """
     drop_set = list(drop)
 
@@ -216,33 +216,31 @@ def rewrite(decoded: DataFrame, drop: list[str], renames: dict[str, str], strip_
     def everything(k: Column) -> Column:
         return F.lit(True)
 
-    top_raw, top_var = _maps(F.trim(F.col("line")))
     kind = F.col("_kind")
-    rec_text = F.element_at(top_raw, "record")
-    rec_raw, rec_var = _maps(rec_text)
-    new_record = _object_text(rec_raw, rec_var, keep, new_name)
-    sch_text = F.element_at(top_raw, "schema")
-    sch_raw, sch_var = _maps(sch_text)
-    props_raw, props_var = _maps(F.element_at(sch_raw, "properties"))
-    new_props = _object_text(props_raw, props_var, keep, new_name)
-    new_schema = _object_text(
-        sch_raw, sch_var, everything, same,
-        lambda k, v: F.when((k == "properties") & props_raw.isNotNull(), new_props).otherwise(v),
-    )
-    keys = F.from_json(F.element_at(top_raw, "key_properties"), "array<string>")
-    new_keys = F.to_json(F.transform(keys, new_name))
+
+    def new_record(text: Column) -> Column:
+        return _object_text(_member_texts(text), keep, new_name)
+
+    def new_schema(text: Column) -> Column:
+        return _object_text(
+            _member_texts(text), everything, same,
+            lambda k, v: F.when(k == "properties", _object_text(_member_texts(v), keep, new_name)).otherwise(v),
+        )
+
+    def new_keys(text: Column) -> Column:
+        return F.to_json(F.transform(F.from_json(text, "array<string>"), new_name))
 
     def swap(k: Column, v: Column) -> Column:
         return (
-            F.when((kind == "RECORD") & (k == "record") & rec_raw.isNotNull(), new_record)
-            .when((kind == "SCHEMA") & (k == "schema") & sch_raw.isNotNull(), new_schema)
-            .when((kind == "SCHEMA") & (k == "key_properties") & keys.isNotNull(), new_keys)
+            F.when((kind == "RECORD") & (k == "record") & v.startswith("{"), new_record(v))
+            .when((kind == "SCHEMA") & (k == "schema") & v.startswith("{"), new_schema(v))
+            .when((kind == "SCHEMA") & (k == "key_properties") & v.startswith("["), new_keys(v))
             .otherwise(v)
         )
 
-    rewritten = _object_text(top_raw, top_var, everything, same, swap)
+    rewritten = _object_text(_member_texts(F.trim(F.col("line"))), everything, same, swap)
     line = F.when(~F.col("_json"), F.trim(F.col("line"))).when(
-        kind.isin("RECORD", "SCHEMA") & top_raw.isNotNull(), rewritten
+        kind.isin("RECORD", "SCHEMA"), rewritten
     ).otherwise(F.trim(F.col("line")))
     return decoded.where(~F.col("_blank")).select("run_id", "line_no", line.alias("line"))
 
