@@ -222,28 +222,32 @@ def late_landings(first: DataFrame, partitions: int | None = None) -> DataFrame:
 
     ``first`` has one row per lsn with its first ``landed_at``.  Adds
     ``max_lsn_before``: the highest lsn among changes that landed strictly
-    earlier.  A global running maximum is computed without a single-task window:
-    the rows are range-partitioned by ``landed_at`` (equal instants share a
-    partition), each partition's maximum is carried forward through a table
-    with one row per partition, and a window inside each partition finishes
-    the job.
+    earlier.  No step runs in a single task, even when one landing instant
+    holds a large share of all changes:
+
+    1. rows collapse to one row per landing instant (an aggregate that
+       combines map-side);
+    2. the distinct instants are range-partitioned, each partition's maximum
+       is carried forward through a table with one row per partition, and a
+       window inside each partition finishes the running maximum;
+    3. every change joins its instant's value back (an equi-join that adaptive
+       execution splits if one instant is hot).
     """
     spark = first.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    instants = first.groupBy("landed_at").agg(F.max("lsn").alias("_m"))
     ranged = (
-        first.repartitionByRange(n, "landed_at")
+        instants.repartitionByRange(n, "landed_at")
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    per_part = ranged.groupBy("_part").agg(F.max("lsn").alias("_pmax"))
+    per_part = ranged.groupBy("_part").agg(F.max("_m").alias("_pmax"))
     carried = per_part.select(
         "_part",
         F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    micros = F.unix_micros(F.col("landed_at"))
-    within = Window.partitionBy("_part").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.join(F.broadcast(carried), "_part")
-        .withColumn("max_lsn_before", F.greatest(F.max("lsn").over(within), F.col("_carry")))
-        .drop("_part", "_carry")
+    within = Window.partitionBy("_part").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.join(F.broadcast(carried), "_part").select(
+        "landed_at", F.greatest(F.max("_m").over(within), F.col("_carry")).alias("max_lsn_before")
     )
+    return first.join(before, "landed_at")

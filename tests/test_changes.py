@@ -98,3 +98,13 @@ def test_all_streams_restricted_to_devices_equal_apply_changes(spark, small):
     parsed = live.select(*C.device_row(F.col("row")))
     want = J.apply_changes(spark, small)
     assert sorted(map(tuple, parsed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_late_landings_with_a_hot_landing_instant(spark):
+    hot = t(500)
+    rows = [(lsn, hot if lsn % 3 == 0 else t((lsn * 37) % 1000)) for lsn in range(1, 1200)]
+    first = spark.createDataFrame(rows, "lsn long, landed_at timestamp")
+    got = {r.lsn: r.max_lsn_before for r in C.late_landings(first, partitions=6).collect()}
+    for lsn, landed in rows:
+        earlier = [l for l, x in rows if x < landed]
+        assert got[lsn] == (max(earlier) if earlier else None)
