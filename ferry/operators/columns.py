@@ -34,6 +34,12 @@ def drop_columns(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
     return df.select(*[_q(c) for c in df.columns if c not in gone])
 
 
+def surviving_columns(columns: Sequence[str], drop: Sequence[str] | None) -> list[str]:
+    """Names left after stripping metadata and dropping ``drop`` (trimmed, exact case)."""
+    gone = {n.strip() for n in (drop or []) if n is not None}
+    return [c for c in columns if not c.startswith(METADATA_PREFIX) and c not in gone]
+
+
 class RenameCollision(ValueError):
     pass
 

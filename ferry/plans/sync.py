@@ -109,13 +109,8 @@ def prepare(source: DataFrame, spec: SyncSpec, carry: Sequence[str] = (), persis
     if spec.order_by:
         df = df.withColumn(ORDER, _q(spec.order_by))
     hidden = _hidden(df)
-    renames = spec.renames()
-    stepped = df.select(
-        *[_q(old).alias(new) for old, new in K.rename_plan(
-            [c for c in K.drop_columns(K.strip_metadata(df.select(*[_q(c) for c in _visible(df)])), spec.drop_columns).columns],
-            renames)],
-        *[_q(h) for h in hidden],
-    )
+    plan = K.rename_plan(K.surviving_columns(_visible(df), spec.drop_columns), spec.renames())
+    stepped = df.select(*[_q(old).alias(new) for old, new in plan], *[_q(h) for h in hidden])
     rejects = None
     if isinstance(spec.transform, Mapping):
         if spec.transform_filter is not None:
@@ -132,14 +127,10 @@ def prepare(source: DataFrame, spec: SyncSpec, carry: Sequence[str] = (), persis
         )
     type_rejects = None
     if spec.sql_types:
-        overrides = {}
-        for c, t in spec.sql_types:
-            overrides[c] = t
-        stepped, type_rejects = K.override_types(stepped, overrides)
+        stepped, type_rejects = K.override_types(stepped, dict(spec.sql_types))
     out_cols = _visible(stepped)
     # Lineage through renames: output name -> source name.
-    inverse = {new: old for old, new in K.rename_plan(
-        [c for c in K.drop_columns(K.strip_metadata(source), spec.drop_columns).columns], renames)}
+    inverse = {new: old for old, new in plan}
     lineage = dict(spec.lineage) if fn is not None else {o: inverse.get(o, o) for o in out_cols}
     key, partial = K.resolve_key(out_cols, list(spec.upsert_key), list(spec.source_key), lineage)
     return Prepared(stepped, rejects, type_rejects, key, partial)
