@@ -20,23 +20,25 @@ RECORD_JSON_OPTIONS = {
 
 
 def json_schema_property(dt: T.DataType) -> dict:
-    """JSON Schema of a Spark type; every type list admits null."""
+    """JSON Schema of a Spark type as a message log declares it: ``[type, "null"]``, formats for dates and times.
+
+    Arrays and objects are declared without element or field schemas.
+    """
     if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return {"type": ["null", "integer"]}
+        return {"type": ["integer", "null"]}
     if isinstance(dt, (T.DecimalType, T.DoubleType, T.FloatType)):
-        return {"type": ["null", "number"]}
+        return {"type": ["number", "null"]}
     if isinstance(dt, T.BooleanType):
-        return {"type": ["null", "boolean"]}
+        return {"type": ["boolean", "null"]}
     if isinstance(dt, T.DateType):
-        return {"type": ["null", "string"], "format": "date"}
+        return {"type": ["string", "null"], "format": "date"}
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return {"type": ["null", "string"], "format": "date-time"}
+        return {"type": ["string", "null"], "format": "date-time"}
     if isinstance(dt, T.ArrayType):
-        return {"type": ["null", "array"], "items": json_schema_property(dt.elementType)}
+        return {"type": ["array", "null"]}
     if isinstance(dt, (T.StructType, T.MapType)):
-        props = {f.name: json_schema_property(f.dataType) for f in dt.fields} if isinstance(dt, T.StructType) else {}
-        return {"type": ["null", "object"], "properties": props}
-    return {"type": ["null", "string"]}
+        return {"type": ["object", "null"]}
+    return {"type": ["string", "null"]}
 
 
 def schema_message(stream: str, schema: T.StructType, key: Sequence[str]) -> str:
