@@ -252,24 +252,30 @@ def current_bookmarks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bookmark_lag(spark: SparkSession, root: str) -> DataFrame:
-    """How far each latest saved bookmark trails the landed change log."""
+    """How far each latest saved bookmark trails the landed change log.
+
+    Bookmarks are placed among their stream's changes by a range-partitioned
+    running total (no join of every change with every bookmark).
+    """
+    from ferry.operators.ordering import totals_up_to_markers
+
     bms = current_bookmarks(spark, root).where(F.col("lsn").isNotNull()).select(
         "pipeline_id", "stream", F.col("lsn").alias("bookmark_lsn")
     )
     log = C.first_deliveries(
         _log(spark, root).select("lsn", "schema_name", "table_name", "commit_ts", "landed_at", "source_file")
     ).select(F.concat_ws("-", "schema_name", "table_name").alias("stream"), "lsn", "commit_ts")
-    heads = log.groupBy("stream").agg(F.max(F.struct("lsn", "commit_ts")).alias("h"))
-    below = log.join(bms, "stream").groupBy("pipeline_id", "stream").agg(
-        F.count(F.when(F.col("lsn") > F.col("bookmark_lsn"), 1)).alias("pending"),
-        F.max(F.when(F.col("lsn") <= F.col("bookmark_lsn"), F.struct("lsn", "commit_ts"))).alias("b"),
-    )
-    out = bms.join(heads, "stream", "left").join(below, ["pipeline_id", "stream"], "left")
+    heads = log.groupBy("stream").agg(F.count(F.lit(1)).alias("_total"), F.max(F.struct("lsn", "commit_ts")).alias("h"))
+    placed = totals_up_to_markers(
+        log, bms.select("stream", F.col("bookmark_lsn").alias("lsn"), F.col("pipeline_id").alias("_id")),
+        "stream", "lsn", "commit_ts",
+    ).withColumnRenamed("_id", "pipeline_id")
+    out = bms.join(heads, "stream", "left").join(placed, ["pipeline_id", "stream"], "left")
     return out.select(
         "pipeline_id", "stream", "bookmark_lsn",
         F.col("h.lsn").alias("head_lsn"),
-        F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
-        ((F.unix_micros(F.col("h.commit_ts")) - F.unix_micros(F.col("b.commit_ts"))) / F.lit(1e6)).alias("lag_seconds"),
+        (F.coalesce(F.col("_total"), F.lit(0)) - F.coalesce(F.col("count_le"), F.lit(0))).cast("bigint").alias("pending"),
+        ((F.unix_micros(F.col("h.commit_ts")) - F.unix_micros(F.col("last_le.value"))) / F.lit(1e6)).alias("lag_seconds"),
     )
 
 

@@ -28,3 +28,47 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "seq", sta
     return ranked.join(F.broadcast(offsets), "_p").select(
         *df.columns, (F.col("_off") + F.col("_m") - F.col("_m0") + F.lit(start)).alias(name)
     )
+
+
+def totals_up_to_markers(
+    points: DataFrame, markers: DataFrame, group: str, pos: str, value: str, partitions: int | None = None
+) -> DataFrame:
+    """For each marker ``(group, pos, _id)``: points of its group at or below ``pos`` and the highest of them.
+
+    Returns ``group``, ``_id``, ``count_le`` and ``last_le`` (struct of the
+    point's ``pos`` and ``value``, null if none).  Points and markers are
+    range-partitioned together by (group, position), so a group holding most
+    points is split across tasks; per-partition totals are carried forward
+    through a table with one row per partition and group.
+    """
+    spark = points.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pt = F.struct(F.col(pos).alias("pos"), F.col(value).alias("value"))
+    p = points.select(group, F.col(pos).alias("_pos"), F.lit(0).alias("_m"), pt.alias("_pt"),
+                      F.lit(None).cast("string").alias("_id"))
+    m = markers.select(group, F.col(pos).alias("_pos"), F.lit(1).alias("_m"),
+                       F.lit(None).cast(p.schema["_pt"].dataType).alias("_pt"), F.col("_id").cast("string"))
+    ranged = (
+        p.unionByName(m).repartitionByRange(n, group, "_pos", "_m")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    is_point = F.col("_m") == 0
+    per = ranged.groupBy("_part", group).agg(
+        F.count(F.when(is_point, 1)).alias("_c"), F.max(F.when(is_point, F.col("_pt"))).alias("_mx")
+    )
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per.select(
+        "_part", group, F.sum("_c").over(earlier).alias("_cc"), F.max("_mx").over(earlier).alias("_cm")
+    )
+    upto = Window.partitionBy("_part", group).orderBy("_pos", "_m").rowsBetween(Window.unboundedPreceding, 0)
+    marked = (
+        ranged.withColumn("_rc", F.count(F.when(is_point, 1)).over(upto))
+        .withColumn("_rm", F.max(F.when(is_point, F.col("_pt"))).over(upto))
+        .where(~is_point)
+    )
+    return marked.join(F.broadcast(carry), ["_part", group], "left").select(
+        group, "_id",
+        (F.coalesce(F.col("_cc"), F.lit(0)) + F.col("_rc")).alias("count_le"),
+        F.greatest(F.col("_cm"), F.col("_rm")).alias("last_le"),
+    )
