@@ -269,17 +269,22 @@ def scan_changes(spark: SparkSession, root: str) -> DataFrame:
     return scan_devices(spark, root)
 
 
+def device_stream():
+    """How public.devices changes are read: key device_id, typed row parser."""
+    from ferry.plans.sync import ChangeStream
+
+    return ChangeStream("public", "devices", "device_id", C.device_row, C.DEVICE_FIELDS)
+
+
 def _device_changes(spark: SparkSession, root: str, hard_delete: bool) -> DataFrame:
-    s = scan_devices(spark, root)
-    applicable = F.col("op").isin("insert", "update") & F.col("payload_ok") & F.col("device_id").isNotNull()
-    keyed = s.where(applicable).withColumn("_key", F.col("device_id"))
-    if hard_delete:
-        deletes = s.where((F.col("op") == "delete") & F.col("old_device_id").isNotNull()).withColumn(
-            "_key", F.col("old_device_id")
-        )
-        keyed = keyed.unionByName(deletes)
-    latest = C.latest_per_key(keyed, ["_key"], ["op", *C.DEVICE_FIELDS])
-    return latest.where(F.col("op") != "delete").select(*C.DEVICE_FIELDS)
+    """public.devices' change feed applied to an empty table with the log-based sync."""
+    from ferry.plans.sync import log_based_sync
+    from ferry.session import scratch_path
+    from ferry.sinks.table import VersionedTable
+
+    table = VersionedTable(spark, scratch_path(spark, "devices"))
+    log_based_sync(_log(spark, root), table, device_stream(), hard_delete=hard_delete)
+    return table.read().select(*C.DEVICE_FIELDS)
 
 
 def apply_changes(spark: SparkSession, root: str) -> DataFrame:
