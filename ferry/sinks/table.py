@@ -158,14 +158,17 @@ class VersionedTable:
         df.withColumn(BUCKET, bucket_of(key, n)).write.partitionBy(BUCKET).parquet(folder)
         return self._written_buckets(folder)
 
-    def keyed_rewrite(self, batch_keys: DataFrame, key: Sequence[str], build, bookmark=None, batch_id=None):
+    def keyed_rewrite(self, batch_keys: DataFrame, key: Sequence[str], build, bookmark=None, batch_id=None,
+                      bucket_by: Sequence[str] | None = None):
         """Rewrite only the key buckets that ``batch_keys`` touches.
 
         ``build(current)`` receives the current rows of those buckets (hidden
         columns included) and returns ``(new_rows, extra)``; the new rows
         replace the touched buckets in one commit and ``extra`` is returned.
         A table not yet bucketed by ``key`` is converted on its first keyed write.
+        ``bucket_by`` (default ``key``) names the columns that choose the bucket.
         """
+        key = list(bucket_by or key)
         base = self.current()
         b = self._bucketing(base)
         convert = base is None or bool(base.data) or not b or list(b["key"]) != list(key)

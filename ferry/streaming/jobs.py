@@ -4,9 +4,11 @@ Each stream reads a landing folder with a declared schema, keeps its
 progress in a checkpoint folder, and commits its output so that a restart
 from the checkpoint neither loses nor repeats work:
 
-* hourly change counts: a streaming aggregation keeps the first landing of
-  every position in Spark's state store; each micro-batch recomputes the
-  hourly counts from it and commits them with the batch id;
+* hourly change counts, two ways: a streaming aggregation keeps the first
+  landing of every position and each micro-batch recomputes all hours from
+  it (simple, cost grows with history); or a per-position state step emits only
+  positions whose first landing changed and each micro-batch rewrites only the
+  hours it touches (for long-running streams);
 * change apply: each micro-batch is applied with the log-based merge, which
   ignores changes older than the position already applied to a key;
 * message transform: a stateless rewrite written by the exactly-once file sink.
@@ -75,6 +77,99 @@ def run_change_counts(changes: DataFrame, result: VersionedTable, checkpoint: st
     return q
 
 
+HOUR_GROUP = ["hour_start", "schema_name", "table_name", "op"]
+
+_FIRST_STATE = "landed_at timestamp, source_file string, hour_start timestamp, schema_name string, table_name string, op string"
+_MOVES = (
+    "lsn long, old_hour timestamp, old_schema string, old_table string, old_op string, "
+    "hour_start timestamp, schema_name string, table_name string, op string, landed_at timestamp"
+)
+
+
+def _track_first_landing(key, frames, state):
+    """Per position: keep its first landing; emit a move only when the first landing changes."""
+    import pandas as pd
+
+    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["landed_at", "source_file"], kind="stable")
+    best = pdf.iloc[0]
+    cand = (best["landed_at"], best["source_file"])
+    old = state.get if state.exists else None
+    if old is not None and (old[0], old[1]) <= cand:
+        return
+    state.update((best["landed_at"], best["source_file"], best["hour_start"], best["schema_name"],
+                  best["table_name"], best["op"]))
+    yield pd.DataFrame([{
+        "lsn": key[0],
+        "old_hour": None if old is None else old[2], "old_schema": None if old is None else old[3],
+        "old_table": None if old is None else old[4], "old_op": None if old is None else old[5],
+        "hour_start": best["hour_start"], "schema_name": best["schema_name"], "table_name": best["table_name"],
+        "op": best["op"], "landed_at": best["landed_at"],
+    }])
+
+
+def first_landing_moves(changes: DataFrame) -> DataFrame:
+    """Streaming plan: positions whose first landing is new or earlier than before, with old and new hour group."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from ferry.operators.rows import ship_library
+
+    ship_library()
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("commit_ts") / 3600) * 3600)
+    return (
+        changes.select("lsn", "landed_at", "source_file", hour.alias("hour_start"), "schema_name", "table_name", "op")
+        .groupBy("lsn")
+        .applyInPandasWithState(_track_first_landing, _MOVES, _FIRST_STATE, "update", GroupStateTimeout.NoTimeout)
+    )
+
+
+def run_change_counts_incremental(changes: DataFrame, members: VersionedTable, result: VersionedTable,
+                                  checkpoint: str, trigger_once: bool = True):
+    """Hourly change counts maintained incrementally: each micro-batch touches only the hours it changes.
+
+    ``members`` holds each position's current hour group and first landing,
+    bucketed by hour; ``result`` holds the counts, bucketed by hour.  A batch
+    rewrites the member buckets of the hours it moves positions out of or into,
+    then recomputes only those hours.  Batch ids make replays harmless.
+    """
+
+    def apply(moves: DataFrame, batch_id: int) -> None:
+        if batch_id in result.applied_batches():
+            return
+        moves = moves.checkpoint(eager=True)
+        hours = moves.select("hour_start").union(
+            moves.where(F.col("old_hour").isNotNull()).select(F.col("old_hour").alias("hour_start"))
+        ).distinct().checkpoint(eager=True)
+        if batch_id not in members.applied_batches():
+            def rebuild(current):
+                new = moves.select("lsn", *HOUR_GROUP, "landed_at")
+                if current is None:
+                    return new, None
+                return current.join(moves.select("lsn"), "lsn", "left_anti").unionByName(new), None
+
+            members.keyed_rewrite(hours, ["lsn"], rebuild, batch_id=batch_id, bucket_by=["hour_start"])
+
+        def recount(current):
+            touched = members.read().join(F.broadcast(hours), "hour_start")
+            counts = touched.groupBy(*HOUR_GROUP).agg(
+                F.count(F.lit(1)).alias("n_changes"), F.max("landed_at").alias("last_landed_at")
+            )
+            if current is None:
+                return counts, None
+            return current.join(hours, "hour_start", "left_anti").unionByName(counts), None
+
+        result.keyed_rewrite(hours, ["hour_start"], recount, batch_id=batch_id)
+
+    writer = (
+        first_landing_moves(changes).writeStream.outputMode("update").foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    q = writer.start()
+    if trigger_once:
+        q.awaitTermination()
+    return q
+
+
 def run_change_apply(changes: DataFrame, table: VersionedTable, cs: ChangeStream, checkpoint: str,
                      hard_delete: bool = False, trigger_once: bool = True):
     """Apply one source table's changes to ``table`` continuously, a micro-batch at a time."""

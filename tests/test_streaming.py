@@ -55,3 +55,24 @@ def test_message_stream_emits_each_line_once(spark, small, tmp_path):
     got = spark.read.parquet(out)
     want = M.rewrite(M.decode(lines), ["notes"], {"location_id": "nexusLocationId"})
     assert got.count() == want.count() == got.select("run_id", "line_no").distinct().count()
+
+
+def test_incremental_hourly_counts_match_batch_with_restarts(spark, odd, tmp_path):
+    from ferry.streaming.jobs import run_change_counts_incremental
+
+    log = read_table(spark, odd, "change_log")
+    landing = str(tmp_path / "landing")
+    members = VersionedTable(spark, scratch_path(spark, "members"))
+    result = VersionedTable(spark, scratch_path(spark, "counts"))
+    ckpt = str(tmp_path / "ckpt")
+    cut = log.select(F.expr("percentile_approx(unix_micros(landed_at), 0.5)")).collect()[0][0]
+    # The later half lands first.
+    for i, p in enumerate([log.where(F.unix_micros("landed_at") > cut), log.where(F.unix_micros("landed_at") <= cut)]):
+        land(spark, p, landing, f"change_log-{i}", str(tmp_path))
+        run_change_counts_incremental(read_landing(spark, landing, "change_log"), members, result, ckpt)
+        run_change_counts_incremental(read_landing(spark, landing, "change_log"), members, result, ckpt)
+    got = result.read()
+    want = C.first_deliveries(log).groupBy(
+        F.window("commit_ts", "1 hour").start.alias("hour_start"), "schema_name", "table_name", "op"
+    ).agg(F.count(F.lit(1)).alias("n_changes"), F.max("landed_at").alias("last_landed_at"))
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
