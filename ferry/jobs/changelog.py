@@ -448,3 +448,24 @@ SELECT g.schema_name, g.table_name, col AS "column",
        n_present < n.rows OR nulls > 0 AS nullable, n_present
 FROM g JOIN n ON g.schema_name = n.schema_name AND g.table_name = n.table_name
 """
+
+
+def landing_delay_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table: changes, redeliveries, and how long first landings trail commits.
+
+    Delay is landed_at minus commit_ts of each change's first landing, in
+    seconds; quantiles are approximate (``percentile_approx``, mergeable
+    sketches), so the job stays a single map-side-combined aggregation.
+    """
+    d = C.first_deliveries(
+        _log(spark, root).select("lsn", "schema_name", "table_name", "commit_ts", "landed_at", "source_file"),
+        with_count=True,
+    )
+    delay = (F.unix_micros("landed_at") - F.unix_micros("commit_ts")) / F.lit(1e6)
+    return d.groupBy("schema_name", "table_name").agg(
+        F.count(F.lit(1)).alias("changes"),
+        (F.sum("deliveries") - F.count(F.lit(1))).alias("redeliveries"),
+        F.percentile_approx(delay, 0.5, 10000).alias("p50_delay_seconds"),
+        F.percentile_approx(delay, 0.95, 10000).alias("p95_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
