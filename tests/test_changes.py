@@ -114,11 +114,12 @@ def test_landing_delay_matches_brute_force(spark, odd):
     got = {(r.schema_name, r.table_name): r for r in J.landing_delay_by_table(spark, odd).collect()}
     pdf = read_table(spark, odd, "change_log").toPandas().sort_values(["lsn", "landed_at", "source_file"])
     first = pdf.groupby("lsn").head(1)
+    deliveries = pdf.groupby("lsn").size()
     for (s, tname), g in first.groupby(["schema_name", "table_name"]):
         r = got[(s, tname)]
         delays = sorted(((g.landed_at - g.commit_ts).dt.total_seconds()).tolist())
         assert r.changes == len(g)
-        assert r.redeliveries == int((pdf.schema_name == s).mul(pdf.table_name == tname).sum()) - len(g)
+        assert r.redeliveries == int(deliveries[g.lsn].sum()) - len(g)
         assert abs(r.max_delay_seconds - delays[-1]) < 1e-6
         k = delays.index(min(delays, key=lambda x: abs(x - r.p50_delay_seconds)))
         assert abs(k - (len(delays) - 1) / 2) <= 1 + len(delays) * 0.01
