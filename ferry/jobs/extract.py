@@ -435,3 +435,16 @@ SELECT * FROM (VALUES
   ('t', (SELECT CASE WHEN tags > 0 THEN 'array' ELSE 'string' END FROM a)),
   ('meta', (SELECT CASE WHEN attrs > 0 AND objects = attrs THEN 'object' ELSE 'string' END FROM a))) v("column", type)
 """
+
+
+# The example function keeps id and name under their own names, maps location_id to
+# nexusLocationId by lineage, and adds a boolean and an object of two text fields.
+CONFORM_OUTPUT_SQL = """
+SELECT * FROM (VALUES
+  ('id', 'BIGINT', 'id', false),
+  ('nexusLocationId', 'STRING', 'location_id', false),
+  ('name', 'STRING', 'name', false),
+  ('isActive', 'BOOLEAN', NULL, false),
+  ('geo', 'STRUCT<city:STRING,country:STRING>', NULL, false)) v("column", spark_type, source, required)
+WHERE EXISTS (SELECT 1 FROM location_rows WHERE id % 2 = 0)
+"""

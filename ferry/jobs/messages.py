@@ -191,3 +191,32 @@ SELECT run_id, line_no, line FROM message_lines
 WHERE NOT regexp_full_match(line, '\s*')
   AND NOT coalesce(CASE WHEN json_valid(trim(line)) THEN json_type(trim(line)) = 'OBJECT' END, false)
 """
+
+
+SPLIT_MESSAGE_LOG_BY_STREAM_SQL = r"""
+WITH l AS (SELECT trim(line) AS t, run_id, line_no FROM message_lines),
+j AS (SELECT * FROM l WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' AND json_type(t, '$.type') = 'VARCHAR'
+                                 AND upper(json_extract_string(t, '$.type')) IN ('RECORD', 'SCHEMA') ELSE false END),
+s AS (SELECT *, upper(json_extract_string(t, '$.type')) AS kind,
+             coalesce(json_extract_string(t, '$.stream'), '__default__') AS stream FROM j),
+sch AS (SELECT stream, t, min(run_id || lpad(CAST(line_no AS VARCHAR), 20, '0')) AS first FROM s WHERE kind = 'SCHEMA' GROUP BY stream, t),
+p AS (SELECT stream, first, k.i AS pos, json_keys(json_extract(t, '$.schema.properties'))[k.i + 1] AS col,
+             json_extract(json_extract(t, '$.schema.properties'), '$."' || json_keys(json_extract(t, '$.schema.properties'))[k.i + 1] || '"') AS prop
+      FROM sch, range(CAST(coalesce(len(json_keys(json_extract(t, '$.schema.properties'))), 0) AS BIGINT)) k(i)
+      WHERE json_type(t, '$.schema.properties') = 'OBJECT'),
+ty AS (SELECT *, CASE WHEN json_type(prop, '$.type') = 'ARRAY'
+                      THEN coalesce(list_filter(from_json(json_extract(prop, '$.type'), '["VARCHAR"]'), lambda x: x <> 'null')[1], 'string')
+                      ELSE coalesce(json_extract_string(prop, '$.type'), 'string') END AS jt,
+             json_extract_string(prop, '$.format') AS fmt FROM p),
+m AS (SELECT *, CASE jt WHEN 'integer' THEN 'BIGINT' WHEN 'number' THEN 'DOUBLE' WHEN 'boolean' THEN 'BOOLEAN'
+                         WHEN 'array' THEN 'ARRAY<STRING>'
+                         ELSE CASE WHEN jt = 'string' AND fmt = 'date' THEN 'DATE' WHEN jt = 'string' AND fmt = 'date-time' THEN 'TIMESTAMP'
+                                   ELSE 'STRING' END END AS st FROM ty),
+lastdef AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stream, col ORDER BY first DESC) r FROM m) WHERE r = 1),
+firstpos AS (SELECT stream, col, min(first || lpad(CAST(pos AS VARCHAR), 6, '0')) AS o FROM m GROUP BY stream, col),
+cols AS (SELECT l.stream, list(l.col || ':' || l.st ORDER BY f.o) AS columns FROM lastdef l JOIN firstpos f USING (stream, col) GROUP BY l.stream),
+streams AS (SELECT DISTINCT stream FROM s),
+recs AS (SELECT stream, count(*) AS n_records FROM s WHERE kind = 'RECORD' GROUP BY stream)
+SELECT streams.stream, coalesce(cols.columns, []) AS columns, coalesce(recs.n_records, 0) AS n_records
+FROM streams LEFT JOIN cols USING (stream) LEFT JOIN recs USING (stream)
+"""

@@ -8,15 +8,17 @@ JOBS = [
     changelog.dedupe_change_log, changelog.latest_row_per_key, changelog.snapshot_as_of_commit,
     changelog.late_landed_changes, changelog.transaction_summary, changelog.hot_keys, changelog.apply_all_streams,
     changelog.quarantine_bad_changes, changelog.scan_changes, changelog.infer_payload_schema,
+    changelog.landing_delay_by_table, changelog.apply_changes_hard_delete, changelog.change_counts_by_hour,
     extract.scan_full_table, extract.drop_columns, extract.rename_columns, extract.filter_rows, extract.dedupe_extract,
     extract.table_diff, extract.reconcile_extract_with_log, extract.override_types, extract.reject_bad_rows,
     extract.assign_keys, extract.preview_stream,
     sync.full_table_sync_upsert, sync.log_based_sync_job, sync.current_bookmarks, sync.bookmark_lag,
-    sync.resume_from_bookmark,
+    sync.resume_from_bookmark, sync.log_based_sync_hard_delete, sync.write_upsert, sync.route_destination,
     messages.quarantine_message_lines, messages.read_messages, messages.extract_bookmark,
-    messages.transform_message_log, messages.load_message_records,
+    messages.transform_message_log, messages.load_message_records, messages.write_messages,
+    messages.split_message_log_by_stream,
     catalog.discover_catalog, catalog.select_streams, catalog.schema_drift, catalog.catalog_native_type_check,
-    catalog.catalog_spark_schema, catalog.map_native_types,
+    catalog.catalog_spark_schema, catalog.map_native_types, catalog.discover_streams,
     requests.validate_sync_requests, requests.bind_requests_to_streams, requests.plan_output_schema,
     requests.resolve_output_keys, requests.destination_conflicts,
 ]
