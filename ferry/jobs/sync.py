@@ -216,13 +216,9 @@ def _valid_states(spark: SparkSession, root: str) -> DataFrame:
 def saved_bookmark(spark: SparkSession, root: str, pipeline_id: str, stream: str) -> int | None:
     """The lsn in the pipeline's latest readable saved state (ties: greatest job_id), or None."""
     states = _valid_states(spark, root).where(F.col("pipeline_id") == pipeline_id)
-    latest = states.agg(F.max(F.struct("saved_at", "job_id", "state")).alias("w")).collect()[0]["w"]
-    if latest is None:
-        return None
-    lsn = spark.range(1).select(
-        digits_to_long(F.get_json_object(F.lit(latest["state"]), f"$.bookmarks['{stream}'].lsn")).alias("l")
-    ).collect()[0]["l"]
-    return lsn
+    lsn = digits_to_long(F.get_json_object("state", f"$.bookmarks['{stream}'].lsn"))
+    latest = states.agg(F.max(F.struct("saved_at", "job_id", lsn.alias("lsn"))).alias("w")).collect()[0]["w"]
+    return None if latest is None else latest["lsn"]
 
 
 def resume_from_bookmark(spark: SparkSession, root: str) -> DataFrame:
