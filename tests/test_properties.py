@@ -71,3 +71,19 @@ def test_splitting_the_log_at_any_landing_time_gives_the_same_table(spark, rows,
     log_based_sync(log.where(F.col("landed_at") <= F.lit(T0 + dt.timedelta(seconds=cut))), two, LOCATIONS)
     log_based_sync(log, two, LOCATIONS)
     assert sorted(map(tuple, one.read().collect())) == sorted(map(tuple, two.read().collect()))
+
+
+def test_results_do_not_depend_on_partition_count(spark, odd):
+    from ferry.jobs import changelog, extract
+
+    jobs = [changelog.hot_keys, changelog.transaction_summary, changelog.late_landed_changes,
+            changelog.apply_all_streams, extract.table_diff, extract.dedupe_extract]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(repr, job(spark, odd).collect())) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
