@@ -87,3 +87,19 @@ def test_results_do_not_depend_on_partition_count(spark, odd):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small):
+    from ferry.jobs import changelog, messages, sync
+
+    jobs = [changelog.change_counts_by_hour, changelog.snapshot_as_of_commit, messages.read_messages,
+            messages.write_messages, sync.full_table_sync_with_script, sync.log_based_sync_resumed]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([sorted(map(repr, job(spark, small).collect())) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
