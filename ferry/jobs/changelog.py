@@ -469,3 +469,38 @@ def landing_delay_by_table(spark: SparkSession, root: str) -> DataFrame:
         F.percentile_approx(delay, 0.95, 10000).alias("p95_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def apply_changes_report(spark: SparkSession, root: str) -> DataFrame:
+    """The run report of loading public.devices' changes with hard deletes into an empty table.
+
+    Besides the standard counts it gives ``keys_deleted``: keys whose latest
+    change is a delete (with an empty start no destination row is removed).
+    """
+    from ferry.plans.sync import log_based_sync
+    from ferry.session import scratch_path
+    from ferry.sinks.table import VersionedTable
+
+    table = VersionedTable(spark, scratch_path(spark, "devices"))
+    report = log_based_sync(_log(spark, root), table, device_stream(), hard_delete=True)
+    return report.to_df(spark).withColumn("keys_deleted", F.lit(report.keys_deleted).cast("bigint"))
+
+
+APPLY_CHANGES_REPORT_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+                          FROM change_log WHERE schema_name = 'public' AND table_name = 'devices') WHERE rn = 1),
+c AS (SELECT *, CASE WHEN op IN ('I', 'U') AND CASE WHEN json_valid(new_row) THEN json_type(new_row) = 'OBJECT' ELSE false END
+                     THEN TRY_CAST(json_extract_string(new_row, '$.device_id') AS BIGINT)
+                     WHEN op = 'D' AND json_valid(old_key) THEN TRY_CAST(json_extract_string(old_key, '$.device_id') AS BIGINT) END AS k
+      FROM d),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY lsn DESC) r FROM c WHERE k IS NOT NULL) WHERE r = 1)
+SELECT 'completed' AS status,
+       (SELECT count(*) FROM change_log WHERE schema_name = 'public' AND table_name = 'devices') AS rows_read,
+       (SELECT count(*) FROM c WHERE k IS NOT NULL AND op IN ('I', 'U')) AS rows_upserted,
+       greatest((SELECT count(*) FROM change_log WHERE schema_name = 'public' AND table_name = 'devices')
+                - (SELECT count(*) FROM c WHERE k IS NOT NULL AND op IN ('I', 'U')), 0) AS rows_dropped,
+       0 AS rows_deleted,
+       (SELECT max(lsn) FROM change_log WHERE schema_name = 'public' AND table_name = 'devices') AS lsn_end,
+       'LOG_BASED' AS replication_method_used, CAST(NULL AS VARCHAR) AS error,
+       (SELECT count(*) FROM w WHERE op = 'D') AS keys_deleted
+"""

@@ -180,6 +180,7 @@ class RunReport:
     duration_seconds: float = 0.0
     rejects_path: str | None = None
     bookmark: dict = field(default_factory=dict)
+    keys_deleted: int = 0
 
     @property
     def rows_dropped(self) -> int:
@@ -423,6 +424,7 @@ def log_based_sync(
         n_removed = table.keyed_rewrite(
             parsed.select(key), [key], build, bookmark={bookmark_key: bookmark}, batch_id=batch_id
         )
+        report.keys_deleted = parsed.where(F.col(DELETED)).count()
         report.rows_read = int(stats["n"] or 0)
         report.rows_upserted = applicable.where(F.col("op") != "D").count()
         report.rows_deleted = int(n_removed)
