@@ -58,11 +58,16 @@ STAGES = [
 ]
 
 
+def materialised(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    """Write a stage's result under the shared checkpoint folder and read it again."""
+    path = scratch_path(spark, name.replace(" ", "-"))
+    docs.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``; results are kept under the shared checkpoint folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = materialised(spark, stage(spark, docs, folder), name)
     return docs

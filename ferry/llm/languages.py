@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.text import byte_pieces, byte_view, table
+from ferry.llm.text import byte_pieces, byte_view, materialise, table
 
 LANGUAGES = ("en", "fr", "de", "es")
 #: A declared language is right so often.
@@ -100,7 +100,8 @@ def host_spread(rows: DataFrame, languages: int, smoothing: float = SMOOTHING) -
     ``rows`` holds ``_host``, ``_suffix`` and ``_evidence``.
     """
     each = range(languages)
-    hosts = rows.withColumn("_p", _shares("_evidence")).groupBy("_suffix", "_host").agg(*(F.sum(F.col("_p")[i]).alias(f"_{i}") for i in each))
+    judged = rows.withColumn("_p", _shares("_evidence"))
+    hosts = materialise(judged.groupBy("_suffix", "_host").agg(*(F.sum(F.col("_p")[i]).alias(f"_{i}") for i in each)))
     suffixes = hosts.groupBy("_suffix").agg(*(F.sum(f"_{i}").alias(f"_s{i}") for i in each))
     total = suffixes.agg(*(F.sum(f"_s{i}") for i in each)).first()
     texts = sum(x or 0 for x in total)

@@ -46,7 +46,7 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at.astype(np.int64), np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def byte_pieces(offsets: np.ndarray, data: np.ndarray, width: int, size: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def byte_pieces(offsets: np.ndarray, data: np.ndarray, width: int, size: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All runs of ``width`` bytes that lie inside one row, piece by piece.
 
     Yields ``(rows, starts)``: the row of each run and the position in ``data`` where it
