@@ -19,7 +19,7 @@ from ferry.llm.text import table
 BLOCK_ROWS = 8192
 SLAB_QUERIES = 4096
 #: Queries whose scores are held at once while a block is searched.
-_AT_ONCE = 64
+_AT_ONCE = 32
 
 
 def finite_vectors(df: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -54,14 +54,11 @@ def postings(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def best_by_term(queries: np.ndarray, lists: list[tuple[np.ndarray, np.ndarray]], n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and scores of the ``k`` highest inner products of each query; of equal ones the first rows win."""
-    scores = np.zeros((n, len(queries)), np.int64)
+    scores = np.zeros((n, len(queries)), queries.dtype)
     for term, (rows, weights) in enumerate(lists):
-        asked = np.flatnonzero(queries[:, term])
-        if len(asked) == len(queries) and len(rows) == n:
-            scores += weights[:, None] * queries[None, :, term]
-        elif len(asked) and len(rows):
-            scores[np.ix_(rows, asked)] += weights[:, None] * queries[None, asked, term]
-    order = scores.T * n + np.arange(n - 1, -1, -1)
+        if queries[:, term].any():
+            scores[rows] += weights[:, None] * queries[None, :, term]
+    order = scores.T.astype(np.int64) * n + np.arange(n - 1, -1, -1)
     top = np.argpartition(order, n - k, axis=1)[:, n - k :] if k < n else np.tile(np.arange(n), (len(queries), 1))
     return top, np.take_along_axis(scores.T, top, axis=1)
 
@@ -73,6 +70,9 @@ def _search(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     ids, wanted = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     width = max(rows["vector"].map(len).max(), queries["vector"].map(len).max())
     weights, asked = (_padded(x["vector"], width) for x in (rows, queries))
+    highest = int(np.abs(weights).max(initial=0)) * int(np.abs(asked).sum(axis=1).max(initial=0))
+    exact = np.int32 if highest < 1 << 31 else np.int64
+    weights, asked = weights.astype(exact), asked.astype(exact)
     lists, found = postings(weights), []
     for start in range(0, len(wanted), _AT_ONCE):
         some = slice(start, start + _AT_ONCE)
