@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 _HAS_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)$"
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without the white space that JSON allows around a value."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\n\r"))
+
+
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is a well-formed JSON object (not an array or scalar)."""
-    c = F.col(c) if isinstance(c, str) else c
-    # Valid JSON text that starts with '{' is an object; parsing is far cheaper than listing keys.
-    return F.coalesce(F.ltrim(c).startswith("{") & F.try_parse_json(c).isNotNull(), F.lit(False))
+    """True when the text, trimmed, is one well-formed JSON object and nothing else; keys may repeat.
+
+    The parser stops after the first value, so the text is read as the only item of a list, which shows what
+    follows it; the second list catches text that closes the first one itself.
+    """
+    text = trimmed(c)
+    alone = lambda opened, closed: F.json_array_length(F.concat(F.lit(opened), text, F.lit(closed))) == 1
+    starts = text.startswith("{") & ~text.rlike(r"^\{\s*'")
+    return F.coalesce(starts & alone("[", "]") & alone("[[", "]]"), F.lit(False))
 
 
 def text_timestamp(c: Column | str) -> Column:

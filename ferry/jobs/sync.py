@@ -364,7 +364,7 @@ LOG_BASED_SYNC_HARD_DELETE_SQL = _LOCATION_CHANGES_SQL.replace("{ops}", "('I', '
 def script_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The reject table of the scripted snapshot sync: source id, reason and error per failed row."""
     _, report = _script_sync(spark, root)
-    return spark.read.parquet(report.rejects_path)
+    return spark.read.parquet(report.rejects["script"])
 
 
 _VALID_STATES_SQL = """

@@ -9,6 +9,7 @@ a Python row function is a projection that Catalyst folds into the scan.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -83,6 +84,11 @@ class Prepared:
     key: list[str]
     partial_key: bool
 
+    def reject_tables(self) -> dict[str, DataFrame]:
+        """Rows set aside on the way, by kind: failed in the row function, or not fitting a declared type."""
+        found = {"script": self.rejects, "type": self.type_rejects}
+        return {kind: rows.select(*_visible(rows)) for kind, rows in found.items() if rows is not None}
+
 
 def _visible(df: DataFrame) -> list[str]:
     return [c for c in df.columns if not c.startswith(HIDDEN_PREFIX)]
@@ -178,7 +184,7 @@ class RunReport:
     replication_method_used: str = "FULL_TABLE"
     error: str | None = None
     duration_seconds: float = 0.0
-    rejects_path: str | None = None
+    rejects: dict[str, str] = field(default_factory=dict)
     bookmark: dict = field(default_factory=dict)
     keys_deleted: int = 0
 
@@ -227,11 +233,17 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
         observed = source.observe(read_obs, F.count(F.lit(1)).alias("n"))
         carry = [k for k in spec.source_key if k in source.columns]
         prep = prepare(observed, spec, carry=carry)
-        batch = prep.rows.drop(*[HIDDEN_PREFIX + c for c in carry]).observe(write_obs, F.count(F.lit(1)).alias("n"))
-        if prep.rejects is not None:
-            rej_path = f"{table.path}/_rejects/{int(time.time() * 1000)}"
-            prep.rejects.write.parquet(rej_path)
-            report.rejects_path = rej_path
+        kept = prep.rows
+        rejects = prep.reject_tables()
+        if mode == "upsert" and prep.key:
+            nameless = kept.where(null_key(prep.key))
+            rejects["null_key"] = nameless.select(*_visible(nameless))
+            kept = kept.where(~null_key(prep.key))
+        batch = kept.drop(*[HIDDEN_PREFIX + c for c in carry]).observe(write_obs, F.count(F.lit(1)).alias("n"))
+        folder = f"{table.path}/_rejects/{uuid.uuid4().hex}"
+        for kind, rejected in rejects.items():
+            rejected.write.parquet(f"{folder}/{kind}")
+        report.rejects = {kind: f"{folder}/{kind}" for kind in rejects}
         if mode == "append":
             table.append(batch.select(*_visible(batch)))
         elif mode == "overwrite":
@@ -239,9 +251,8 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
         else:
             if not prep.key:
                 raise ValueError("upsert needs a key: none of the output columns carry one")
-            keyed = batch.where(~null_key(prep.key))
             order = ORDER if ORDER in batch.columns else None
-            winners = winners_by_key(keyed.select(*_visible(keyed), *([ORDER] if order else [])), prep.key, order)
+            winners = winners_by_key(batch.select(*_visible(batch), *([ORDER] if order else [])), prep.key, order)
             winners = winners.checkpoint(eager=True)
             table.keyed_rewrite(
                 winners.select(*prep.key), prep.key,
@@ -253,6 +264,7 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
     except Exception as e:
         report.error = f"{type(e).__name__}: {e}"
         report.rows_upserted = 0
+        e.report = report
         raise
     finally:
         report.duration_seconds = time.monotonic() - started
@@ -327,10 +339,10 @@ def parse_changes(applicable: DataFrame, cs: ChangeStream) -> DataFrame:
     )
 
 
-def shape_changes(parsed: DataFrame, cs: ChangeStream, spec: SyncSpec) -> tuple[DataFrame, str, DataFrame | None]:
+def shape_changes(parsed: DataFrame, cs: ChangeStream, spec: SyncSpec) -> tuple[DataFrame, str, dict[str, DataFrame]]:
     """Apply a spec's column steps and row function to changed rows; deletes bypass the function.
 
-    Returns the shaped rows, the output key column and the function's rejects.
+    Returns the shaped rows, the output key column and the rejects by kind.
     Deletes carry only their key, renamed by the spec's lineage.
     """
     ups = parsed.where(~F.col(DELETED))
@@ -341,7 +353,7 @@ def shape_changes(parsed: DataFrame, cs: ChangeStream, spec: SyncSpec) -> tuple[
     key = prep.key[0]
     shaped_dels = dels.select(F.col(cs.key).alias(key), APPLIED_LSN, DELETED)
     rows = prep.rows.unionByName(shaped_dels, allowMissingColumns=True)
-    return rows, key, prep.rejects
+    return rows, key, prep.reject_tables()
 
 
 def merge_rows(current: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -370,35 +382,35 @@ def log_based_sync(
     table: VersionedTable,
     cs: ChangeStream,
     hard_delete: bool = False,
-    batch_id: int | None = None,
+    batch: tuple[str, int] | None = None,
     resume: bool = True,
     spec: SyncSpec | None = None,
     bookmark_key: str | None = None,
 ) -> RunReport:
     """Apply one stream's newly landed changes to ``table`` and save the bookmark with the data.
 
-    The bookmark records the highest position read (``lsn``) and the landing
-    time read through; the next run reads what landed after that, so changes
-    that land late below the position are still applied.  Truncates, bad
+    The bookmark records the highest position read (``lsn``) and the folders
+    that hold all positions read so far.  The next run reads every change above
+    that position, and below it the ones not read before, so changes that land
+    late are still applied and redeliveries are not read again.  Truncates, bad
     payloads and keyless changes are written to a quarantine folder.
     """
     started = time.monotonic()
     spark = log.sparkSession
     bookmark_key = bookmark_key or cs.stream
     saved = table.bookmark().get(bookmark_key, {})
-    through = saved.get("landed_through_us") if resume else None
     rows = C.of_table(log, cs.schema_name, cs.table_name)
-    if batch_id is not None and batch_id in table.applied_batches():
+    if table.has_applied(batch):
         return RunReport(status="completed", replication_method_used="LOG_BASED", lsn_end=saved.get("lsn"))
-    if through is not None:
-        rows = rows.where(F.col("landed_at") > F.timestamp_micros(F.lit(int(through))))
+    if resume and saved.get("positions"):
+        seen = spark.read.schema("lsn long").parquet(*saved["positions"])
+        late = rows.where(F.col("lsn") <= saved["lsn"]).join(seen, "lsn", "left_anti")
+        rows = rows.where(F.col("lsn") > saved["lsn"]).unionByName(late)
     report = RunReport(status="failed", replication_method_used="LOG_BASED")
     try:
-        first = C.first_deliveries(rows, with_count=True, with_last_landing=True).checkpoint(eager=True)
-        stats = first.agg(
-            F.sum("deliveries").alias("n"), F.max("lsn").alias("lsn"), F.unix_micros(F.max("last_landed_at")).alias("t")
-        ).collect()[0]
-        first = first.drop("deliveries", "last_landed_at")
+        first = C.first_deliveries(rows, with_count=True).checkpoint(eager=True)
+        stats = first.agg(F.sum("deliveries").alias("n"), F.max("lsn").alias("lsn")).collect()[0]
+        first = first.drop("deliveries")
         classified = classify_changes(first, cs, hard_delete)
         quarantine = classified.where(F.col("_fate") == "quarantine").drop("_key", "_fate")
         quarantine.write.mode("append").parquet(f"{table.path}/_quarantine")
@@ -407,13 +419,16 @@ def log_based_sync(
         key = cs.key
         if spec is not None:
             parsed, key, rejects = shape_changes(parsed, cs, spec)
-            if rejects is not None:
-                rejects.write.mode("append").parquet(f"{table.path}/_rejects")
+            for kind, rejected in rejects.items():
+                rejected.write.parquet(f"{table.path}/_rejects/{kind}/{uuid.uuid4().hex}")
         parsed = parsed.checkpoint(eager=True)
         bookmark = dict(saved)
         if stats["lsn"] is not None:
             bookmark["lsn"] = max(int(stats["lsn"]), int(saved.get("lsn") or 0))
-            bookmark["landed_through_us"] = max(int(stats["t"]), int(saved.get("landed_through_us") or 0))
+            if resume:
+                folder = f"{table.path}/_positions/{uuid.uuid4().hex}"
+                first.select("lsn").write.parquet(folder)
+                bookmark["positions"] = [*saved.get("positions", []), folder]
 
         def build(current):
             if current is None:
@@ -422,7 +437,7 @@ def log_based_sync(
             return contents, removed.count()
 
         n_removed = table.keyed_rewrite(
-            parsed.select(key), [key], build, bookmark={bookmark_key: bookmark}, batch_id=batch_id
+            parsed.select(key), [key], build, bookmark={bookmark_key: bookmark}, batch=batch
         )
         report.keys_deleted = parsed.where(F.col(DELETED)).count()
         report.rows_read = int(stats["n"] or 0)
@@ -434,6 +449,7 @@ def log_based_sync(
     except Exception as e:
         report.error = f"{type(e).__name__}: {e}"
         report.rows_upserted = 0
+        e.report = report
         raise
     finally:
         report.duration_seconds = time.monotonic() - started

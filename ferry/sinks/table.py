@@ -43,7 +43,7 @@ class Commit:
     data: list[str]
     schema: T.StructType
     bookmark: dict = field(default_factory=dict)
-    batches: list[int] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
     info: dict = field(default_factory=dict)
 
 
@@ -95,7 +95,7 @@ class VersionedTable:
             data=doc["data"],
             schema=T.StructType.fromJson(doc["schema"]),
             bookmark=doc.get("bookmark", {}),
-            batches=doc.get("batches", []),
+            batches=doc.get("batches", {}),
             info=doc.get("info", {}),
         )
 
@@ -158,7 +158,7 @@ class VersionedTable:
         df.withColumn(BUCKET, bucket_of(key, n)).write.partitionBy(BUCKET).parquet(folder)
         return self._written_buckets(folder)
 
-    def keyed_rewrite(self, batch_keys: DataFrame, key: Sequence[str], build, bookmark=None, batch_id=None,
+    def keyed_rewrite(self, batch_keys: DataFrame, key: Sequence[str], build, bookmark=None, batch=None,
                       bucket_by: Sequence[str] | None = None):
         """Rewrite only the key buckets that ``batch_keys`` touches.
 
@@ -189,7 +189,7 @@ class VersionedTable:
             layout = {k: list(v) for k, v in b["paths"].items() if int(k) not in touched}
             layout.update({str(k): [v] for k, v in written.items() if k in touched})
         info = {"bucketed": {"n": n, "key": list(key), "paths": layout}}
-        commit = self._derive(base, [], new_rows.schema, bookmark, batch_id, info)
+        commit = self._derive(base, [], new_rows.schema, bookmark, batch, info)
         self._publish(commit)
         return extra
 
@@ -223,28 +223,29 @@ class VersionedTable:
         cur = self.current()
         return dict(cur.bookmark) if cur else {}
 
-    def applied_batches(self) -> list[int]:
+    def has_applied(self, batch: tuple[str, int] | None) -> bool:
+        """Whether a micro-batch, given as streaming query and batch number, is already in the table."""
         cur = self.current()
-        return list(cur.batches) if cur else []
+        return batch is not None and cur is not None and cur.batches.get(batch[0], -1) >= batch[1]
 
     # --------------------------------------------------------------- writes
     def adopt(self, source_path: str, schema: T.StructType) -> Commit:
         """Start the table from existing parquet files (no copy)."""
         return self._publish(Commit(self._next(), [source_path], schema))
 
-    def overwrite(self, df: DataFrame, bookmark: dict | None = None, batch_id: int | None = None, info=None,
+    def overwrite(self, df: DataFrame, bookmark: dict | None = None, batch: tuple[str, int] | None = None, info=None,
                   partition_by: Sequence[str] = ()) -> Commit:
         """Replace the contents; ``partition_by`` writes one folder per value (e.g. per source table)."""
         base = self.current()
         folder = self._write_data(df, partition_by)
         info = dict(info or {}, **({"partition_by": list(partition_by)} if partition_by else {}))
-        return self._publish(self._derive(base, [folder], df.schema, bookmark, batch_id, info))
+        return self._publish(self._derive(base, [folder], df.schema, bookmark, batch, info))
 
-    def append(self, df: DataFrame, bookmark: dict | None = None, batch_id: int | None = None, info=None) -> Commit:
+    def append(self, df: DataFrame, bookmark: dict | None = None, batch: tuple[str, int] | None = None, info=None) -> Commit:
         """Add rows, matching columns by name; new columns become nullable, missing ones null."""
         base = self.current()
         if base is None:
-            return self.overwrite(df, bookmark, batch_id, info)
+            return self.overwrite(df, bookmark, batch, info)
         schema = merged_schema(base.schema, df.schema)
         b = self._bucketing(base)
         if b:
@@ -253,23 +254,23 @@ class VersionedTable:
             for k, v in written.items():
                 layout.setdefault(str(k), []).append(v)
             info = dict(info or {}, bucketed=dict(b, paths=layout))
-            return self._publish(self._derive(base, list(base.data), schema, bookmark, batch_id, info))
+            return self._publish(self._derive(base, list(base.data), schema, bookmark, batch, info))
         folder = self._write_data(conform_to(df, schema))
-        return self._publish(self._derive(base, base.data + [folder], schema, bookmark, batch_id, info))
+        return self._publish(self._derive(base, base.data + [folder], schema, bookmark, batch, info))
 
-    def replace_rows(self, new_contents: DataFrame, bookmark=None, batch_id=None, info=None) -> Commit:
+    def replace_rows(self, new_contents: DataFrame, bookmark=None, batch=None, info=None) -> Commit:
         """Publish a full new version computed from the current one (used by upserts and merges)."""
         base = self.current()
         folder = self._write_data(new_contents)
-        return self._publish(self._derive(base, [folder], new_contents.schema, bookmark, batch_id, info))
+        return self._publish(self._derive(base, [folder], new_contents.schema, bookmark, batch, info))
 
-    def _derive(self, base, data, schema, bookmark, batch_id, info) -> Commit:
+    def _derive(self, base, data, schema, bookmark, batch, info) -> Commit:
         bm = dict(base.bookmark) if base else {}
         if bookmark:
             bm.update(bookmark)
-        batches = list(base.batches) if base else []
-        if batch_id is not None:
-            batches = (batches + [batch_id])[-1000:]
+        batches = dict(base.batches) if base else {}
+        if batch is not None:
+            batches[batch[0]] = batch[1]
         return Commit((base.version + 1) if base else 1, data, schema, bm, batches, info or {})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.functions.json import text_date, text_timestamp
+from ferry.functions.json import is_json_object, text_date, text_timestamp, trimmed
 
 KNOWN_TYPES = ("SCHEMA", "RECORD", "STATE", "ACTIVATE_VERSION")
 DEFAULT_STREAM = "__default__"
@@ -23,11 +23,11 @@ def decode(lines: DataFrame) -> DataFrame:
 
     Each line is parsed once; every other column is derived from ``_env``.
     """
-    trimmed = F.trim(F.col("line"))
+    text = trimmed("line")
     blank = F.coalesce(F.col("line").rlike(r"^\s*$"), F.lit(True))
-    env = F.try_variant_get(F.try_parse_json(trimmed), "$", "map<string,variant>")
+    env = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
     out = lines.withColumn("_blank", blank).withColumn(
-        "_env", F.when(~F.col("_blank") & F.ltrim(F.col("line")).startswith("{"), env)
+        "_env", F.when(~F.col("_blank") & is_json_object("line"), env)
     )
     type_v = F.col("_env")["type"]
     type_text = F.when(F.schema_of_variant(type_v) == "STRING", F.try_variant_get(type_v, "$", "string"))
@@ -70,7 +70,7 @@ def schema_texts(decoded: DataFrame, stream: str) -> list[str]:
     rows = (
         decoded.where(F.lower(F.col("line")).contains("schema"))
         .where((F.col("_kind") == "SCHEMA") & (stream_name() == stream))
-        .select(F.get_json_object(F.trim(F.col("line")), "$.schema").alias("s"), "run_id", "line_no")
+        .select(F.get_json_object(trimmed("line"), "$.schema").alias("s"), "run_id", "line_no")
         .groupBy("s")
         .agg(F.min(F.struct("run_id", "line_no")).alias("first"))
         .orderBy("first")
@@ -238,10 +238,10 @@ def rewrite(decoded: DataFrame, drop: list[str], renames: dict[str, str], strip_
             .otherwise(v)
         )
 
-    rewritten = _object_text(_member_texts(F.trim(F.col("line"))), everything, same, swap)
-    line = F.when(~F.col("_json"), F.trim(F.col("line"))).when(
+    rewritten = _object_text(_member_texts(trimmed("line")), everything, same, swap)
+    line = F.when(~F.col("_json"), trimmed("line")).when(
         kind.isin("RECORD", "SCHEMA"), rewritten
-    ).otherwise(F.trim(F.col("line")))
+    ).otherwise(trimmed("line"))
     return decoded.where(~F.col("_blank")).select("run_id", "line_no", line.alias("line"))
 
 

@@ -16,6 +16,8 @@ from the checkpoint neither loses nor repeats work:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,16 @@ from ferry.sources.tables import SCHEMAS
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the ``<table>*.parquet`` files landing in ``folder``, read with the table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream over what lands in ``folder`` under names like ``<table>*.parquet``, single files and folders alike."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
+
+
+def query_of(spark: SparkSession, checkpoint: str) -> str:
+    """The lasting id of the streaming query that keeps its progress in ``checkpoint``."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def first_landings(changes: DataFrame) -> DataFrame:
@@ -62,9 +69,10 @@ def run_change_counts(changes: DataFrame, result: VersionedTable, checkpoint: st
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in result.applied_batches():
+        this = (query_of(result.spark, checkpoint), batch_id)
+        if result.has_applied(this):
             return
-        result.overwrite(hourly_counts(batch), batch_id=batch_id)
+        result.overwrite(hourly_counts(batch), batch=this)
 
     writer = (
         first_landings(changes).writeStream.outputMode("complete").foreachBatch(publish)
@@ -133,20 +141,21 @@ def run_change_counts_incremental(changes: DataFrame, members: VersionedTable, r
     """
 
     def apply(moves: DataFrame, batch_id: int) -> None:
-        if batch_id in result.applied_batches():
+        this = (query_of(result.spark, checkpoint), batch_id)
+        if result.has_applied(this):
             return
         moves = moves.checkpoint(eager=True)
         hours = moves.select("hour_start").union(
             moves.where(F.col("old_hour").isNotNull()).select(F.col("old_hour").alias("hour_start"))
         ).distinct().checkpoint(eager=True)
-        if batch_id not in members.applied_batches():
+        if not members.has_applied(this):
             def rebuild(current):
                 new = moves.select("lsn", *HOUR_GROUP, "landed_at")
                 if current is None:
                     return new, None
                 return current.join(moves.select("lsn"), "lsn", "left_anti").unionByName(new), None
 
-            members.keyed_rewrite(hours, ["lsn"], rebuild, batch_id=batch_id, bucket_by=["hour_start"])
+            members.keyed_rewrite(hours, ["lsn"], rebuild, batch=this, bucket_by=["hour_start"])
 
         def recount(current):
             touched = members.read().join(F.broadcast(hours), "hour_start")
@@ -157,7 +166,7 @@ def run_change_counts_incremental(changes: DataFrame, members: VersionedTable, r
                 return counts, None
             return current.join(hours, "hour_start", "left_anti").unionByName(counts), None
 
-        result.keyed_rewrite(hours, ["hour_start"], recount, batch_id=batch_id)
+        result.keyed_rewrite(hours, ["hour_start"], recount, batch=this)
 
     writer = (
         first_landing_moves(changes).writeStream.outputMode("update").foreachBatch(apply)
@@ -175,7 +184,8 @@ def run_change_apply(changes: DataFrame, table: VersionedTable, cs: ChangeStream
     """Apply one source table's changes to ``table`` continuously, a micro-batch at a time."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log_based_sync(batch, table, cs, hard_delete=hard_delete, batch_id=batch_id, resume=False)
+        this = (query_of(table.spark, checkpoint), batch_id)
+        log_based_sync(batch, table, cs, hard_delete=hard_delete, batch=this, resume=False)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
