@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions.json import compact_key, is_json_object, key_variants, text_date, text_timestamp
+from ferry.session import checkpoint_root
 from ferry.sources.tables import ADDRESS
 
 CHANGE_COLUMNS = [
@@ -234,6 +235,7 @@ def late_landings(first: DataFrame, partitions: int | None = None) -> DataFrame:
        execution splits if one instant is hot).
     """
     spark = first.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     instants = first.groupBy("landed_at").agg(F.max("lsn").alias("_m"))
     ranged = (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferry.session import checkpoint_root
+
 
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "seq", start: int = 1) -> DataFrame:
     """Number rows 1..n (from ``start``) in ``order`` across the whole frame.
@@ -14,6 +16,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "seq", sta
     number is its partition's offset plus its place within the partition.
     Only the per-partition counts meet in one place.
     """
+    checkpoint_root(df.sparkSession)
     ranked = (
         df.orderBy(*order)
         .withColumn("_p", F.spark_partition_id())
@@ -42,6 +45,7 @@ def totals_up_to_markers(
     through a table with one row per partition and group.
     """
     spark = points.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pt = F.struct(F.col(pos).alias("pos"), F.col(value).alias("value"))
     p = points.select(group, F.col(pos).alias("_pos"), F.lit(0).alias("_m"), pt.alias("_pt"),

@@ -203,6 +203,18 @@ class RunReport:
 # --------------------------------------------------------------- full table
 
 
+def _with_snapshot(current: DataFrame | None, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Current rows with the snapshot's rows put in by key.
+
+    Where changes from a log were applied before, rows keep the position that was applied to their key and other
+    keys keep their delete markers, so that an older change arriving later has no effect.
+    """
+    if current is None or APPLIED_LSN not in current.columns:
+        return upsert_contents(_live(current, winners.schema), winners, key)
+    stored = current.select(*[_q(k) for k in key], APPLIED_LSN)
+    return upsert_contents(current, winners.join(stored, list(key), "left").withColumn(DELETED, F.lit(False)), key)
+
+
 def _live(current: DataFrame | None, schema: T.StructType) -> DataFrame:
     """Current rows of the touched buckets without change-tracking columns (an empty frame if none)."""
     if current is None:
@@ -256,7 +268,7 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
             winners = winners.checkpoint(eager=True)
             table.keyed_rewrite(
                 winners.select(*prep.key), prep.key,
-                lambda current: (upsert_contents(_live(current, winners.schema), winners, prep.key), None),
+                lambda current: (_with_snapshot(current, winners, prep.key), None),
             )
         report.rows_read = int(read_obs.get.get("n", 0))
         report.rows_upserted = int(write_obs.get.get("n", 0))

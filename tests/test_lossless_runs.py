@@ -49,6 +49,15 @@ def test_resumed_run_reads_what_is_new_and_nothing_twice(spark, first, second, r
     assert (report.rows_read, _names(table)) == (read, names)
 
 
+def test_snapshot_upsert_keeps_applied_positions(spark):
+    table = VersionedTable(spark, scratch_path(spark, "t"))
+    log_based_sync(_log(spark, (9, 1, "new", 1), (9 + 1, 2, "gone", 1)), table, LOCATIONS)
+    snapshot = spark.createDataFrame([(1, "snapshot")], "id long, name string")
+    full_table_sync(snapshot, table, SyncSpec(emit_method="upsert", upsert_key=["id"]))
+    log_based_sync(_log(spark, (3, 1, "old", 2)), table, LOCATIONS)
+    assert _names(table) == {1: "snapshot", 2: "gone"}
+
+
 def test_two_streams_feed_one_table_from_landed_folders(spark, tmp_path):
     table = VersionedTable(spark, scratch_path(spark, "t"))
     for i in (1, 2):
