@@ -49,7 +49,7 @@ def triple_counts(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES, text:
     number = F.array_position(F.array(*map(F.lit, languages)), F.lower(F.substring(label, 1, 2))) - 1
     rows = docs.select(number.cast("int").alias("language"), F.col(text).alias("text")).where("language >= 0 AND text IS NOT NULL")
     counts = np.zeros(len(languages) * _BUCKETS)
-    for row in rows.mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toLocalIterator():
+    for row in rows.mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).collect():
         counts[row.triple] = row.n
     return counts.reshape(len(languages), _BUCKETS).T
 
