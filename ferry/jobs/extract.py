@@ -315,8 +315,7 @@ def keep_active(record: dict):
     return None if record["is_active"] is False else record
 
 
-def preview_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The first 50 transformed rows in source key order; nothing is written."""
+def _preview(spark: SparkSession, root: str):
     from ferry.plans.sync import SyncSpec, preview
 
     spec = SyncSpec(
@@ -329,7 +328,19 @@ def preview_stream(spark: SparkSession, root: str) -> DataFrame:
              for f in LOCATION_COLUMNS.fields if f.name != "notes"]
         ),
     )
-    return preview(_extract(spark, root), spec, limit=50, order_by=("id", "_sdc_sequence")).rows
+    return preview(_extract(spark, root), spec, limit=50, order_by=("id", "_sdc_sequence"))
+
+
+def preview_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The first 50 transformed rows in source key order; nothing is written."""
+    return _preview(spark, root).rows
+
+
+def preview_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """The sorted column names of the previewed rows, and how many there are."""
+    rows = _preview(spark, root).rows
+    n = F.count(F.lit(1))
+    return rows.agg(F.when(n > 0, F.array(*map(F.lit, sorted(rows.columns)))).otherwise(F.array().cast("array<string>")).alias("columns"), n.alias("total"))
 
 
 TABLE_DIFF_SQL = """

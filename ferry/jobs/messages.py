@@ -62,18 +62,27 @@ def transform_message_log(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def load_message_records(spark: SparkSession, root: str) -> DataFrame:
-    """public-locations records loaded by id: latest extraction position wins, deletes remove."""
+def _latest_records(spark: SparkSession, root: str) -> DataFrame:
+    """``(id, w)``: for every id its latest public-locations record, by extraction position over all runs."""
     recs = read_messages(spark, root)
-    keep = [c for c in recs.columns if c not in ("run_id", "line_no") and not c.startswith("_sdc_")]
     order = ["_sdc_lsn", "_sdc_extracted_at", "run_id", "line_no"]
-    valid = recs.where(F.col("id").isNotNull())
-    latest = valid.groupBy("id").agg(
-        F.max(F.struct(*order, "_sdc_deleted_at", *[c for c in keep if c != "id"])).alias("w")
-    )
-    return latest.where(F.col("w._sdc_deleted_at").isNull()).select(
-        "id", *[F.col(f"w.{c}").alias(c) for c in keep if c != "id"]
-    )
+    rest = [c for c in recs.columns if c not in (*order, "id", "_sdc_deleted_at") and not c.startswith("_sdc_")]
+    return recs.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(F.struct(*order, "_sdc_deleted_at", *rest)).alias("w"))
+
+
+def load_message_records(spark: SparkSession, root: str) -> DataFrame:
+    """public-locations records loaded by id: latest extraction position wins, deletes remove."""
+    latest = _latest_records(spark, root)
+    fields = [c for c in latest.schema["w"].dataType.fieldNames() if c not in ("run_id", "line_no") and not c.startswith("_sdc_")]
+    return latest.where(F.col("w._sdc_deleted_at").isNull()).select("id", *[F.col(f"w.{c}").alias(c) for c in fields])
+
+
+def message_deletes_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged run, how many public-locations ids its records removed for good; runs without any count 0."""
+    removed = _latest_records(spark, root).where(F.col("w._sdc_deleted_at").isNotNull())
+    per_run = removed.groupBy(F.col("w.run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("n"))
+    runs = read_table(spark, root, "message_lines").select("run_id").distinct()
+    return runs.join(per_run, "run_id", "left").select("run_id", F.coalesce("n", F.lit(0)).alias("ids_removed"))
 
 
 def write_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -90,3 +90,14 @@ def test_json_objects_are_told_from_other_texts(spark):
              '{"a":1}] x': False, '{"a":1': False, "[1]": False, "{'a':1}": False, "": False, None: False}
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", is_json_object(F.col("text")).alias("ok")).collect()
     assert {r.text: r.ok for r in rows} == texts
+
+
+def test_previews_and_message_deletes_add_up(spark, odd):
+    from ferry.jobs import extract, messages
+
+    about = extract.preview_metadata(spark, odd).first()
+    rows = extract.preview_stream(spark, odd)
+    assert (about.columns, about.total) == (sorted(rows.columns), rows.count())
+    ids = messages.read_messages(spark, odd).where("id IS NOT NULL").select("id").distinct().count()
+    removed = messages.message_deletes_by_run(spark, odd).agg(F.sum("ids_removed")).first()[0]
+    assert removed == ids - messages.load_message_records(spark, odd).count() and removed > 0
