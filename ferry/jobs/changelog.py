@@ -224,7 +224,7 @@ def live_rows_of_all_streams(log: DataFrame) -> DataFrame:
     known = F.lit(False)
     for s, t in SOURCE_KEYS:
         known = known | ((F.col("schema_name") == s) & (F.col("table_name") == t))
-    d = C.first_deliveries(log.where(known))
+    d = C.first_deliveries(log).where(known)  # copies of a change may disagree on the table: the first one counts
     upserts = d.where(F.col("op").isin("I", "U") & is_json_object("new_row"))
     keyed = upserts.withColumn("key", C.rendered_key(F.col("new_row"), SOURCE_KEYS)).where(F.col("key").isNotNull())
     latest = C.latest_per_key(keyed, ["schema_name", "table_name", "key"], ["new_row"])
@@ -320,23 +320,33 @@ FROM d GROUP BY ALL
 
 def infer_payload_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each table's row schema inferred from all its new_row payloads, folded to JSON kinds."""
+    return payload_schema(_log(spark, root))
+
+
+def payload_schema(log: DataFrame) -> DataFrame:
+    """``schema_name, table_name, column, type, nullable, n_present`` for every field of the logged rows."""
     from ferry.operators.rows import fold_variant_type
 
-    log = _log(spark, root).where(is_json_object("new_row"))
+    log = log.where(is_json_object("new_row"))
     per_table = log.groupBy("schema_name", "table_name").agg(F.count(F.lit(1)).alias("_rows"))
     entries = log.select(
-        "schema_name", "table_name", F.explode(F.from_json("new_row", "map<string,variant>")).alias("column", "v")
-    )
+        "schema_name", "table_name", F.from_json("new_row", "map<string,string>").alias("texts"),
+        F.explode(F.from_json("new_row", "map<string,variant>")).alias("column", "v"),
+    ).withColumn("text", F.col("texts")[F.col("column")]).drop("texts")
+    # A variant keeps 2.0 as the integer 2; the text tells them apart.
+    fraction = F.schema_of_variant("v").rlike("^(BIGINT|DECIMAL|DOUBLE)") & F.col("text").rlike("[.eE]")
     present = F.col("v").isNotNull() & ~F.is_variant_null(F.col("v"))
     kinds = entries.groupBy("schema_name", "table_name", "column").agg(
         F.count(F.lit(1)).alias("n_present"),
         F.count(F.when(~present, 1)).alias("_nulls"),
         F.schema_of_variant_agg(F.when(present, F.col("v"))).alias("_t"),
+        F.coalesce(F.bool_or(fraction), F.lit(False)).alias("_fraction"),
     )
+    folded = fold_variant_type(F.coalesce(F.col("_t"), F.lit("VOID")))
     out = kinds.join(per_table, ["schema_name", "table_name"])
     return out.select(
         "schema_name", "table_name", "column",
-        fold_variant_type(F.coalesce(F.col("_t"), F.lit("VOID"))).alias("type"),
+        F.when((folded == "integer") & F.col("_fraction"), "number").otherwise(folded).alias("type"),
         ((F.col("n_present") < F.col("_rows")) | (F.col("_nulls") > 0)).alias("nullable"),
         "n_present",
     )

@@ -101,3 +101,19 @@ def test_previews_and_message_deletes_add_up(spark, odd):
     ids = messages.read_messages(spark, odd).where("id IS NOT NULL").select("id").distinct().count()
     removed = messages.message_deletes_by_run(spark, odd).agg(F.sum("ids_removed")).first()[0]
     assert removed == ids - messages.load_message_records(spark, odd).count() and removed > 0
+
+
+def test_payload_numbers_keep_their_kind(spark):
+    from ferry.jobs.changelog import payload_schema
+
+    rows = [("s", "t", '{"a": 2.0, "b": 3, "c": "1.5", "d": 1}'), ("s", "t", '{"a": 10.00, "b": 4, "c": "x", "d": 2.5}')]
+    got = payload_schema(spark.createDataFrame(rows, "schema_name string, table_name string, new_row string")).collect()
+    assert {r.column: r.type for r in got} == {"a": "number", "b": "integer", "c": "string", "d": "number"}
+
+
+def test_first_copy_of_a_change_names_its_table(spark):
+    from ferry.jobs.changelog import live_rows_of_all_streams
+
+    log = _log(spark, (1, 1, "a", 1), (1, 1, "b", 2), (2, 2, "c", 1))
+    moved = log.withColumn("table_name", F.when((F.col("lsn") == 1) & (F.col("source_file") == "f1"), "elsewhere").otherwise(F.col("table_name")))
+    assert [r.lsn for r in live_rows_of_all_streams(moved).collect()] == [2]
