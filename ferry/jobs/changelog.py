@@ -273,7 +273,7 @@ def device_stream():
     """How public.devices changes are read: key device_id, typed row parser."""
     from ferry.plans.sync import ChangeStream
 
-    return ChangeStream("public", "devices", "device_id", C.device_row, C.DEVICE_FIELDS)
+    return ChangeStream("public", "devices", {"device_id": "bigint"}, C.device_row, C.DEVICE_FIELDS)
 
 
 def _device_changes(spark: SparkSession, root: str, hard_delete: bool) -> DataFrame:

@@ -14,7 +14,7 @@ from ferry.session import scratch_path
 from ferry.sinks.table import VersionedTable
 from ferry.sources.tables import SCHEMAS, read_table, table_path
 
-LOCATIONS = ChangeStream("public", "locations", "id", C.location_row, C.LOCATION_FIELDS)
+LOCATIONS = ChangeStream("public", "locations", {"id": "bigint"}, C.location_row, C.LOCATION_FIELDS)
 
 
 def destination(spark: SparkSession, root: str, start_from_dest: bool = True) -> VersionedTable:

@@ -14,7 +14,7 @@ instead of being sorted in a single task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,14 +44,15 @@ def op_name(op: Column) -> Column:
 
 
 def first_deliveries(log: DataFrame, with_count: bool = False, with_last_landing: bool = False) -> DataFrame:
-    """One row per ``lsn``: the delivery that landed first, then the smallest source_file.
+    """One row per ``lsn``: the delivery that landed first, then the smallest source_file, then one with a new_row.
 
     Positions are nearly unique, so this aggregate's groups are tiny and evenly
     spread; ``deliveries`` (optional) counts every delivery of the position and
     ``last_landed_at`` (optional) is its latest landing.
     """
     rest = [c for c in log.columns if c not in ("lsn", "landed_at", "source_file")]
-    aggs = [F.min(F.struct("landed_at", "source_file", *rest)).alias("_w")]
+    empty = [F.col("new_row").isNull().alias("_empty")] if "new_row" in rest else []
+    aggs = [F.min(F.struct("landed_at", "source_file", *empty, *rest)).alias("_w")]
     extra = []
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("deliveries"))
@@ -215,6 +216,20 @@ def device_row(json_text: Column) -> list[Column]:
     return out
 
 
+def json_row(schema: T.StructType) -> Callable[[Column], list[Column]]:
+    """A parser of JSON rows into the columns of ``schema``.
+
+    Fields are taken by position, so names that differ only in case stay apart.
+    """
+    numbered = T.StructType([T.StructField(f"_{i}", f.dataType) for i, f in enumerate(schema.fields)])
+
+    def parse(json_text: Column) -> list[Column]:
+        row = F.from_json(json_text, schema).cast(numbered)
+        return [row[f"_{i}"].alias(f.name) for i, f in enumerate(schema.fields)]
+
+    return parse
+
+
 # -------------------------------------------------------------- late landings
 
 

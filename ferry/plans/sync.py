@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from ferry.sinks.table import (
 
 ORDER = "_ferry_order"
 HIDDEN_PREFIX = "_ferry_"
+REJECTED_LSN = "_sdc_lsn"  # the log position of a rejected change
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ class Prepared:
     def reject_tables(self) -> dict[str, DataFrame]:
         """Rows set aside on the way, by kind: failed in the row function, or not fitting a declared type."""
         found = {"script": self.rejects, "type": self.type_rejects}
-        return {kind: rows.select(*_visible(rows)) for kind, rows in found.items() if rows is not None}
+        position = lambda rows: [F.col(APPLIED_LSN).alias(REJECTED_LSN)] if APPLIED_LSN in rows.columns else []
+        return {kind: rows.select(*_visible(rows), *position(rows)) for kind, rows in found.items() if rows is not None}
 
 
 def _visible(df: DataFrame) -> list[str]:
@@ -129,7 +131,7 @@ def prepare(source: DataFrame, spec: SyncSpec, carry: Sequence[str] = (), persis
         schema = spec.output_schema or _conformed_schema(outcome, source, spec)
         stepped = R.typed_output(outcome, schema, carry=hidden)
         rejects = R.rejects(outcome, hidden).select(
-            *[F.col(HIDDEN_PREFIX + c).alias(c) for c in carry], "reason", "error"
+            *[F.col(HIDDEN_PREFIX + c).alias(c) for c in carry], *[h for h in hidden if h == APPLIED_LSN], "reason", "error"
         )
     type_rejects = None
     if spec.sql_types:
@@ -192,6 +194,14 @@ class RunReport:
     def rows_dropped(self) -> int:
         return max(self.rows_read - self.rows_upserted, 0)
 
+    def fail(self, e: BaseException) -> None:
+        """Describe an unfinished run by its error, and let the error carry the report."""
+        cancelled = isinstance(e, KeyboardInterrupt) or "SPARK_JOB_CANCELLED" in str(e)
+        self.status = "interrupted" if cancelled else "failed"
+        self.error = f"{type(e).__name__}: {e}"
+        self.rows_upserted = self.rows_deleted = 0
+        e.report = self
+
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(self.status, self.rows_read, self.rows_upserted, self.rows_dropped, self.rows_deleted,
@@ -237,11 +247,11 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
     """
     started = time.monotonic()
     mode = spec.mode
-    spec.function()  # a script that does not load stops the run before any read
     read_obs = Observation("rows_read")
     write_obs = Observation("rows_written")
     report = RunReport(status="failed", replication_method_used="FULL_TABLE")
     try:
+        spec.function()  # a script that does not load stops the run before any read
         observed = source.observe(read_obs, F.count(F.lit(1)).alias("n"))
         carry = [k for k in spec.source_key if k in source.columns]
         prep = prepare(observed, spec, carry=carry)
@@ -252,14 +262,11 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
             rejects["null_key"] = nameless.select(*_visible(nameless))
             kept = kept.where(~null_key(prep.key))
         batch = kept.drop(*[HIDDEN_PREFIX + c for c in carry]).observe(write_obs, F.count(F.lit(1)).alias("n"))
-        folder = f"{table.path}/_rejects/{uuid.uuid4().hex}"
-        for kind, rejected in rejects.items():
-            rejected.write.parquet(f"{folder}/{kind}")
-        report.rejects = {kind: f"{folder}/{kind}" for kind in rejects}
+        report.rejects = table.write_aside(rejects)
         if mode == "append":
-            table.append(batch.select(*_visible(batch)))
+            table.append(batch.select(*_visible(batch)), set_aside=report.rejects)
         elif mode == "overwrite":
-            table.overwrite(batch.select(*_visible(batch)))
+            table.overwrite(batch.select(*_visible(batch)), set_aside=report.rejects)
         else:
             if not prep.key:
                 raise ValueError("upsert needs a key: none of the output columns carry one")
@@ -268,15 +275,13 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
             winners = winners.checkpoint(eager=True)
             table.keyed_rewrite(
                 winners.select(*prep.key), prep.key,
-                lambda current: (_with_snapshot(current, winners, prep.key), None),
+                lambda current: (_with_snapshot(current, winners, prep.key), None), set_aside=report.rejects,
             )
         report.rows_read = int(read_obs.get.get("n", 0))
         report.rows_upserted = int(write_obs.get.get("n", 0))
         report.status = "completed"
-    except Exception as e:
-        report.error = f"{type(e).__name__}: {e}"
-        report.rows_upserted = 0
-        e.report = report
+    except BaseException as e:
+        report.fail(e)
         raise
     finally:
         report.duration_seconds = time.monotonic() - started
@@ -312,11 +317,14 @@ def preview(source: DataFrame, spec: SyncSpec, limit: int = 50, order_by: Sequen
 
 @dataclass(frozen=True)
 class ChangeStream:
-    """How to read one source table's changes: names, key and row parser."""
+    """How to read one source table's changes.
+
+    ``key`` maps each key column to its SQL type; ``parse_row`` turns a JSON row into the columns ``row_fields``.
+    """
 
     schema_name: str
     table_name: str
-    key: str
+    key: Mapping[str, str]
     parse_row: Callable[[Column], list[Column]]
     row_fields: Sequence[str]
 
@@ -324,51 +332,79 @@ class ChangeStream:
     def stream(self) -> str:
         return f"{self.schema_name}-{self.table_name}"
 
+    def key_of(self, json_text: str) -> Column:
+        """The key held by a JSON text, as a struct; null unless every part is there."""
+        parts = [F.get_json_object(json_text, f"$['{name}']").try_cast(kind).alias(name) for name, kind in self.key.items()]
+        whole = F.lit(True)
+        for part in parts:
+            whole = whole & part.isNotNull()
+        return F.when(whole, F.struct(*parts))
+
+
+def classify_changes(first: DataFrame, cs: ChangeStream, hard_delete: bool, keyed: bool = True) -> DataFrame:
+    """Add ``_key`` and ``_fate`` (apply / skip / quarantine) to one-per-position changes.
 
-def classify_changes(first: DataFrame, cs: ChangeStream, hard_delete: bool) -> DataFrame:
-    """Add ``_key`` and ``_fate`` (apply / skip / quarantine) to one-per-position changes."""
+    Changes that are only appended (``keyed`` False) need no key, and their deletes are skipped.
+    """
     op = F.col("op")
-    new_key = F.get_json_object("new_row", f"$.{cs.key}").try_cast("bigint")
-    old_key = F.get_json_object("old_key", f"$.{cs.key}").try_cast("bigint")
-    upsert_ok = op.isin("I", "U") & is_json_object("new_row") & new_key.isNotNull()
+    key = F.when(op == "D", cs.key_of("old_key")).otherwise(cs.key_of("new_row"))
+    has_key = F.col("_key").isNotNull() if keyed else F.lit(True)
     fate = (
-        F.when(upsert_ok, F.lit("apply"))
-        .when((op == "D") & ~F.lit(hard_delete), F.lit("skip"))
-        .when((op == "D") & old_key.isNotNull(), F.lit("apply"))
+        F.when(op.isin("I", "U") & is_json_object("new_row") & has_key, F.lit("apply"))
+        .when((op == "D") & F.lit(not (hard_delete and keyed)), F.lit("skip"))
+        .when((op == "D") & has_key, F.lit("apply"))
         .otherwise(F.lit("quarantine"))
     )
-    return first.withColumn("_key", F.when(op == "D", old_key).otherwise(new_key)).withColumn("_fate", fate)
+    return first.withColumn("_key", key).withColumn("_fate", fate)
 
 
-def parse_changes(applicable: DataFrame, cs: ChangeStream) -> DataFrame:
-    """Latest applicable change per key, parsed into source columns plus the hidden position and delete marker."""
-    latest = C.latest_per_key(applicable, ["_key"], ["op", "new_row"])
-    return latest.select(
-        F.col("_key").alias(cs.key),
-        *cs.parse_row(F.col("new_row"))[1:],
+def parse_changes(changes: DataFrame, cs: ChangeStream, drop: Sequence[str] = (), keyed: bool = True) -> DataFrame:
+    """Changes as source columns plus the hidden position and delete marker; dropped columns are never parsed."""
+    wanted = K.surviving_columns(cs.row_fields, [c for c in drop if c not in cs.key])
+    parsed = dict(zip(cs.row_fields, cs.parse_row(F.col("new_row"))))
+    if keyed:
+        parsed.update({k: F.col("_key")[k] for k in cs.key})
+    return changes.select(
+        *[parsed[c].alias(c) for c in wanted],
         F.col("lsn").alias(APPLIED_LSN),
         (F.col("op") == "D").alias(DELETED),
     )
 
 
-def shape_changes(parsed: DataFrame, cs: ChangeStream, spec: SyncSpec) -> tuple[DataFrame, str, dict[str, DataFrame]]:
+def newest_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row with the highest applied position per key."""
+    rest = [c for c in rows.columns if c not in key]
+    newest = rows.groupBy(*[_q(k) for k in key]).agg(F.max_by(F.struct(*[_q(c) for c in rest]), APPLIED_LSN).alias("_w"))
+    return newest.select(*[_q(k) for k in key], *[F.col("_w")[c].alias(c) for c in rest]).select(*[_q(c) for c in rows.columns])
+
+
+def shape_changes(parsed: DataFrame, cs: ChangeStream, spec: SyncSpec) -> tuple[DataFrame, list[str], dict[str, DataFrame]]:
     """Apply a spec's column steps and row function to changed rows; deletes bypass the function.
 
-    Returns the shaped rows, the output key column and the rejects by kind.
-    Deletes carry only their key, renamed by the spec's lineage.
+    Returns the shaped rows, the output key and the rejects by kind, each with
+    the position of its change as ``_sdc_lsn``.  Deletes carry only their key,
+    under its output names.
     """
-    ups = parsed.where(~F.col(DELETED))
-    dels = parsed.where(F.col(DELETED))
-    prep = prepare(ups, spec)
-    if not prep.key or len(prep.key) != 1:
-        raise ValueError("a log-based sync needs a single-column key in its output")
-    key = prep.key[0]
-    shaped_dels = dels.select(F.col(cs.key).alias(key), APPLIED_LSN, DELETED)
-    rows = prep.rows.unionByName(shaped_dels, allowMissingColumns=True)
-    return rows, key, prep.reject_tables()
-
-
-def merge_rows(current: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    upserts = parsed.where(~F.col(DELETED))
+    prep = prepare(upserts, replace(spec, source_key=tuple(cs.key)), carry=tuple(cs.key))
+    kept = prep.rows.drop(*[HIDDEN_PREFIX + k for k in cs.key])
+    rejects = prep.reject_tables()
+    if spec.mode == "append":
+        return kept, prep.key, rejects
+    source_of = {new: old for old, new in spec.renames().items()}
+    sources = [spec.lineage.get(k, k) for k in prep.key]
+    sources = [k if k in cs.key and k not in source_of else source_of.get(k, k) for k in sources]
+    if sorted(sources) != sorted(cs.key):
+        raise ValueError(f"changes are applied by {list(cs.key)}, but the output's key is {prep.key or 'missing'}")
+    keyless = kept.where(null_key(prep.key))
+    rejects["null_key"] = keyless.select(*_visible(keyless), F.col(APPLIED_LSN).alias(REJECTED_LSN))
+    deletes = parsed.where(F.col(DELETED)).select(
+        *[_q(source).alias(k) for source, k in zip(sources, prep.key)], APPLIED_LSN, DELETED
+    )
+    return kept.where(~null_key(prep.key)).unionByName(deletes, allowMissingColumns=True), prep.key, rejects
+
+
+def merge_rows(current: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """New table contents after applying shaped change rows, and the deletes that removed a live row.
 
     A row replaces the stored one only if its position is newer than the one
@@ -378,15 +414,14 @@ def merge_rows(current: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame
     full = merged_schema(current.schema, rows.schema)
     cur = conform_to(current, full)
     stored = cur.select(
-        F.col(f"`{key}`").alias("_k"), F.col(APPLIED_LSN).alias("_stored"),
+        *[_q(k) for k in key], F.lit(True).alias("_there"), F.col(APPLIED_LSN).alias("_stored"),
         F.coalesce(F.col(DELETED), F.lit(False)).alias("_gone"),
     )
-    winners = rows.join(stored, rows[f"`{key}`"] == stored["_k"], "left").where(
+    winners = conform_to(rows, full).join(stored, list(key), "left").where(
         F.col("_stored").isNull() | (F.col(APPLIED_LSN) > F.col("_stored"))
     )
-    removed_live = winners.where(F.col(DELETED) & F.col("_k").isNotNull() & ~F.col("_gone"))
-    winners = winners.drop("_k", "_stored", "_gone")
-    return upsert_contents(cur, conform_to(winners, full), [key]), removed_live
+    removed_live = winners.where(F.col(DELETED) & F.col("_there") & ~F.col("_gone"))
+    return upsert_contents(cur, winners.drop("_there", "_stored", "_gone"), key), removed_live
 
 
 def log_based_sync(
@@ -399,17 +434,26 @@ def log_based_sync(
     spec: SyncSpec | None = None,
     bookmark_key: str | None = None,
 ) -> RunReport:
-    """Apply one stream's newly landed changes to ``table`` and save the bookmark with the data.
+    """Load one stream's newly landed changes into ``table`` and save the bookmark with the data.
+
+    By default, or with a spec in upsert mode, the latest change per key
+    decides.  Append mode adds a row for every inserted or updated version.
+    Overwrite mode reads the whole log again and replaces the table with the
+    outcome, so that a run without new changes does not empty it.
 
     The bookmark records the highest position read (``lsn``) and the folders
     that hold all positions read so far.  The next run reads every change above
     that position, and below it the ones not read before, so changes that land
     late are still applied and redeliveries are not read again.  Truncates, bad
-    payloads and keyless changes are written to a quarantine folder.
+    payloads and keyless changes are set aside as ``quarantine``, rows that
+    fail on the way under the kind of their failure.
     """
     started = time.monotonic()
     spark = log.sparkSession
     bookmark_key = bookmark_key or cs.stream
+    mode = spec.mode if spec is not None else "upsert"
+    keyed = mode != "append"
+    resume = mode == "append" or (resume and mode != "overwrite")
     saved = table.bookmark().get(bookmark_key, {})
     rows = C.of_table(log, cs.schema_name, cs.table_name)
     if table.has_applied(batch):
@@ -420,48 +464,60 @@ def log_based_sync(
         rows = rows.where(F.col("lsn") > saved["lsn"]).unionByName(late)
     report = RunReport(status="failed", replication_method_used="LOG_BASED")
     try:
-        first = C.first_deliveries(rows, with_count=True).checkpoint(eager=True)
-        stats = first.agg(F.sum("deliveries").alias("n"), F.max("lsn").alias("lsn")).collect()[0]
-        first = first.drop("deliveries")
-        classified = classify_changes(first, cs, hard_delete)
-        quarantine = classified.where(F.col("_fate") == "quarantine").drop("_key", "_fate")
-        quarantine.write.mode("append").parquet(f"{table.path}/_quarantine")
-        applicable = classified.where(F.col("_fate") == "apply")
-        parsed = parse_changes(applicable, cs)
-        key = cs.key
         if spec is not None:
-            parsed, key, rejects = shape_changes(parsed, cs, spec)
-            for kind, rejected in rejects.items():
-                rejected.write.parquet(f"{table.path}/_rejects/{kind}/{uuid.uuid4().hex}")
-        parsed = parsed.checkpoint(eager=True)
+            spec.function()
+        first = C.first_deliveries(rows, with_count=True)
+        classified = classify_changes(first, cs, hard_delete, keyed).checkpoint(eager=True)
+        applied = F.col("_fate") == "apply"
+        stats = classified.agg(
+            F.sum("deliveries").alias("n"), F.max("lsn").alias("lsn"), F.count_if(applied & (F.col("op") != "D")).alias("upserts")
+        ).collect()[0]
+        aside = {"quarantine": classified.where(F.col("_fate") == "quarantine").drop("_key", "_fate", "deliveries")}
+        changes = classified.where(applied)
+        # A row that the function or a type check refuses leaves the key's earlier row in place.
+        selective = spec is not None and (spec.transform is not None or bool(spec.sql_types))
+        if keyed and not selective:
+            changes = C.latest_per_key(changes, ["_key"], ["op", "new_row"])
+        shaped, key = parse_changes(changes, cs, spec.drop_columns if spec else (), keyed), list(cs.key)
+        upserted = Observation("rows_upserted")
+        if spec is not None:
+            shaped, key, rejects = shape_changes(shaped, cs, spec)
+            aside.update(rejects)
+        shaped = shaped.observe(upserted, F.count_if(~F.col(DELETED)).alias("n"))
+        if keyed and selective:
+            shaped = newest_by_key(shaped, key)
+        shaped = shaped.checkpoint(eager=True)
+        report.rejects = table.write_aside(aside)
         bookmark = dict(saved)
         if stats["lsn"] is not None:
             bookmark["lsn"] = max(int(stats["lsn"]), int(saved.get("lsn") or 0))
             if resume:
                 folder = f"{table.path}/_positions/{uuid.uuid4().hex}"
-                first.select("lsn").write.parquet(folder)
+                classified.select("lsn").write.parquet(folder)
                 bookmark["positions"] = [*saved.get("positions", []), folder]
+        commit = {"bookmark": {bookmark_key: bookmark}, "batch": batch, "set_aside": report.rejects}
 
         def build(current):
             if current is None:
-                current = parsed.limit(0)
-            contents, removed = merge_rows(current, parsed, key)
-            return contents, removed.count()
+                current = shaped.limit(0)
+            contents, removed = merge_rows(current, shaped, key)
+            return contents, removed.count() if hard_delete else 0
 
-        n_removed = table.keyed_rewrite(
-            parsed.select(key), [key], build, bookmark={bookmark_key: bookmark}, batch=batch
-        )
-        report.keys_deleted = parsed.where(F.col(DELETED)).count()
+        if mode == "append":
+            table.append(shaped.select(*_visible(shaped)), **commit)
+        elif mode == "overwrite":
+            table.overwrite(shaped, **commit)
+        else:
+            report.rows_deleted = int(table.keyed_rewrite(shaped.select(*[_q(k) for k in key]), key, build, **commit))
+        if hard_delete and keyed:
+            report.keys_deleted = shaped.where(F.col(DELETED)).count()
         report.rows_read = int(stats["n"] or 0)
-        report.rows_upserted = applicable.where(F.col("op") != "D").count()
-        report.rows_deleted = int(n_removed)
+        report.rows_upserted = int(upserted.get.get("n") or 0) if selective else stats["upserts"]
         report.lsn_end = bookmark.get("lsn")
         report.bookmark = bookmark
         report.status = "completed"
-    except Exception as e:
-        report.error = f"{type(e).__name__}: {e}"
-        report.rows_upserted = 0
-        e.report = report
+    except BaseException as e:
+        report.fail(e)
         raise
     finally:
         report.duration_seconds = time.monotonic() - started

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +45,7 @@ class Commit:
     bookmark: dict = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     info: dict = field(default_factory=dict)
+    set_aside: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -97,6 +98,7 @@ class VersionedTable:
             bookmark=doc.get("bookmark", {}),
             batches=doc.get("batches", {}),
             info=doc.get("info", {}),
+            set_aside=doc.get("set_aside", {}),
         )
 
     def _publish(self, commit: Commit) -> Commit:
@@ -107,6 +109,7 @@ class VersionedTable:
             "bookmark": commit.bookmark,
             "batches": commit.batches,
             "info": commit.info,
+            "set_aside": commit.set_aside,
         }
         self._fs.mkdirs(self._commit_dir())
         tmp = self._Path(f"{self.path}/_commits/.{commit.version:020d}.{uuid.uuid4().hex}.tmp")
@@ -159,7 +162,7 @@ class VersionedTable:
         return self._written_buckets(folder)
 
     def keyed_rewrite(self, batch_keys: DataFrame, key: Sequence[str], build, bookmark=None, batch=None,
-                      bucket_by: Sequence[str] | None = None):
+                      bucket_by: Sequence[str] | None = None, set_aside: dict[str, str] | None = None):
         """Rewrite only the key buckets that ``batch_keys`` touches.
 
         ``build(current)`` receives the current rows of those buckets (hidden
@@ -189,7 +192,7 @@ class VersionedTable:
             layout = {k: list(v) for k, v in b["paths"].items() if int(k) not in touched}
             layout.update({str(k): [v] for k, v in written.items() if k in touched})
         info = {"bucketed": {"n": n, "key": list(key), "paths": layout}}
-        commit = self._derive(base, [], new_rows.schema, bookmark, batch, info)
+        commit = self._derive(base, [], new_rows.schema, bookmark, batch, info, set_aside)
         self._publish(commit)
         return extra
 
@@ -223,6 +226,21 @@ class VersionedTable:
         cur = self.current()
         return dict(cur.bookmark) if cur else {}
 
+    def write_aside(self, rows: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write rows that a run cannot load, one folder a kind; the run's commit then names the folders.
+
+        Folders that no commit names belong to failed runs, so a repeated run adds no row twice.
+        """
+        folder = f"{self.path}/_set_aside/{uuid.uuid4().hex}"
+        for kind, found in rows.items():
+            found.write.parquet(f"{folder}/{kind}")
+        return {kind: f"{folder}/{kind}" for kind in rows}
+
+    def set_aside(self, kind: str) -> list[str]:
+        """Folders with the rows of one kind that committed runs could not load, oldest first."""
+        commits = [self._load(v) for v in self.versions()]
+        return [c.set_aside[kind] for c in commits if kind in c.set_aside]
+
     def has_applied(self, batch: tuple[str, int] | None) -> bool:
         """Whether a micro-batch, given as streaming query and batch number, is already in the table."""
         cur = self.current()
@@ -234,18 +252,19 @@ class VersionedTable:
         return self._publish(Commit(self._next(), [source_path], schema))
 
     def overwrite(self, df: DataFrame, bookmark: dict | None = None, batch: tuple[str, int] | None = None, info=None,
-                  partition_by: Sequence[str] = ()) -> Commit:
+                  partition_by: Sequence[str] = (), set_aside: dict[str, str] | None = None) -> Commit:
         """Replace the contents; ``partition_by`` writes one folder per value (e.g. per source table)."""
         base = self.current()
         folder = self._write_data(df, partition_by)
         info = dict(info or {}, **({"partition_by": list(partition_by)} if partition_by else {}))
-        return self._publish(self._derive(base, [folder], df.schema, bookmark, batch, info))
+        return self._publish(self._derive(base, [folder], df.schema, bookmark, batch, info, set_aside))
 
-    def append(self, df: DataFrame, bookmark: dict | None = None, batch: tuple[str, int] | None = None, info=None) -> Commit:
+    def append(self, df: DataFrame, bookmark: dict | None = None, batch: tuple[str, int] | None = None, info=None,
+               set_aside: dict[str, str] | None = None) -> Commit:
         """Add rows, matching columns by name; new columns become nullable, missing ones null."""
         base = self.current()
         if base is None:
-            return self.overwrite(df, bookmark, batch, info)
+            return self.overwrite(df, bookmark, batch, info, set_aside=set_aside)
         schema = merged_schema(base.schema, df.schema)
         b = self._bucketing(base)
         if b:
@@ -254,9 +273,9 @@ class VersionedTable:
             for k, v in written.items():
                 layout.setdefault(str(k), []).append(v)
             info = dict(info or {}, bucketed=dict(b, paths=layout))
-            return self._publish(self._derive(base, list(base.data), schema, bookmark, batch, info))
+            return self._publish(self._derive(base, list(base.data), schema, bookmark, batch, info, set_aside))
         folder = self._write_data(conform_to(df, schema))
-        return self._publish(self._derive(base, base.data + [folder], schema, bookmark, batch, info))
+        return self._publish(self._derive(base, base.data + [folder], schema, bookmark, batch, info, set_aside))
 
     def replace_rows(self, new_contents: DataFrame, bookmark=None, batch=None, info=None) -> Commit:
         """Publish a full new version computed from the current one (used by upserts and merges)."""
@@ -264,14 +283,14 @@ class VersionedTable:
         folder = self._write_data(new_contents)
         return self._publish(self._derive(base, [folder], new_contents.schema, bookmark, batch, info))
 
-    def _derive(self, base, data, schema, bookmark, batch, info) -> Commit:
+    def _derive(self, base, data, schema, bookmark, batch, info, set_aside=None) -> Commit:
         bm = dict(base.bookmark) if base else {}
         if bookmark:
             bm.update(bookmark)
         batches = dict(base.batches) if base else {}
         if batch is not None:
             batches[batch[0]] = batch[1]
-        return Commit((base.version + 1) if base else 1, data, schema, bm, batches, info or {})
+        return Commit((base.version + 1) if base else 1, data, schema, bm, batches, info or {}, set_aside or {})
 
 
 def bucket_of(key: Sequence[str], n: int) -> Column:
