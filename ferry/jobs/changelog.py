@@ -137,6 +137,15 @@ def snapshot_as_of_commit(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_as_of(spark, root, SNAPSHOT_CUT)
 
 
+def row_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every public.locations row, with the commit times between which it held."""
+    changes = C.with_next_change(_location_changes(spark, root), "id", "commit_ts").where(F.col("op") != "D")
+    return changes.select(
+        "lsn", "id", *C.location_row(F.col("new_row"))[1:],
+        F.col("commit_ts").alias("valid_from"), F.col("next_commit_ts").alias("valid_to"),
+    )
+
+
 def late_landed_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes that landed after a higher position had already landed."""
     first = C.first_deliveries(
@@ -150,6 +159,13 @@ def late_landed_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+ROW_HISTORY_SQL = (
+    SNAPSHOT_AS_OF_COMMIT_SQL.replace("AND commit_ts <= TIMESTAMPTZ '2026-11-15 00:00:00+00'", "")
+    .replace("row_number() OVER (PARTITION BY cid ORDER BY lsn DESC) r", "lead(commit_ts) OVER (PARTITION BY cid ORDER BY lsn) AS valid_to")
+    .replace("WHERE cid IS NOT NULL) WHERE r = 1", "WHERE cid IS NOT NULL)")
+    .replace("lsn AS as_of_lsn", "lsn, commit_ts AS valid_from, valid_to")
+)
+
 LATE_LANDED_CHANGES_SQL = """
 WITH d AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1),

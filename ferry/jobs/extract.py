@@ -279,7 +279,7 @@ def added_columns(record: dict):
     out.update(
         flag=record["is_active"],
         n=cap,
-        x=(cap / 2 if cap % 2 == 0 else cap),
+        x=(cap / 2 if cap is not None and cap % 2 == 0 else cap),
         t=record["tags"],
         meta=meta,
     )
@@ -432,13 +432,12 @@ WHERE reject_column IS NOT NULL
 
 # The example function raises on a null capacity, so only rows with a capacity produce output.
 INFER_OUTPUT_SCHEMA_SQL = """
-WITH k AS (SELECT * FROM location_rows WHERE capacity IS NOT NULL),
-a AS (SELECT count(is_active) AS flags, count(*) AS n, count(*) FILTER (WHERE capacity % 2 = 0) AS evens,
+WITH a AS (SELECT count(is_active) AS flags, count(capacity) AS n, count(*) FILTER (WHERE capacity % 2 = 0) AS evens,
              count(tags) AS tags,
              count(*) FILTER (WHERE attributes IS NOT NULL AND coalesce(CASE WHEN json_valid(attributes)
                                      THEN json_type(attributes) = 'OBJECT' END, false)) AS objects,
              count(attributes) AS attrs
-      FROM k)
+      FROM location_rows)
 SELECT * FROM (VALUES
   ('flag', (SELECT CASE WHEN flags > 0 THEN 'boolean' ELSE 'string' END FROM a)),
   ('n', (SELECT CASE WHEN n > 0 THEN 'integer' ELSE 'string' END FROM a)),

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.functions.json import digits_to_long, is_json_object
 from ferry.operators import changes as C
@@ -16,6 +17,14 @@ from ferry.sources.tables import SCHEMAS, read_table, table_path
 
 LOCATIONS = ChangeStream("public", "locations", {"id": "bigint"}, C.location_row, C.LOCATION_FIELDS)
 
+STOCK_LEVELS = ChangeStream(
+    "inventory", "stock_levels", {"warehouse_id": "int", "sku": "string"}, C.json_row(C.STOCK_ROW), C.STOCK_ROW.fieldNames()
+)
+INVOICE_LINES = ChangeStream(
+    "billing", "invoiceLines", {"invoiceId": "bigint", "lineNo": "int"}, C.json_row(C.INVOICE_LINE_ROW),
+    C.INVOICE_LINE_ROW.fieldNames(),
+)
+
 
 def destination(spark: SparkSession, root: str, start_from_dest: bool = True) -> VersionedTable:
     """A fresh destination table under the shared work folder, starting as the landed dest_locations."""
@@ -206,6 +215,81 @@ def log_based_sync_resumed(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+INVOICE_SPEC = SyncSpec(stream="billing-invoiceLines", emit_method="append", drop_columns=("amount",))
+
+
+def log_based_sync_append(spark: SparkSession, root: str) -> DataFrame:
+    """Every inserted or updated version of billing.invoiceLines as a row of its own."""
+    table = VersionedTable(spark, scratch_path(spark, "invoice_lines"))
+    log_based_sync(_log(spark, root), table, INVOICE_LINES, spec=INVOICE_SPEC)
+    return table.read()
+
+
+LOG_BASED_SYNC_APPEND_SQL = """
+SELECT CAST(json_extract_string(new_row, '$.invoiceId') AS BIGINT) AS "invoiceId",
+       CAST(json_extract_string(new_row, '$.lineNo') AS INTEGER) AS "lineNo",
+       CAST(json_extract_string(new_row, '$.Amount') AS DECIMAL(12,2)) AS "Amount",
+       json_extract_string(new_row, '$.currency') AS currency, json_extract_string(new_row, '$.Description') AS "Description"
+FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
+      FROM change_log WHERE schema_name = 'billing' AND table_name = 'invoiceLines')
+WHERE rn = 1 AND op IN ('I', 'U') AND CASE WHEN json_valid(new_row) THEN json_type(new_row) = 'OBJECT' END
+"""
+
+# Stock that can still be sold; rows whose reservations exceed the stock are errors.
+AVAILABLE_STOCK = """
+def transform(record):
+    if record["reserved"] is None:
+        return None
+    if record["qty"] is None or record["qty"] < record["reserved"]:
+        raise ValueError("less stock than reserved")
+    return {**record, "available": record["qty"] - record["reserved"]}
+"""
+
+STOCK_SPEC = SyncSpec(
+    stream="inventory-stock_levels", emit_method="upsert", upsert_key=("warehouse_id", "item_code"),
+    drop_columns=("updated_at",), column_map=(("sku", "item_code"),), transform=AVAILABLE_STOCK, hard_delete=True,
+    output_schema=T.StructType([
+        T.StructField("warehouse_id", T.IntegerType()), T.StructField("item_code", T.StringType()),
+        T.StructField("qty", T.IntegerType()), T.StructField("reserved", T.IntegerType()),
+        T.StructField("available", T.IntegerType()),
+    ]),
+)
+
+
+def log_based_sync_with_script(spark: SparkSession, root: str) -> DataFrame:
+    """inventory.stock_levels by warehouse and item through a row function, with hard deletes."""
+    table = VersionedTable(spark, scratch_path(spark, "stock_levels"))
+    log_based_sync(_log(spark, root), table, STOCK_LEVELS, hard_delete=True, spec=STOCK_SPEC)
+    return table.read()
+
+
+LOG_BASED_SYNC_WITH_SCRIPT_SQL = """
+WITH d AS (
+  SELECT *, CASE WHEN op = 'D' AND json_valid(old_key) THEN old_key WHEN op <> 'D' AND json_valid(new_row) THEN new_row END AS k
+  FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
+        FROM change_log WHERE schema_name = 'inventory' AND table_name = 'stock_levels')
+  WHERE rn = 1 AND op IN ('I', 'U', 'D')),
+p AS (
+  SELECT lsn, op, TRY_CAST(json_extract_string(k, '$.warehouse_id') AS INTEGER) AS warehouse_id,
+         json_extract_string(k, '$.sku') AS item_code, TRY_CAST(json_extract_string(k, '$.qty') AS INTEGER) AS qty,
+         TRY_CAST(json_extract_string(k, '$.reserved') AS INTEGER) AS reserved
+  FROM d WHERE json_type(k) = 'OBJECT'),
+w AS (SELECT *, row_number() OVER (PARTITION BY warehouse_id, item_code ORDER BY lsn DESC) r FROM p
+      WHERE warehouse_id IS NOT NULL AND item_code IS NOT NULL AND (op = 'D' OR qty >= reserved))
+SELECT warehouse_id, item_code, qty, reserved, qty - reserved AS available FROM w WHERE r = 1 AND op <> 'D'
+"""
+
+
+def initial_load_then_changes(spark: SparkSession, root: str) -> DataFrame:
+    """public.locations loaded from its extract, then brought up to date from the change log."""
+    table = destination(spark, root, start_from_dest=False)
+    extract = _extract(spark, root)
+    full_table_sync(extract, table, UPSERT_SPEC)
+    read_at = extract.groupBy("id").agg(F.max_by("_sdc_extracted_at", "_sdc_sequence").alias("read_at"))
+    log_based_sync(_log(spark, root), table, LOCATIONS, hard_delete=True, read_at=read_at)
+    return table.read()
+
+
 BUSY_PIPELINE = "02f26d98-b05b-44bd-9dcb-34b6b898b51d"
 
 
@@ -371,6 +455,18 @@ _VALID_STATES_SQL = """
 v AS (SELECT * FROM pipeline_states WHERE coalesce(json_valid(state), false) AND json_type(state) = 'OBJECT')
 """
 
+INITIAL_LOAD_THEN_CHANGES_SQL = """
+WITH x AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _sdc_sequence DESC) rn FROM location_rows) WHERE rn = 1),
+dest_locations AS (
+  SELECT id, location_id, name, address, tags, is_active, capacity, monthly_fee, opened_on, updated_at, attributes, notes,
+         CAST(NULL AS TIMESTAMPTZ) AS loaded_at FROM x)
+SELECT * EXCLUDE (loaded_at) FROM (""" + LOG_BASED_SYNC_HARD_DELETE_SQL.replace(
+    "FROM c\n                     WHERE cid IS NOT NULL",
+    "FROM c LEFT JOIN x ON x.id = c.cid\n                     WHERE commit_ts >= coalesce(x._sdc_extracted_at, "
+    "(SELECT min(_sdc_extracted_at) FROM x)) AND cid IS NOT NULL",
+).replace("SELECT *, row_number() OVER (PARTITION BY cid", "SELECT c.*, row_number() OVER (PARTITION BY cid") + ")"
+
+
 CURRENT_BOOKMARKS_SQL = f"""
 WITH {_VALID_STATES_SQL},
 e AS (SELECT pipeline_id, saved_at, job_id, unnest(json_keys(json_extract(state, '$.bookmarks'))) AS stream, state

@@ -230,6 +230,56 @@ def json_row(schema: T.StructType) -> Callable[[Column], list[Column]]:
     return parse
 
 
+STOCK_ROW = T.StructType(
+    [
+        T.StructField("warehouse_id", T.IntegerType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("qty", T.IntegerType()),
+        T.StructField("reserved", T.IntegerType()),
+        T.StructField("updated_at", T.StringType()),
+    ]
+)
+
+INVOICE_LINE_ROW = T.StructType(
+    [
+        T.StructField("invoiceId", T.LongType()),
+        T.StructField("lineNo", T.IntegerType()),
+        T.StructField("Amount", T.DecimalType(12, 2)),
+        T.StructField("amount", T.DecimalType(12, 2)),
+        T.StructField("currency", T.StringType()),
+        T.StructField("Description", T.StringType()),
+    ]
+)
+
+
+# ------------------------------------------------------------------- versions
+
+
+def with_next_change(changes: DataFrame, key: str, carry: str, partitions: int | None = None) -> DataFrame:
+    """Add ``next_<carry>``: the value of ``carry`` in the same key's next change by ``lsn``, null for the last one.
+
+    Changes are range-partitioned by key and position, so that the changes of
+    a hot key spread over many tasks.  The last change of a partition takes its
+    successor from a table with the first change of every partition.
+    """
+    spark = changes.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        changes.repartitionByRange(n, key, "lsn").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    heads = ranged.groupBy("_part").agg(F.min(F.struct(key, "lsn", carry)).alias("_head"))
+    following = heads.select("_part", F.lead("_head").over(Window.orderBy("_part")).alias("_following"))
+    within = Window.partitionBy("_part").orderBy(key, "lsn")
+    after = F.coalesce(F.lead(F.struct(key, "lsn", carry)).over(within), F.col("_following"))
+    return (
+        ranged.join(F.broadcast(following), "_part")
+        .withColumn("_next", after)
+        .withColumn(f"next_{carry}", F.when(F.col(f"_next.{key}") == F.col(key), F.col(f"_next.{carry}")))
+        .drop("_part", "_following", "_next")
+    )
+
+
 # -------------------------------------------------------------- late landings
 
 

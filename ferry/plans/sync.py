@@ -371,6 +371,19 @@ def parse_changes(changes: DataFrame, cs: ChangeStream, drop: Sequence[str] = ()
     )
 
 
+def changes_since_read(changes: DataFrame, cs: ChangeStream, read_at: DataFrame) -> DataFrame:
+    """Changes committed at or after their key was read; keys that were not read count from the earliest read on.
+
+    ``read_at`` holds the key columns and the time ``read_at`` of each row's read.
+    """
+    earliest = read_at.agg(F.min(F.unix_micros("read_at"))).first()[0]
+    known = read_at.select(
+        F.struct(*[_q(k).cast(kind).alias(k) for k, kind in cs.key.items()]).alias("_key"), F.unix_micros("read_at").alias("_from")
+    )
+    start = F.coalesce(F.col("_from"), F.lit(earliest), F.unix_micros("commit_ts"))
+    return changes.join(known, "_key", "left").where(F.unix_micros("commit_ts") >= start).drop("_from")
+
+
 def newest_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The row with the highest applied position per key."""
     rest = [c for c in rows.columns if c not in key]
@@ -433,6 +446,7 @@ def log_based_sync(
     resume: bool = True,
     spec: SyncSpec | None = None,
     bookmark_key: str | None = None,
+    read_at: DataFrame | None = None,
 ) -> RunReport:
     """Load one stream's newly landed changes into ``table`` and save the bookmark with the data.
 
@@ -447,6 +461,9 @@ def log_based_sync(
     late are still applied and redeliveries are not read again.  Truncates, bad
     payloads and keyless changes are set aside as ``quarantine``, rows that
     fail on the way under the kind of their failure.
+
+    After a snapshot load, ``read_at`` tells when each of its rows was read;
+    changes committed before are part of the snapshot and have no effect.
     """
     started = time.monotonic()
     spark = log.sparkSession
@@ -474,6 +491,8 @@ def log_based_sync(
         ).collect()[0]
         aside = {"quarantine": classified.where(F.col("_fate") == "quarantine").drop("_key", "_fate", "deliveries")}
         changes = classified.where(applied)
+        if read_at is not None:
+            changes = changes_since_read(changes, cs, read_at)
         # A row that the function or a type check refuses leaves the key's earlier row in place.
         selective = spec is not None and (spec.transform is not None or bool(spec.sql_types))
         if keyed and not selective:
