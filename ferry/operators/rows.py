@@ -9,14 +9,17 @@ from that single pass.
 
 Records are handed to the function as JSON-style values, the way a row
 arrives in a message log: numbers as int/float, dates and timestamps as ISO
-text, structs as dicts, arrays as lists.
+text, structs and maps as dicts, arrays as lists, binary values as bytes.
 """
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import decimal
 import json
+import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +37,7 @@ RowFunction = Callable[[dict], object]
 
 JSON_READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
 }
 
@@ -56,32 +60,64 @@ def load_script(script: str) -> RowFunction:
     return fn
 
 
+class ExactNumber(float):
+    """A decimal as a row function sees it: a float that keeps all digits while it is passed on unchanged."""
+
+    def __new__(cls, value):
+        number = super().__new__(cls, value)
+        number.exact = value
+        return number
+
+
 def _plain(v):
+    """A column value as the JSON-style value that the function sees."""
     if isinstance(v, decimal.Decimal):
-        return int(v) if v == v.to_integral_value() and v.as_tuple().exponent >= 0 else float(v)
+        return int(v) if v.as_tuple().exponent == 0 else ExactNumber(v)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
-        return v.astimezone(dt.timezone.utc).isoformat()
+        return v.isoformat() if v.tzinfo is None else v.astimezone(dt.timezone.utc).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
         return {k: _plain(x) for k, x in v.items()}
     if isinstance(v, list):
         return [_plain(x) for x in v]
-    if isinstance(v, bytes):
-        return v.decode("utf-8", "replace")
     return v
 
 
-def _encode(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, (dt.datetime, dt.date)):
-        return _plain(v)
-    if isinstance(v, (set, tuple)):
-        return list(v)
-    raise TypeError(f"value of type {type(v).__name__} is not JSON serialisable")
+def row_encoder() -> Callable[[dict], str]:
+    """An encoder of returned rows as JSON that loses no digits.
+
+    Decimals are written as text between marks, which then go together with
+    the quotes.  Binary values are written in base64, as Spark reads them;
+    numbers that JSON lacks are written by name.
+    """
+    mark = uuid.uuid4().hex
+
+    def ready(v):
+        if isinstance(v, ExactNumber):
+            v = v.exact
+        if v is None or isinstance(v, (str, int)):
+            return v
+        if isinstance(v, float):
+            return v if math.isfinite(v) else {"inf": "Infinity", "-inf": "-Infinity"}.get(str(v), "NaN")
+        if isinstance(v, decimal.Decimal):
+            return f"{mark}{v:f}{mark}" if v.is_finite() else ready(float(v))
+        if isinstance(v, dict):
+            return {k: ready(x) for k, x in v.items()}
+        if isinstance(v, (list, tuple, set)):
+            return [ready(x) for x in v]
+        if isinstance(v, dt.datetime):
+            return _plain(v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc))
+        if isinstance(v, dt.date):
+            return v.isoformat()
+        if isinstance(v, bytes):
+            return base64.b64encode(v).decode("ascii")
+        raise TypeError(f"value of type {type(v).__name__} is not JSON serialisable")
+
+    def encode(row: dict) -> str:
+        return json.dumps(ready(row), ensure_ascii=False).replace(f'"{mark}', "").replace(f'{mark}"', "")
+
+    return encode
 
 
 _OUT_FIELDS = [
@@ -132,12 +168,11 @@ def run_row_function(df: DataFrame, fn: RowFunction, carry: Sequence[str] = ())
     in_cols = [c for c in df.columns if c not in carry]
     carry_fields = [df.schema[c] for c in carry]
     out_schema = T.StructType(carry_fields + _OUT_FIELDS)
-    arrow_schema = None
 
     def run(batches):
-        nonlocal arrow_schema
+        encode = row_encoder()
         for batch in batches:
-            rows = batch.to_pylist()
+            rows = batch.to_pylist(maps_as_pydicts="strict")
             status, error, payload, kinds = [], [], [], []
             for r in rows:
                 record = {c: _plain(r[c]) for c in in_cols}
@@ -161,7 +196,7 @@ def run_row_function(df: DataFrame, fn: RowFunction, carry: Sequence[str] = ())
                     kinds.append(None)
                 else:
                     try:
-                        payload.append(json.dumps(out, default=_encode, ensure_ascii=False, allow_nan=False))
+                        payload.append(encode(out))
                         kinds.append(json.dumps({k: json_kind(v) for k, v in out.items() if v is not None}))
                         status.append(STATUS_KEPT)
                         error.append(None)
@@ -180,11 +215,24 @@ def run_row_function(df: DataFrame, fn: RowFunction, carry: Sequence[str] = ())
     return df.mapInArrow(run, out_schema)
 
 
+def _typed_rows(outcome: DataFrame, schema: T.StructType) -> DataFrame:
+    """Kept rows with ``_row`` parsed into ``schema``; its field ``_misfit`` is set where a value has another type."""
+    whole = T.StructType([*schema.fields, T.StructField("_misfit", T.StringType())])
+    options = {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "_misfit"}
+    return outcome.where(F.col("_status") == STATUS_KEPT).withColumn("_row", F.from_json("_json", whole, options))
+
+
 def typed_output(outcome: DataFrame, schema: T.StructType, carry: Sequence[str] = ()) -> DataFrame:
-    """Kept rows of an outcome frame, parsed into ``schema``."""
-    j = F.from_json("_json", schema, JSON_READ_OPTIONS)
-    return outcome.where(F.col("_status") == STATUS_KEPT).select(
-        *carry, *[j[f.name].alias(f.name) for f in schema.fields]
+    """Kept rows of an outcome frame, parsed into ``schema``; rows that do not fit it are left to :func:`misfits`."""
+    fitting = _typed_rows(outcome, schema).where(F.col("_row")["_misfit"].isNull())
+    return fitting.select(*carry, *[F.col("_row")[f.name].alias(f.name) for f in schema.fields])
+
+
+def misfits(outcome: DataFrame, schema: T.StructType, carry: Sequence[str]) -> DataFrame:
+    """Returned rows holding a value that does not fit its column's type, as rejects."""
+    return _typed_rows(outcome, schema).where(F.col("_row")["_misfit"].isNotNull()).select(
+        *carry, F.lit("misfit").alias("reason"),
+        F.concat(F.lit("a value does not fit its column's type: "), F.col("_json")).alias("error"),
     )
 
 

@@ -130,7 +130,7 @@ def prepare(source: DataFrame, spec: SyncSpec, carry: Sequence[str] = (), persis
             outcome = outcome.checkpoint(eager=True)
         schema = spec.output_schema or _conformed_schema(outcome, source, spec)
         stepped = R.typed_output(outcome, schema, carry=hidden)
-        rejects = R.rejects(outcome, hidden).select(
+        rejects = R.rejects(outcome, hidden).unionByName(R.misfits(outcome, schema, hidden)).select(
             *[F.col(HIDDEN_PREFIX + c).alias(c) for c in carry], *[h for h in hidden if h == APPLIED_LSN], "reason", "error"
         )
     type_rejects = None

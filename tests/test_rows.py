@@ -86,12 +86,29 @@ def test_conform_keeps_source_types_and_infers_new_ones(spark):
 def test_python_values_round_trip_exactly(spark):
     from decimal import Decimal
 
+    instant = dt.datetime(2026, 1, 1, 12, 0, 0, 123456)
     df = spark.createDataFrame(
-        [(1, Decimal("1234.50"), dt.date(2020, 1, 2), dt.datetime(2026, 1, 1, 12, 0, 0, 123456))],
-        "id long, fee decimal(12,2), d date, ts timestamp",
+        [
+            (1, Decimal("12345678901234567890.123456789012345678"), Decimal("9" * 38), dt.date(2020, 1, 2), instant, instant,
+             bytearray(b"\x00\xff"), {"a": Decimal("0.10"), "b": None}, float("inf"), 0.1, True, [(2, "x\u2028\"")]),
+            (2, Decimal("-0.000000000000000001"), None, None, None, None, bytearray(), {}, float("-inf"), None, None, []),
+            (None,) * 12,
+        ],
+        "id long, fee decimal(38,18), n decimal(38,0), d date, ts timestamp, local timestamp_ntz, b binary,"
+        " m map<string,decimal(12,2)>, x double, f float, ok boolean, a array<struct<i:int,s:string>>",
     )
     out = R.typed_output(R.run_row_function(df, lambda r: dict(r)), df.schema)
     assert out.collect() == df.collect()
+    nan = spark.createDataFrame([(float("nan"),)], "x double")
+    assert R.typed_output(R.run_row_function(nan, lambda r: r), nan.schema).where("isnan(x)").count() == 1
+
+
+def test_returned_values_of_another_type_are_rejected(spark):
+    df = spark.createDataFrame([(1, 5), (2, 6), (3, None)], "id long, n int")
+    outcome = R.run_row_function(df, lambda r: {"n": "six" if r["n"] == 6 else r["n"]}, carry=["id"])
+    schema = df.select("n").schema
+    assert [tuple(r) for r in R.typed_output(outcome, schema, ["id"]).collect()] == [(1, 5), (3, None)]
+    assert [(r.id, r.reason) for r in R.misfits(outcome, schema, ["id"]).collect()] == [(2, "misfit")]
 
 
 def test_integral_floats_are_numbers(spark):
