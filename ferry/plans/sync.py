@@ -210,6 +210,17 @@ class RunReport:
         )
 
 
+def run_every(runs: Mapping[str, Callable[[], RunReport]]) -> dict[str, RunReport]:
+    """Run named syncs in turn, whatever becomes of the others; every one gets its report."""
+    reports = {}
+    for name, run in runs.items():
+        try:
+            reports[name] = run()
+        except Exception as e:
+            reports[name] = getattr(e, "report", None) or RunReport(status="failed", error=f"{type(e).__name__}: {e}")
+    return reports
+
+
 # --------------------------------------------------------------- full table
 
 
