@@ -36,7 +36,7 @@ def dedupe_change_log(spark: SparkSession, root: str) -> DataFrame:
 DEDUPE_CHANGE_LOG_SQL = """
 SELECT lsn, xid, commit_ts, schema_name, table_name, op, old_key, new_row, landed_at, source_file, deliveries
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) AS rn,
+  SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) AS rn,
          count(*) OVER (PARTITION BY lsn) AS deliveries
   FROM change_log)
 WHERE rn = 1
@@ -73,7 +73,7 @@ def latest_row_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 LATEST_ROW_PER_KEY_SQL = """
 WITH d AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
                  FROM change_log WHERE schema_name = 'public' AND table_name = 'locations') WHERE rn = 1),
 k AS (
   SELECT lsn, commit_ts, op,
@@ -91,7 +91,7 @@ SNAPSHOT_CUT = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
 
 SNAPSHOT_AS_OF_COMMIT_SQL = """
 WITH d AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
                  FROM change_log WHERE schema_name = 'public' AND table_name = 'locations'
                    AND commit_ts <= TIMESTAMPTZ '2026-11-15 00:00:00+00') WHERE rn = 1),
 c AS (
@@ -168,7 +168,7 @@ ROW_HISTORY_SQL = (
 
 LATE_LANDED_CHANGES_SQL = """
 WITH d AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1),
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn FROM change_log) WHERE rn = 1),
 m AS (
   SELECT *, max(lsn) OVER (ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS max_lsn_before FROM d)
 SELECT lsn, schema_name, table_name, commit_ts, landed_at,
@@ -199,7 +199,7 @@ def transaction_summary(spark: SparkSession, root: str) -> DataFrame:
 
 TRANSACTION_SUMMARY_SQL = """
 WITH d AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn FROM change_log) WHERE rn = 1)
 SELECT xid, count(*) AS n_changes, min(lsn) AS first_lsn, max(lsn) AS last_lsn, max(commit_ts) AS commit_ts,
        list_sort(list_distinct(list(schema_name || '.' || table_name))) AS tables,
        count(*) FILTER (WHERE op = 'I') AS n_insert, count(*) FILTER (WHERE op = 'U') AS n_update,
@@ -327,7 +327,7 @@ def change_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 CHANGE_COUNTS_BY_HOUR_SQL = """
 WITH d AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn FROM change_log) WHERE rn = 1)
 SELECT time_bucket(INTERVAL 1 HOUR, commit_ts) AS hour_start, schema_name, table_name, op,
        count(*) AS n_changes, max(landed_at) AS last_landed_at
 FROM d GROUP BY ALL
@@ -369,7 +369,7 @@ def payload_schema(log: DataFrame) -> DataFrame:
 
 
 _FIRST_SQL = """
-d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1)
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn FROM change_log) WHERE rn = 1)
 """
 
 
@@ -411,7 +411,7 @@ WHERE reason IS NOT NULL
 """
 
 _DEVICES_SQL = """
-WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
                           FROM change_log WHERE schema_name = 'public' AND table_name = 'devices') WHERE rn = 1),
 s AS (
   SELECT lsn, xid, commit_ts, landed_at,
@@ -513,7 +513,7 @@ def apply_changes_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 APPLY_CHANGES_REPORT_SQL = """
-WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
                           FROM change_log WHERE schema_name = 'public' AND table_name = 'devices') WHERE rn = 1),
 c AS (SELECT *, CASE WHEN op IN ('I', 'U') AND CASE WHEN json_valid(new_row) THEN json_type(new_row) = 'OBJECT' ELSE false END
                      THEN TRY_CAST(json_extract_string(new_row, '$.device_id') AS BIGINT)

@@ -373,7 +373,7 @@ WITH x AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _sdc_sequence DESC, _sdc_extracted_at DESC,
                                                _sdc_received_at DESC) rn FROM location_rows) WHERE rn = 1),
 e AS (SELECT min(_sdc_extracted_at) AS m FROM location_rows),
-d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
                      FROM change_log WHERE schema_name = 'public' AND table_name = 'locations') WHERE rn = 1),
 c AS (SELECT *, CASE WHEN op IN ('I', 'U') AND json_valid(new_row) AND json_type(new_row) = 'OBJECT'
                      THEN TRY_CAST(json_extract_string(new_row, '$.id') AS BIGINT)

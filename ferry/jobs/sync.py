@@ -406,7 +406,7 @@ def streaming_change_sync(spark: SparkSession, root: str) -> DataFrame:
 
 _LOCATION_CHANGES_SQL = """
 WITH d AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
                  FROM change_log WHERE schema_name = 'public' AND table_name = 'locations') WHERE rn = 1),
 c AS (
   SELECT *, CASE WHEN op IN ('I', 'U') AND json_valid(new_row) AND json_type(new_row) = 'OBJECT'
@@ -497,7 +497,7 @@ WHERE c.schema_name = 'public' AND c.table_name = 'locations'
 
 BOOKMARK_LAG_SQL = f"""
 WITH cb AS ({CURRENT_BOOKMARKS_SQL}),
-d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file) rn FROM change_log) WHERE rn = 1),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn FROM change_log) WHERE rn = 1),
 s AS (SELECT schema_name || '-' || table_name AS stream, lsn, commit_ts FROM d),
 h AS (SELECT stream, max(lsn) AS head FROM s GROUP BY stream),
 hc AS (SELECT s.stream, s.commit_ts AS head_ts FROM s JOIN h ON s.stream = h.stream AND s.lsn = h.head),
