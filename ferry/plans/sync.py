@@ -22,6 +22,7 @@ from ferry.functions.names import normalize_mode
 from ferry.operators import changes as C
 from ferry.operators import columns as K
 from ferry.operators import rows as R
+from ferry.session import checkpoint_root
 from ferry.sinks.table import (
     APPLIED_LSN,
     DELETED,
@@ -257,6 +258,7 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
     and reports status 'failed' with ``rows_upserted`` 0.
     """
     started = time.monotonic()
+    checkpoint_root(source.sparkSession)
     mode = spec.mode
     read_obs = Observation("rows_read")
     write_obs = Observation("rows_written")
@@ -312,14 +314,24 @@ def preview(source: DataFrame, spec: SyncSpec, limit: int = 50, order_by: Sequen
     """The first ``limit`` rows after the transform, in ``order_by`` source order; nothing is written.
 
     With an order, Spark keeps a per-task top-``limit`` and merges them
-    (``TakeOrderedAndProject``), so no task sorts the whole table.
+    (``TakeOrderedAndProject``), so no task sorts the whole table.  A row
+    function with a declared output first sees only the first source rows, and
+    all of them just when too few of those survive.
     """
-    prep = prepare(source, spec, carry=order_by, persist=False)
-    rows = prep.rows
-    if order_by:
-        rows = rows.orderBy(*[_q(HIDDEN_PREFIX + c) for c in order_by])
-    rows = rows.limit(limit)
-    rows = rows.select(*_visible(rows))
+
+    def first_rows(part: DataFrame) -> DataFrame:
+        rows = prepare(part, spec, carry=order_by, persist=False).rows
+        if order_by:
+            rows = rows.orderBy(*[_q(HIDDEN_PREFIX + c) for c in order_by])
+        rows = rows.limit(limit)
+        return rows.select(*_visible(rows))
+
+    if order_by and spec.function() is not None and spec.output_schema is not None:
+        checkpoint_root(source.sparkSession)
+        rows = first_rows(source.orderBy(*[_q(c) for c in order_by]).limit(20 * limit)).checkpoint(eager=True)
+        if rows.count() == limit:
+            return Preview(rows, sorted(rows.columns))
+    rows = first_rows(source)
     return Preview(rows, sorted(rows.columns))
 
 
@@ -478,6 +490,7 @@ def log_based_sync(
     """
     started = time.monotonic()
     spark = log.sparkSession
+    checkpoint_root(spark)
     bookmark_key = bookmark_key or cs.stream
     mode = spec.mode if spec is not None else "upsert"
     keyed = mode != "append"

@@ -21,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ferry jobs")
     local = tempfile.mkdtemp(prefix="ferry-checkpoints-")
     sc.setCheckpointDir(local)

@@ -160,16 +160,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the cluster has cores before CPU-heavy parsing.
-
-    Large inputs already arrive in many splits and are left as they are, so
-    this never adds a shuffle at scale; a small file read as one split is
-    round-robined so that JSON parsing uses every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -10,7 +10,7 @@ import pytest
 
 from ferry.jobs.sync import INVOICE_LINES, INVOICE_SPEC, LOCATIONS, STOCK_LEVELS, STOCK_SPEC
 from ferry.operators.changes import with_next_change
-from ferry.plans.sync import SyncSpec, log_based_sync
+from ferry.plans.sync import SyncSpec, log_based_sync, preview
 from ferry.session import scratch_path
 from ferry.sinks.table import VersionedTable
 
@@ -107,3 +107,11 @@ def test_next_change_is_found_across_partitions(spark, partitions):
     got = with_next_change(spark.createDataFrame(rows, "id long, lsn long, at long"), "id", "at", partitions).collect()
     expected = {lsn: min((a for k, other, a in rows if k == key and other > lsn), default=None) for key, lsn, _ in rows}
     assert {r.lsn: r.next_at for r in got} == expected
+
+
+@pytest.mark.parametrize("step", [1, 7, 500])
+def test_preview_finds_the_first_survivors_however_rare(spark, step):
+    source = spark.range(3000).repartition(4)
+    spec = SyncSpec(transform=lambda r: r if r["id"] % step == 0 else None, output_schema=source.schema)
+    rows = preview(source, spec, limit=10, order_by=["id"]).rows.collect()
+    assert [r.id for r in rows] == list(range(0, 3000, step))[:10]
