@@ -1,15 +1,17 @@
 """Quality scores by a vote of the nearest labelled documents in a latent space.
 
-A text is described by surface terms: pairs of neighbouring character classes, and words that repeat.  A bounded
-sample of labelled documents gives the term weights and the latent space, a truncated singular value decomposition.
+A text is described by its words and pairs of neighbouring words, hashed, and beside them by surface terms: pairs of
+neighbouring character classes, and words that repeat.  A bounded sample of labelled documents gives the weights of the
+terms, by how few documents have them, and the latent space, a truncated singular value decomposition.
 Its vectors are broadcast, and every document is compared with all of them; the nearest vote with their similarity.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from ferry.llm.text import byte_pieces, byte_view, table, word_lists
 
 #: The classifier is fitted on at most so many labelled documents, chosen by a hash of their ids.
 LABELLED = 3000
-LATENT = 24
+LATENT = 48
 NEIGHBOURS = 25
 KEEP_FROM = 0.7
 
@@ -31,7 +33,12 @@ for _number, _kind in enumerate(_KINDS):
     _CLASS[list(_kind)] = _number
 _PAIRS = len(_KINDS) ** 2
 _REPEATS = 4
-TERMS = _PAIRS + _REPEATS
+_SURFACE = _PAIRS + _REPEATS
+#: Words and word pairs share so many hashed terms, which follow the surface terms.
+_WORDS = 1 << 14
+TERMS = _SURFACE + _WORDS
+#: Words are compared in lower case and without ASCII signs.
+_FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
 
 def _repeats(text: bytes) -> tuple[float, ...]:
@@ -46,6 +53,18 @@ def _repeats(text: bytes) -> tuple[float, ...]:
     return (same / n, second / n, long / n, max(0.0, 1 - distinct / n - 0.5)) if n else (0.0,) * _REPEATS
 
 
+def _word_shares(text: bytes) -> np.ndarray:
+    """Shares of the hashed words and pairs of neighbouring words."""
+    counts, last = np.zeros(_WORDS, np.int64), np.zeros(0, np.int64)
+    for words in word_lists(text.translate(_FOLD)):
+        hashes = np.fromiter(map(crc32, words), np.int64, len(words))
+        chain = np.concatenate([last, hashes])
+        pairs = (chain[:-1] * 31 + chain[1:]) * 0x9E3779B1 >> 15
+        counts += np.bincount(np.concatenate([hashes, pairs]) % _WORDS, minlength=_WORDS)
+        last = chain[-1:]
+    return counts / max(1, counts.sum())
+
+
 def term_shares(column: pa.Array) -> np.ndarray:
     """One row of term shares for each text; a text without words has none."""
     offsets, data = byte_view(column)
@@ -59,8 +78,21 @@ def term_shares(column: pa.Array) -> np.ndarray:
     counts = counts.reshape(len(column), _PAIRS)
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     raw = memoryview(data)
-    repeats = [_repeats(raw[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
-    return np.hstack([np.sqrt(shares), np.sqrt(np.array(repeats, float).reshape(-1, _REPEATS))])
+    out = np.zeros((len(column), TERMS), np.float32)
+    out[:, :_PAIRS] = shares
+    for row, a, b in zip(out, offsets, offsets[1:]):
+        text = raw[a:b].tobytes()
+        row[_PAIRS:_SURFACE] = _repeats(text)
+        row[_SURFACE:] = _word_shares(text)
+    return np.sqrt(out, out=out)
+
+
+def _dense(rows: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Rows of term shares from the numbers of their terms and the shares of these."""
+    out = np.zeros((len(rows), TERMS), np.float32)
+    for row, (terms, shares) in zip(out, rows):
+        row[terms] = shares
+    return out
 
 
 @dataclass
@@ -73,18 +105,41 @@ class Voters:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, shares: np.ndarray, labels: np.ndarray, latent: int = LATENT) -> Voters:
-        rarity = np.log((1 + len(shares)) / (1 + (shares > 0).sum(axis=0))) + 0.5
-        axes = np.linalg.svd(shares * rarity, full_matrices=False)[2][:latent].T
-        voters = cls(rarity, axes, np.zeros((0, 0)), labels.astype(np.float32))
-        voters.vectors = voters.project(shares)
+    def fit(cls, rows: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, latent: int = LATENT) -> Voters:
+        """Fit on the terms of labelled documents, each given as the numbers of its terms and their shares.
+
+        The decomposition is found by subspace iteration, which needs only a few rows in full at a time.
+        """
+        documents = np.zeros(TERMS)
+        for terms, _ in rows:
+            documents[terms] += 1
+        rarity = (np.log((1 + len(rows)) / (1 + documents)) + 0.5).astype(np.float32)
+        voters = cls(rarity, np.zeros((TERMS, 0), np.float32), np.zeros((0, 0), np.float32), labels.astype(np.float32))
+        axes = np.random.default_rng(0).standard_normal((TERMS, min(latent + 16, max(1, len(rows))))).astype(np.float32)
+        for _ in range(6 if rows else 0):
+            product = np.zeros_like(axes)
+            for start in range(0, len(rows), 256):
+                some = voters.weigh(_dense(rows[start : start + 256]))
+                product += some.T @ (some @ axes)
+            axes, sizes, _ = np.linalg.svd(product, full_matrices=False)
+            axes = axes[:, sizes > 0]
+        voters.axes = np.ascontiguousarray(axes[:, :latent])
+        vectors = [voters.project(_dense(rows[start : start + 256])) for start in range(0, len(rows), 256)]
+        voters.vectors = np.vstack(vectors) if vectors else voters.vectors
         return voters
 
+    def weigh(self, shares: np.ndarray) -> np.ndarray:
+        """Terms by rarity; the words of a text, few or many, weigh as much as its surface."""
+        weighted = shares * self.rarity
+        words = weighted[:, _SURFACE:]
+        words /= np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1e-12)
+        return weighted
+
     def project(self, shares: np.ndarray) -> np.ndarray:
-        vectors = (shares * self.rarity) @ self.axes
+        vectors = self.weigh(shares) @ self.axes
         return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
-    def score(self, shares: np.ndarray, neighbours: int = NEIGHBOURS, block: int = 512) -> np.ndarray:
+    def score(self, shares: np.ndarray, neighbours: int = NEIGHBOURS, block: int = 256) -> np.ndarray:
         """Share of label 1 among the nearest voters by exact cosine, weighted by similarity; zero without terms."""
         out, k = np.zeros(len(shares)), min(neighbours, len(self.labels))
         for start in range(0, len(shares) if k else 0, block):
@@ -96,23 +151,28 @@ class Voters:
         return np.clip(out, 0, 1)
 
 
-def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch([batch["label"], pa.array(list(term_shares(batch["text"])), pa.list_(pa.float64()))], ["label", "shares"])
+        for start in range(0, batch.num_rows, 256):
+            rows = batch.slice(start, 256)
+            shares = term_shares(rows["text"])
+            terms = [np.flatnonzero(row).astype(np.int16) for row in shares]
+            packed = [[x.tobytes() for x in terms], [row[at].tobytes() for row, at in zip(shares, terms)]]
+            yield pa.record_batch([rows["label"], *(pa.array(x, pa.binary()) for x in packed)], ["label", "terms", "shares"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Voters:
     """Fit on at most ``labelled`` documents that have a label; ``labels`` holds ``(doc_id, label)``.
 
-    Only the sample's terms, some hundred numbers a document, come to the session.  Ids that repeat in ``docs`` may add
+    Only the sample's terms, at most two numbers for each hashed term a document, come to the session.  Ids that repeat in ``docs`` may add
     as many rows again; beyond that a hash of the terms decides which rows take part.
     """
     chosen = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "label").limit(labelled)
     sample = docs.join(F.broadcast(chosen), "doc_id").select("label", F.coalesce("text", F.lit("")).alias("text"))
-    described = sample.mapInArrow(_shares, "label int, shares array<double>")
-    rows = described.orderBy(F.xxhash64("shares"), "label").limit(2 * labelled).collect()
-    shares = np.array([row.shares for row in rows], float).reshape(-1, TERMS)
-    return Voters.fit(shares, np.array([row.label for row in rows]))
+    described = sample.mapInArrow(_terms, "label int, terms binary, shares binary")
+    rows = described.orderBy(F.xxhash64("terms", "shares"), "label").limit(2 * labelled).collect()
+    terms = [(np.frombuffer(row.terms, np.int16), np.frombuffer(row.shares, np.float32)) for row in rows]
+    return Voters.fit(terms, np.array([row.label for row in rows]))
 
 
 def score_texts(docs: DataFrame, voters: Voters, text: str = "text") -> DataFrame:
@@ -126,8 +186,8 @@ def score_texts(docs: DataFrame, voters: Voters, text: str = "text") -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                rows = batch.slice(start, 1024)
+            for start in range(0, batch.num_rows, 256):
+                rows = batch.slice(start, 256)
                 scores = sent.value.score(term_shares(rows[text]))
                 yield pa.record_batch([*(rows[f.name] for f in others), pa.array(scores)], [*(f.name for f in others), "score"])
 

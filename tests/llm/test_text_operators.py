@@ -97,6 +97,21 @@ def test_quality_vote_on_held_out_texts(spark):
     assert np.mean([(r.score >= 0.7) == bool(r.quality) for r in got]) > 0.97
 
 
+def test_quality_tells_texts_by_their_words(spark):
+    # invented texts with the same signs and letter cases: sentences are good, the same words out of order and keyword lists are poor
+    rng = np.random.default_rng(5)
+    nouns = "river mill child summer garden letter window street winter basket".split()
+    keywords = "cheap loans casino watches pills bonus credit winner prices deals".split()
+    good = [f"The {a} near the {b} was quiet, and nobody came past it that day." for a in nouns for b in nouns]
+    line = lambda words: f"{' '.join(words[:6]).capitalize()}, {' '.join(words[6:])}."
+    salad = [line(list(rng.permutation(text.lower().replace(",", "").rstrip(".").split()))) for text in good]
+    spam = [line(list(rng.permutation(keywords)) + ["the", "best", "online"]) for _ in good]
+    df = spark.createDataFrame([(i, t, int(i < 100)) for i, t in enumerate(good + salad + spam)], "doc_id long, text string, quality int")
+    voters = quality.fit(df, quality.training_labels(df))
+    got = quality.score_texts(df, voters).where(quality.held_out()).collect()
+    assert np.mean([(r.score >= quality.KEEP_FROM) == bool(r.quality) for r in got]) > 0.97
+
+
 def test_quality_of_odd_rows(spark):
     voters = quality.fit(df := _labelled(spark), quality.training_labels(df))
     odd = spark.createDataFrame([(None, None, 9), (1, "", 9), (1, " \n", 9), (2, GOOD, 9), (2, GOOD, 9), (3, LONG, 9)], "doc_id long, text string, score int")
