@@ -21,10 +21,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language stays uncertain."""
+    """Drop documents whose language is another one or stays uncertain."""
     model = languages.likelihoods(languages.triple_counts(docs))
     found = languages.identify_languages(docs, model, declared="lang", host="source")
-    return found.where(F.col("probability") >= languages.ACCEPT_FROM).select(*docs.columns)
+    return found.where(languages.accepted()).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Four pieces of evidence are multiplied: how likely the text's letter triples are in each language, the language that
 its markup or metadata declares, and how languages are spread over its host, where a host with few texts leans on its
-address suffix and a rare suffix on all texts.
+address suffix and a rare suffix on all texts.  Beside the languages stands the hypothesis that the text is in another
+one; it wins where no language fits, and leaves them little probability.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ SMOOTHING = 20.0
 #: A text's triples count as this many independent ones at most.
 TRIPLES = 60
 ACCEPT_FROM = 0.6
+#: A language leans on all languages as if it had so many triples of their common text.
+POOLED_TRIPLES = 1000.0
+#: Share of a language's triples that may be any, seen or not.
+UNSEEN = 0.1
+#: Triples of other languages are spread like the common ones to this power: the same letters, used more evenly.
+OTHER_POWER = 0.35
 _BUCKETS = 1 << 15
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.int64)
 
@@ -55,13 +62,22 @@ def triple_counts(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES, text:
 
 
 def likelihoods(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of each triple in each language, less its mean over the languages."""
-    shares = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts)))
-    return (shares - shares.mean(axis=1, keepdims=True)).astype(np.float32)
+    """Log-probability of each triple in each language and, last, in any other one, less its mean over these.
+
+    A triple that no language has is equally likely in all of them, however much text each was learned from.
+    """
+    totals = counts.sum(axis=0)
+    shares = counts / np.maximum(totals, 1)
+    pooled = shares[:, totals > 0].mean(axis=1, keepdims=True) if totals.any() else shares[:, :1]
+    leaning = (counts + POOLED_TRIPLES * pooled) / (totals + POOLED_TRIPLES)
+    known = (1 - UNSEEN) * leaning + UNSEEN / len(counts)
+    other = known.mean(axis=1, keepdims=True) ** OTHER_POWER
+    logs = np.log(np.hstack([known, other / other.sum()]))
+    return (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def text_evidence(column: pa.Array, model: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each text in each language, up to a constant; zeros for a text of under three bytes."""
+    """Log-likelihood of each text in each language and in another one, up to a constant; zeros for a text of under three bytes."""
     offsets, data = byte_view(column)
     sums = np.zeros((len(column), model.shape[1]))
     for rows, starts in byte_pieces(offsets, data, 3):
@@ -120,7 +136,9 @@ def identify_languages(
     declared: str | None = None,
     host: str | None = None,
 ) -> DataFrame:
-    """Add ``language`` and its ``probability`` to every row.
+    """Add the likeliest of ``languages`` as ``language``, and its ``probability``, to every row.
+
+    The probability counts the chance that the text is in none of them, so it is low for texts in other languages.
 
     ``declared`` names the column with the declared language, such as ``en`` or ``en-GB``, and ``host`` the one with
     the host name.  Null, unknown or missing ones count as no evidence, and so do null and empty texts; a row without
@@ -133,15 +151,15 @@ def identify_languages(
     said = F.array_position(F.array(*map(F.lit, languages)), F.lower(F.substring(declared, 1, 2))) if declared else F.lit(0)
     rows = docs.select(*kept, F.col(text).alias("_text"), name.alias("_host"), F.coalesce(said, F.lit(0)).alias("_said"))
     hosts = docs.select(F.col(text).alias("_text"), name.alias("_host"), suffix.alias("_suffix"))
-    spread = host_spread(_with_evidence(hosts, model).drop("_text"), len(languages))
-    right, wrong = np.log(DECLARED_RIGHT), np.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))
+    spread = host_spread(_with_evidence(hosts, model).drop("_text"), len(languages) + 1)
+    right, wrong = np.log(DECLARED_RIGHT), np.log((1 - DECLARED_RIGHT) / len(languages))
     logs = F.transform(
-        F.sequence(F.lit(1), F.lit(len(languages))),
+        F.sequence(F.lit(1), F.lit(len(languages) + 1)),
         lambda i: F.element_at("_evidence", i) + F.log(F.element_at("_prior", i))
         + F.when(F.col("_said") == 0, 0.0).when(F.col("_said") == i, float(right)).otherwise(float(wrong)),
     )
     judged = _with_evidence(rows, model).join(spread, "_host").withColumn("_logs", logs).withColumn("_p", _shares("_logs"))
-    best = F.array_max("_p")
+    best = F.array_max(F.slice("_p", 1, len(languages)))
     return judged.select(
         *kept,
         F.element_at(F.array(*map(F.lit, languages)), F.array_position("_p", best).cast("int")).alias("language"),
@@ -149,8 +167,13 @@ def identify_languages(
     )
 
 
+def accepted(text: str = "text") -> Column:
+    """Whether a row's ``language`` is certain enough; a text without a letter is in no language, whatever is declared."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) & (F.col("probability") >= ACCEPT_FROM)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, with its source as host and its recorded language as the declared one."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     found = identify_languages(docs, likelihoods(triple_counts(docs)), declared="lang", host="source")
-    return found.select("doc_id", "language", "probability", (F.col("probability") >= ACCEPT_FROM).alias("accepted"))
+    return found.select("doc_id", "language", "probability", accepted().alias("accepted"))

@@ -228,3 +228,24 @@ def test_languages_weigh_text_and_origin(spark):
     assert [got[i].language for i in range(5)] == ["en", "de", "de", "de", "de"]
     assert got[3].probability > got[4].probability or got[3].probability > 0.9
     assert languages.identify_languages(df.limit(0), model, ("en", "de"), declared="said", host="host").count() == 0
+
+
+def test_texts_in_other_languages_are_rejected(spark):
+    # invented sentences; there is far more English than Spanish to learn from
+    en = "The children went to the market with their mother and bought some bread. It was the end of the year and the weather was cold. "
+    es = "Los niños fueron al mercado con su madre y compraron pan. Era el fin del año y hacía mucho frío en la ciudad. "
+    train = spark.createDataFrame([(en * 400, "en"), (es * 20, "es")], "text string, lang string")
+    model = languages.likelihoods(languages.triple_counts(train, ("en", "es")))
+    foreign = ["Rząd ogłosił wczoraj nową ustawę, która ma pomóc rodzinom mieszkającym w miastach.", "Вчера правительство объявило о новом законе.", "政府昨天宣布了一项新法律。"]
+    known = ["The mother went to the market and it was cold.", "La madre y los niños fueron al mercado."]
+    rows = [(i, t, said) for i, (t, said) in enumerate([(t, "es") for t in foreign] + [("", "en"), (None, "en"), (" \n 12", "en")] + list(zip(known, ["en", "es"])))]
+    df = spark.createDataFrame(rows, "id int, text string, said string")
+    found = languages.identify_languages(df, model, ("en", "es"), declared="said").withColumn("accepted", languages.accepted())
+    assert [r.accepted for r in found.orderBy("id").collect()] == [False] * 6 + [True] * 2
+
+
+def test_triples_without_a_language_speak_for_none():
+    counts = np.zeros((1000, 3))
+    counts[:10] = [500, 100, 0]
+    model = languages.likelihoods(counts)
+    assert np.allclose(model[10:, 0], model[10:, 1]) and np.allclose(model[10:, 0], model[10:, 2]) and (model[10:, 3] > model[10:, 0]).all()
