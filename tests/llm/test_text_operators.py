@@ -151,6 +151,24 @@ def test_repeats_across_pages_of_a_host_go_where_no_article_is_marked(spark):
 
 # --- near duplicates ----------------------------------------------------------------------------
 
+def test_copies_of_an_article_keep_their_text_where_no_article_is_marked(spark):
+    # invented articles: one at two addresses with different adverts, and one of a single paragraph
+    note = "this site belongs to the friends of the old harbour and its boats"
+    story = [" ".join(f"{word}{i}" for i in range(30)) for word in ("mast", "sail", "rope")]
+    page = lambda *blocks: "".join(f"<p>{block}</p>" for block in blocks)
+    rows = [("http://a.org/1", page("buy new shoes", *story[:2], note)), ("http://a.org/1?from=mail", page(*story[:2], "rent a car today", note))]
+    rows += [("http://a.org/2", page(story[2], note)), ("http://a.org/2?from=mail", page("win a prize", story[2], note))]
+    got = [t for t, _ in _page_texts(spark, rows)]
+    assert got == ["\n".join(["buy new shoes", *story[:2]]), "\n".join([*story[:2], "rent a car today"]), story[2], f"win a prize\n{story[2]}"]
+
+
+def test_a_notice_longer_than_the_texts_beside_it_goes(spark):
+    # invented notice and texts
+    notice, own = " ".join(f"term{i}" for i in range(40)), [" ".join(f"{word}{i}" for i in range(20)) for word in ("mast", "sail")]
+    rows = [(f"http://a.org/{i}", f"<p>{text}</p><p>{notice}</p>") for i, text in enumerate(own)]
+    assert [t for t, _ in _page_texts(spark, rows)] == own
+
+
 def _plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     grams = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
