@@ -16,6 +16,9 @@ from ferry.sinks.table import VersionedTable
 from ferry.sources.tables import SCHEMAS, read_table, table_path
 
 LOCATIONS = ChangeStream("public", "locations", {"id": "bigint"}, C.location_row, C.LOCATION_FIELDS)
+ARCHIVED_LOCATIONS = ChangeStream(
+    "public_archive", "locations", {"id": "bigint"}, C.archived_location_row, C.ARCHIVED_LOCATION_FIELDS
+)
 
 STOCK_LEVELS = ChangeStream(
     "inventory", "stock_levels", {"warehouse_id": "int", "sku": "string"}, C.json_row(C.STOCK_ROW), C.STOCK_ROW.fieldNames()

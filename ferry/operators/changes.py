@@ -216,6 +216,15 @@ def device_row(json_text: Column) -> list[Column]:
     return out
 
 
+ARCHIVED_LOCATION_FIELDS = ["id", "location_id", "name", "archived_at"]
+
+
+def archived_location_row(json_text: Column) -> list[Column]:
+    """Typed public_archive.locations columns parsed from a JSON row (archived_at as a UTC instant)."""
+    j = F.from_json(json_text, "id long, location_id string, name string, archived_at string")
+    return [(text_timestamp(j[name]) if name == "archived_at" else j[name]).alias(name) for name in ARCHIVED_LOCATION_FIELDS]
+
+
 def json_row(schema: T.StructType) -> Callable[[Column], list[Column]]:
     """A parser of JSON rows into the columns of ``schema``.
 

@@ -8,6 +8,8 @@ import json
 
 import pytest
 
+from ferry.jobs.changelog import SOURCE_KEYS
+from ferry.jobs.requests import change_streams
 from ferry.jobs.sync import INVOICE_LINES, INVOICE_SPEC, LOCATIONS, STOCK_LEVELS, STOCK_SPEC
 from ferry.operators.changes import with_next_change
 from ferry.plans.sync import SyncSpec, log_based_sync, preview
@@ -115,3 +117,14 @@ def test_preview_finds_the_first_survivors_however_rare(spark, step):
     spec = SyncSpec(transform=lambda r: r if r["id"] % step == 0 else None, output_schema=source.schema)
     rows = preview(source, spec, limit=10, order_by=["id"]).rows.collect()
     assert [r.id for r in rows] == list(range(0, 3000, step))[:10]
+
+
+def test_requests_reach_every_table_of_the_log(spark):
+    streams = change_streams()
+    assert {(cs.schema_name, cs.table_name): list(cs.key) for cs in streams.values()} == SOURCE_KEYS
+    assert all(name == cs.stream for name, cs in streams.items())
+    archived, table = streams["public_archive-locations"], _table(spark)
+    row = {"id": 7, "location_id": "u", "name": "Annex", "archived_at": "2026-10-01 12:47:40.5+00"}
+    log_based_sync(_log(spark, archived, (1, "I", row)), table, archived, spec=SyncSpec(stream=archived.stream, emit_method="overwrite"))
+    got = table.read().selectExpr("id", "location_id", "name", "unix_millis(archived_at) AS at").first()
+    assert tuple(got) == (7, "u", "Annex", 1790858860500)
