@@ -181,14 +181,13 @@ def score_texts(docs: DataFrame, voters: Voters, text: str = "text") -> DataFram
     Null texts and texts without words score 0; equal texts score alike; repeated rows stay; an empty table gives an
     empty result.  A column called ``score`` is replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(voters)
     others = [f for f in docs.schema if f.name != "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                scores = sent.value.score(term_shares(rows[text]))
+                scores = voters.score(term_shares(rows[text]))
                 yield pa.record_batch([*(rows[f.name] for f in others), pa.array(scores)], [*(f.name for f in others), "score"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "score double"])

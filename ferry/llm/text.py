@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ferry.session import checkpoint_root
+from ferry.session import checkpoint_root, scratch_path
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,6 +26,13 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it again, for results whose columns are read apart."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def word_lists(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
     """The words of a text in lists that cover about ``size`` bytes each, so that long texts need little memory."""
     start = 0
