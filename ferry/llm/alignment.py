@@ -10,10 +10,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +32,30 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 CACHED, CACHED_LENGTH = 400_000, 64
 
 
-@dataclass(frozen=True)
-class Aligned:
-    """One stretch of text: its numbers of tokens, its groups as text and its links as id pairs."""
+class Aligned(NamedTuple):
+    """One stretch of text: its numbers of tokens and groups, its groups as text and its links as packed id pairs."""
 
     n_a: int
     n_b: int
-    groups: tuple[str, ...]
-    links: tuple[tuple[int, int], ...]
+    n_groups: int
+    groups: str
+    links: bytes
 
 
-def align(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_sizes: Sequence[int]) -> Aligned:
-    """Groups and links of two id lists over the same bytes; ``a_sizes`` and ``b_sizes`` are the tokens' bytes."""
-    a_at = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_at = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
+def align(a: Sequence[int], b: Sequence[int], a_sizes: Iterable[int], b_sizes: Iterable[int], width: int) -> Aligned:
+    """Groups and links of two id lists over the same bytes; ``a_sizes`` and ``b_sizes`` are the tokens' bytes.
+
+    A link is packed into one number: the first id times ``width``, plus the second.
+    """
+    a_at = dict(zip(accumulate(a_sizes), range(1, len(a) + 1)))
+    b_at = dict(zip(accumulate(b_sizes), range(1, len(b) + 1)))
     groups, links, last_a, last_b = [], [], 0, 0
     for end in sorted(a_at.keys() & b_at.keys()):
         next_a, next_b = a_at[end], b_at[end]
         groups.append(f"{','.join(map(str, a[last_a:next_a]))}|{','.join(map(str, b[last_b:next_b]))}")
-        links.append((a[next_a - 1], b[next_b - 1]))
+        links.append(a[next_a - 1] * width + b[next_b - 1])
         last_a, last_b = next_a, next_b
-    return Aligned(len(a), len(b), tuple(groups), tuple(links))
+    return Aligned(len(a), len(b), len(groups), ";".join(groups), struct.pack(f"<{len(links)}I", *links))
 
 
 def byte_level_tokens(path: str):
@@ -87,51 +91,53 @@ class Aligner:
         self._encode_a, self._a = byte_level_tokens(byte_level)
         self._encode_b, self._b = piece_tokens(pieces)
         self._whole = any(b" " in entry.lstrip(b" ") for entry in self._b.values())
-        self._known: dict[str, Aligned | None] = {}
-        #: Links are packed into one number: the first id times this, plus the second.
+        self._known: dict[str, tuple | None] = {}
         self.width = len(self._b)
 
-    def _new(self, stretches: list[str]) -> Iterator[tuple[str, Aligned | None]]:
+    def _new(self, stretches: list[str]) -> Iterator[tuple[str, tuple | None]]:
         spaced = [" " + text for text in stretches]
         for text, whole, a, b in zip(stretches, spaced, self._encode_a(spaced), self._encode_b(stretches)):
             a_bytes, b_bytes = [self._a[i] for i in a], [self._b[i] for i in b]
             same = b"".join(a_bytes) == b"".join(b_bytes) == whole.encode()
-            yield text, align(a, b, list(map(len, a_bytes)), list(map(len, b_bytes))) if same else None
+            # Plain tuples of numbers and texts cost the garbage collector nothing, however many are kept.
+            yield text, tuple(align(a, b, map(len, a_bytes), map(len, b_bytes), self.width)) if same else None
 
-    def texts(self, texts: list[str]) -> Iterator[list[Aligned]]:
-        """The aligned stretches of every text, in order; none if the bytes of either id list differ from the text's."""
+    def texts(self, texts: list[str]) -> Iterator[Aligned]:
+        """Every text aligned as a whole; one whose bytes differ from those of either id list has no tokens."""
         cut = [[text] if self._whole else _CUT.split(text) for text in texts]
         if len(self._known) > CACHED:
             self._known.clear()
-        new = {part for parts in cut for part in parts if part not in self._known}
-        found = dict(self._new([part for part in new if part]))
-        self._known.update((part, x) for part, x in found.items() if len(part) <= CACHED_LENGTH)
+        known = self._known
+        new = {part for parts in cut for part in parts if part not in known}
+        new.discard("")
+        known.update(self._new(list(new)))
         for text, parts in zip(texts, cut):
-            aligned = [found[part] if part in found else self._known[part] for part in parts] if text else []
-            yield [] if None in aligned else aligned
+            aligned = [known[part] for part in parts] if text else [None]
+            if None in aligned:
+                yield Aligned(0, 0, 0, "", b"")
+            else:
+                n_a, n_b, n_groups, groups, links = zip(*aligned)
+                yield Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links))
+        for part in new:
+            if len(part) > CACHED_LENGTH:
+                del known[part]
 
 
 def _align_rows(batches: Iterator[pa.RecordBatch], byte_level: str, pieces: str) -> Iterator[pa.RecordBatch]:
     aligner = Aligner(byte_level, pieces)
     for batch in batches:
-        for start in range(0, batch.num_rows, 200):
-            rows = batch.slice(start, 200)
-            out: dict[str, list] = {name: [] for name in ("n_a", "n_b", "n_groups", "groups_sha256", "links")}
-            for parts in aligner.texts([text or "" for text in rows["_text"].to_pylist()]):
-                digest = hashlib.sha256()
-                for i, part in enumerate(parts):
-                    digest.update((";" * (i > 0) + ";".join(part.groups)).encode())
-                links = np.array([a * aligner.width + b for part in parts for a, b in part.links], "<u4")
-                out["n_a"].append(sum(part.n_a for part in parts))
-                out["n_b"].append(sum(part.n_b for part in parts))
-                out["n_groups"].append(sum(len(part.groups) for part in parts))
-                out["groups_sha256"].append(digest.hexdigest() if parts else "")
-                out["links"].append(links.tobytes())
+        for start in range(0, batch.num_rows, 500):
+            rows = batch.slice(start, 500)
+            found = [
+                x._replace(groups=hashlib.sha256(x.groups.encode()).hexdigest() if x.groups else "")
+                for x in aligner.texts([text or "" for text in rows["_text"].to_pylist()])
+            ]
+            n_a, n_b, n_groups, digests, links = zip(*found)
             others = [name for name in rows.schema.names if name != "_text"]
             yield pa.record_batch(
-                [*(rows[name] for name in others), *(pa.array(out[n], pa.int64()) for n in ("n_a", "n_b", "n_groups")),
-                 pa.array(out["groups_sha256"], pa.string()), pa.array(out["links"], pa.binary())],
-                [*others, *out],
+                [*(rows[name] for name in others), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)),
+                 pa.array(digests, pa.string()), pa.array(links, pa.binary())],
+                [*others, "n_a", "n_b", "n_groups", "groups_sha256", "links"],
             )
 
 
