@@ -46,15 +46,19 @@ class Layout:
         return fingerprint(set(self.paths))
 
 
+#: The parser gives up on texts of over 20 million characters unless told otherwise.
+_WHOLE = "map('maxStringLen', '2147483647')"
+
+
 def _messages(name: str, role: str, text: str) -> str:
     return (
-        f"transform(from_json(record, '{name} array<struct<`{role}`:string,`{text}`:string>>').{name},"
+        f"transform(from_json(record, '{name} array<struct<`{role}`:string,`{text}`:string>>', {_WHOLE}).{name},"
         f" m -> named_struct('role', m.`{role}`, 'text', m.`{text}`))"
     )
 
 
 def _field(name: str) -> str:
-    return f"from_json(record, '`{name}` string').`{name}`"
+    return f"from_json(record, '`{name}` string', {_WHOLE}).`{name}`"
 
 
 def _pair(question: str, answer: str) -> str:
@@ -62,7 +66,7 @@ def _pair(question: str, answer: str) -> str:
 
 
 LAYOUTS = (
-    Layout("turn", ("role", "text"), "array(from_json(record, 'role string, text string'))"),
+    Layout("turn", ("role", "text"), f"array(from_json(record, 'role string, text string', {_WHOLE}))"),
     Layout("messages", ("messages", "messages[].role", "messages[].content"), _messages("messages", "role", "content")),
     Layout("conversations", ("conversations", "conversations[].from", "conversations[].value"), _messages("conversations", "from", "value")),
     Layout("prompt", ("prompt", "response"), _pair(_field("prompt"), _field("response"))),

@@ -126,3 +126,26 @@ def test_pipeline_on_odd_rows(spark, odd):
         assert docs.count() > 700
         if name == "near-duplicate removal":
             assert docs.count() == docs.select("doc_id").distinct().count()
+
+
+def test_stages_keep_columns_and_texts_apart(spark, odd):
+    import corpus_pipeline
+
+    names = ["score", "language", "probability", "size", "source_size", "target", "taken", "finish", "weight"]
+    docs = spark.read.parquet(f"{odd}/documents.parquet").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    docs = docs.select("*", *(F.concat(F.lit(name), F.xxhash64("text").cast("string")).alias(name) for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), odd).count() == 0
+        docs = corpus_pipeline.materialised(spark, stage(spark, docs, odd), name)
+        for column in names:
+            assert docs.where(F.col(column) != F.concat(F.lit(column), F.xxhash64("text").cast("string"))).isEmpty()
+
+
+def test_different_texts_with_one_id_all_stay(spark, odd):
+    import corpus_pipeline
+
+    # Made-up texts that share no words.
+    texts = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc"]
+    docs = spark.createDataFrame([(1, t) for t in texts] + [(1, texts[0]), (None, texts[1]), (None, "d e f g h i j")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, odd)
+    assert sorted(r.text for r in kept.collect()) == sorted([*texts, "d e f g h i j"])

@@ -36,6 +36,15 @@ def _records(spark, rows):
     return spark.createDataFrame(rows, "conversation long, position long, record string")
 
 
+def test_turns_keep_very_long_texts(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    rows = {"conv_id": [1, 1], "turn": [0, 1], "role": ["user", "assistant"], "text": ["short", "x" * 21_000_000]}
+    pq.write_table(pa.table(rows), tmp_path / "long.parquet")
+    found = chat.conversation_digests(spark.read.parquet(str(tmp_path / "long.parquet"))).first()
+    assert (found.n_turns, found.loss_chars) == (2, 21_000_000)
+
+
 def test_every_layout_becomes_turns(spark):
     # invented chat records, one of each layout
     rows = [
