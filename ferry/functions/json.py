@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 _HAS_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)$"
 
 
+#: The parser gives up on texts of over 20 million characters unless told otherwise.
+WHOLE_TEXTS = {"maxStringLen": str(2**31 - 1)}
+
+
 def trimmed(c: Column | str) -> Column:
     """Text without the white space that JSON allows around a value."""
     return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\n\r"))
@@ -71,4 +75,4 @@ def compact_key(parsed: Column, key_columns: list[str]) -> Column:
 def key_variants(json_text: Column, names: list[str]) -> Column:
     """Parse only the named top-level fields of a JSON object, each as VARIANT."""
     schema = ", ".join(f"`{n}` variant" for n in dict.fromkeys(names))
-    return F.from_json(json_text, schema)
+    return F.from_json(json_text, schema, WHOLE_TEXTS)

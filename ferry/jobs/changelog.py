@@ -275,7 +275,7 @@ def scan_devices(spark: SparkSession, root: str) -> DataFrame:
         "lsn", "xid", "commit_ts", "landed_at",
         C.op_name(F.col("op")).alias("op"),
         F.get_json_object("old_key", "$.device_id").try_cast("bigint").alias("old_device_id"),
-        *C.device_row(F.col("new_row")),
+        *C.device_row(F.when(is_json_object("new_row"), F.col("new_row"))),
         (F.col("new_row").isNull() | is_json_object("new_row")).alias("payload_ok"),
     )
 

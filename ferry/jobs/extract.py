@@ -11,6 +11,7 @@ from ferry.functions.types import type_sql
 from ferry.operators import changes as C
 from ferry.operators import columns as K
 from ferry.operators import rows as R
+from ferry.operators.profiling import even_ranges, minimal_keys
 from ferry.sources.tables import LOCATION_COLUMNS, read_table
 
 # Python's str.strip() white space: ASCII controls, separators and Unicode spaces.
@@ -94,6 +95,16 @@ def latest_reads(df: DataFrame) -> DataFrame:
     return out.select(*[F.col("id") if c == "id" else F.col(f"_w.{c}").alias(c) for c in df.columns])
 
 
+def candidate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """All minimal sets of up to three columns that could serve as upsert key of public.locations."""
+    return minimal_keys(K.strip_metadata(dedupe_extract(spark, root)))
+
+
+def scan_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen id ranges of nearly equal size, to read public.locations in parallel."""
+    return even_ranges(read_table(spark, root, "location_rows"), "id")
+
+
 def dedupe_extract(spark: SparkSession, root: str) -> DataFrame:
     """Repeated reads collapsed to the latest read of each id."""
     return latest_reads(_extract(spark, root))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.json import digits_to_long
+from ferry.operators.messages import rewrite_with_function
+from ferry.operators.rows import load_script
 from ferry.session import scratch_path
 from ferry.sinks.messages import encode_table, write_lines
 from ferry.sources import messages as M
@@ -62,6 +64,26 @@ def transform_message_log(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+#: Keeps rows unless they are explicitly inactive, and tells whether they have tags.
+ACTIVE_WITH_TAGS = """
+def transform(record):
+    if record.get("is_active") is False:
+        return None
+    tags = record.get("tags")
+    return {**record, "hasTags": isinstance(tags, list) and len(tags) > 0}
+"""
+
+
+def transform_message_log_with_script(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged run through column steps and a row function, with schemas that describe the function's output."""
+    function = load_script(ACTIVE_WITH_TAGS)
+    lines, _ = rewrite_with_function(
+        read_table(spark, root, "message_lines"), function, TRANSFORM_DROP, TRANSFORM_RENAME, ["nexusLocationId"], {"name": "varchar(80)"}
+    )
+    write_lines(lines.select(F.col("line_no").alias("seq"), "line", "run_id"), scratch_path(spark, "transformed-messages"), per="run_id")
+    return lines
+
+
 def _latest_records(spark: SparkSession, root: str) -> DataFrame:
     """``(id, w)``: for every id its latest public-locations record, by extraction position over all runs."""
     recs = read_messages(spark, root)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.functions.json import compact_key, is_json_object, key_variants, text_date, text_timestamp
+from ferry.functions.json import WHOLE_TEXTS, compact_key, is_json_object, key_variants, text_date, text_timestamp
 from ferry.session import checkpoint_root
 from ferry.sources.tables import ADDRESS
 
@@ -169,7 +169,7 @@ def location_row(json_text: Column) -> list[Column]:
     to cents, the address a struct and attributes JSON text (a JSON string is
     kept as is).  Absent keys give nulls.
     """
-    j = F.from_json(json_text, _LOCATION_JSON)
+    j = F.from_json(json_text, _LOCATION_JSON, WHOLE_TEXTS)
     out = []
     for f in _LOCATION_JSON.fields:
         c = j[f.name]
@@ -206,7 +206,7 @@ DEVICE_FIELDS = [f.name for f in _DEVICE_JSON.fields]
 
 def device_row(json_text: Column) -> list[Column]:
     """Typed public.devices columns parsed from a JSON row (last_seen as a UTC instant)."""
-    j = F.from_json(json_text, _DEVICE_JSON)
+    j = F.from_json(json_text, _DEVICE_JSON, WHOLE_TEXTS)
     out = []
     for f in _DEVICE_JSON.fields:
         c = j[f.name]
@@ -221,7 +221,7 @@ ARCHIVED_LOCATION_FIELDS = ["id", "location_id", "name", "archived_at"]
 
 def archived_location_row(json_text: Column) -> list[Column]:
     """Typed public_archive.locations columns parsed from a JSON row (archived_at as a UTC instant)."""
-    j = F.from_json(json_text, "id long, location_id string, name string, archived_at string")
+    j = F.from_json(json_text, "id long, location_id string, name string, archived_at string", WHOLE_TEXTS)
     return [(text_timestamp(j[name]) if name == "archived_at" else j[name]).alias(name) for name in ARCHIVED_LOCATION_FIELDS]
 
 
@@ -233,7 +233,7 @@ def json_row(schema: T.StructType) -> Callable[[Column], list[Column]]:
     numbered = T.StructType([T.StructField(f"_{i}", f.dataType) for i, f in enumerate(schema.fields)])
 
     def parse(json_text: Column) -> list[Column]:
-        row = F.from_json(json_text, schema).cast(numbered)
+        row = F.from_json(json_text, schema, WHOLE_TEXTS).cast(numbered)
         return [row[f"_{i}"].alias(f.name) for i, f in enumerate(schema.fields)]
 
     return parse

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.functions.json import WHOLE_TEXTS
+
 STATUS_KEPT = "kept"
 STATUS_FILTERED = "filtered"
 STATUS_RAISED = "raised"
@@ -39,6 +41,7 @@ JSON_READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
+    **WHOLE_TEXTS,
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.functions.json import is_json_object, text_date, text_timestamp, trimmed
+from ferry.functions.json import WHOLE_TEXTS, is_json_object, text_date, text_timestamp, trimmed
 
 KNOWN_TYPES = ("SCHEMA", "RECORD", "STATE", "ACTIVATE_VERSION")
 DEFAULT_STREAM = "__default__"
@@ -21,23 +21,24 @@ DEFAULT_STREAM = "__default__"
 def decode(lines: DataFrame) -> DataFrame:
     """Add envelope columns: ``_blank``, ``_json``, ``_env``, ``_type`` (as written), ``_kind`` (upper), ``_stream``.
 
-    Each line is parsed once; every other column is derived from ``_env``.
+    Each line is parsed once; every other column is derived from ``_env``.  Variants hold neither repeated keys nor
+    texts of many million characters: messages with such have no ``_env`` and are read by :func:`typed_records` from
+    their line.
     """
     text = trimmed("line")
     blank = F.coalesce(F.col("line").rlike(r"^\s*$"), F.lit(True))
     env = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    out = lines.withColumn("_blank", blank).withColumn(
-        "_env", F.when(~F.col("_blank") & is_json_object("line"), env)
-    )
+    out = lines.withColumn("_blank", blank).withColumn("_json", ~F.col("_blank") & is_json_object("line"))
+    out = out.withColumn("_env", F.when(F.col("_json"), env))
+    plain = F.when(F.col("_json") & F.col("_env").isNull(), F.from_json(text, "type string, stream string", WHOLE_TEXTS))
     type_v = F.col("_env")["type"]
     type_text = F.when(F.schema_of_variant(type_v) == "STRING", F.try_variant_get(type_v, "$", "string"))
     stream_v = F.col("_env")["stream"]
     stream = F.when(stream_v.isNotNull() & ~F.is_variant_null(stream_v), F.try_variant_get(stream_v, "$", "string"))
     return (
-        out.withColumn("_json", F.col("_env").isNotNull())
-        .withColumn("_type", type_text)
+        out.withColumn("_type", F.coalesce(type_text, plain["type"]))
         .withColumn("_kind", F.upper(F.col("_type")))
-        .withColumn("_stream", stream)
+        .withColumn("_stream", F.coalesce(stream, plain["stream"]))
     )
 
 
@@ -141,6 +142,17 @@ def typed_field(rec: Column, name: str, dt: T.DataType, as_json_text: bool) -> C
     return F.try_variant_get(rec, path, dt.simpleString())
 
 
+def _typed_text(text: Column, dt: T.DataType, as_json_text: bool) -> Column:
+    """A record's value given as text, as :func:`typed_field` would type it."""
+    if as_json_text or isinstance(dt, T.StringType):
+        return text
+    if isinstance(dt, T.DateType):
+        return text_date(text)
+    if isinstance(dt, T.TimestampType):
+        return text_timestamp(text)
+    return F.from_json(text, dt, WHOLE_TEXTS) if isinstance(dt, T.ArrayType) else text.try_cast(dt)
+
+
 def typed_records(decoded: DataFrame, stream: str, schema: T.StructType | None = None, objects: set[str] | None = None) -> DataFrame:
     """RECORD rows of ``stream`` typed by its declared schema (derived from its SCHEMA messages)."""
     if schema is None:
@@ -148,9 +160,17 @@ def typed_records(decoded: DataFrame, stream: str, schema: T.StructType | None =
     objects = objects or set()
     rec = F.col("_env")["record"]
     recs = decoded.where((F.col("_kind") == "RECORD") & (stream_name() == stream))
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    numbered = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(schema.fields))])
+    line = F.from_json(trimmed("line"), T.StructType([T.StructField("record", texts)]), WHOLE_TEXTS)["record"].cast(numbered)
     return recs.select(
         "run_id", "line_no",
-        *[typed_field(rec, f.name, f.dataType, f.name in objects).alias(f.name) for f in schema.fields],
+        *[
+            F.when(F.col("_env").isNotNull(), typed_field(rec, f.name, f.dataType, f.name in objects))
+            .otherwise(_typed_text(line[f"_{i}"], f.dataType, f.name in objects))
+            .alias(f.name)
+            for i, f in enumerate(schema.fields)
+        ],
     )
 
 
@@ -239,7 +259,7 @@ def rewrite(decoded: DataFrame, drop: list[str], renames: dict[str, str], strip_
         )
 
     rewritten = _object_text(_member_texts(trimmed("line")), everything, same, swap)
-    line = F.when(~F.col("_json"), trimmed("line")).when(
+    line = F.when(F.col("_env").isNull(), trimmed("line")).when(
         kind.isin("RECORD", "SCHEMA"), rewritten
     ).otherwise(trimmed("line"))
     return decoded.where(~F.col("_blank")).select("run_id", "line_no", line.alias("line"))
