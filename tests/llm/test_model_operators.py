@@ -145,6 +145,7 @@ def _small_network() -> tuple[Network, np.ndarray, np.ndarray]:
     random = np.random.default_rng(3)
     network = Network(random.integers(0, 9, (21, 21)), width=4, hidden=6, window=32)
     network.weights = {name: x.astype(float) + random.standard_normal(x.shape) * 0.2 for name, x in network.weights.items()}
+    network.class_bias, network.member_bias = network.class_bias.astype(float), network.member_bias.astype(float)
     ids, _, predicted = windows([random.integers(0, 20, 50), random.integers(0, 20, 5)], 20)
     return network, ids, predicted
 
@@ -170,11 +171,11 @@ def test_gradients_equal_differences():
     for name, gradient in gradients.items():
         at = np.unravel_index(np.argmax(np.abs(gradient)), gradient.shape)
         values = []
-        for step in (1e-4, -2e-4):
+        for step in (1e-3, -2e-3):
             network.weights[name][at] += step
             values.append(network.run(ids, predicted)[0].sum() / predicted.sum())
-        network.weights[name][at] += 1e-4
-        assert gradient[at] == pytest.approx((values[0] - values[1]) / 2e-4, rel=0.02), name
+        network.weights[name][at] += 1e-3
+        assert gradient[at] == pytest.approx((values[0] - values[1]) / 2e-3, rel=0.02), name
 
 
 def test_scores_equal_plain_word_counts_and_training_lowers_the_surprise_of_new_texts(spark):
