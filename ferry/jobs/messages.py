@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ferry.functions.json import digits_to_long
 from ferry.operators.messages import rewrite_with_function
+from ferry.operators.replay import replay
 from ferry.operators.rows import load_script
 from ferry.session import scratch_path
 from ferry.sinks.messages import encode_table, write_lines
@@ -84,6 +85,23 @@ def transform_message_log_with_script(spark: SparkSession, root: str) -> DataFra
     return lines
 
 
+#: The columns that identify a row, whichever of them a stream has.
+REPLAY_KEY = ["id", "device_id", "warehouse_id", "productCode", "invoiceId", "lineNo"]
+
+
+def replay_message_logs(spark: SparkSession, root: str) -> DataFrame:
+    """All logged runs loaded by key, one folder per stream, with deletes; records without a usable key are set aside."""
+    from ferry.sinks.table import VersionedTable
+
+    kept, aside = replay(
+        read_table(spark, root, "message_lines"), REPLAY_KEY, {"sku": "productCode"}, {"currency": "varchar(3)"}, {"currency": 3}
+    )
+    aside.write.parquet(scratch_path(spark, "replay-rejects"))
+    table = VersionedTable(spark, scratch_path(spark, "replayed-streams"))
+    table.overwrite(kept, partition_by=["stream"])
+    return table.read().select("stream", "key", "row", "run_id", "line_no")
+
+
 def _latest_records(spark: SparkSession, root: str) -> DataFrame:
     """``(id, w)``: for every id its latest public-locations record, by extraction position over all runs."""
     recs = read_messages(spark, root)

@@ -76,3 +76,22 @@ def totals_up_to_markers(
         (F.coalesce(F.col("_cc"), F.lit(0)) + F.col("_rc")).alias("count_le"),
         F.greatest(F.col("_cm"), F.col("_rm")).alias("last_le"),
     )
+
+
+def carry_forward(df: DataFrame, group: str, pos: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Fill ``value`` with the latest one that is not null at or before each row's ``pos`` in its ``group``.
+
+    Rows are range-partitioned by group and position, so a group that holds most rows is split across tasks; what the
+    partitions before leave to each one comes from a table with one row per partition and group.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, pos).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    given = F.when(F.col(value).isNotNull(), F.struct(F.col(pos).alias("pos"), F.col(value).alias("value")))
+    latest = ranged.groupBy("_part", group).agg(F.max(given).alias("_latest"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = latest.select("_part", group, F.max("_latest").over(earlier).alias("_carried"))
+    within = Window.partitionBy("_part", group).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    filled = ranged.withColumn("_own", F.last(value, ignorenulls=True).over(within)).join(F.broadcast(carried), ["_part", group])
+    return filled.withColumn(value, F.coalesce("_own", "_carried.value")).select(*df.columns)
