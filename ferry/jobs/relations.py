@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from ferry.jobs.changelog import SOURCE_KEYS, live_rows_of_all_streams
 from ferry.operators import moves
+from ferry.operators.columns import strip_metadata
+from ferry.operators.matching import meaning, suggested_pairs
 from ferry.operators.references import column_values, load_layers, shared_values
+from ferry.session import checkpoint_root
 from ferry.sources.tables import read_table
 
 SNAPSHOT_LANDED_BY = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
@@ -51,6 +54,25 @@ def load_order(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def suggest_column_map(spark: SparkSession, root: str) -> DataFrame:
+    """Which field of the logged public.locations rows each column of the extract holds, by values alone.
+
+    Values are brought together once for all pairs; only counts per pair of columns reach the session.
+    """
+    checkpoint_root(spark)
+    written = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    side = lambda df, name, row: df.select(F.lit("").alias("schema_name"), F.lit(name).alias("table_name"), row.alias("row"))
+    extract = strip_metadata(read_table(spark, root, "location_rows"))
+    logged = read_table(spark, root, "change_log").where("schema_name = 'public' AND table_name = 'locations' AND new_row IS NOT NULL")
+    rows = side(extract, "column", F.to_json(F.struct(*extract.columns), written)).unionByName(side(logged, "field", F.col("new_row")))
+    values = column_values(rows, meaning).checkpoint()
+    sizes = {(r.table_name, r.column): r.n for r in values.groupBy("table_name", "column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    common = {(r.column, r.ref_column): r.n_contained for r in shared_values(values).where("table_name = 'column'").collect()}
+    columns = {c: sizes.get(("column", c), 0) for c in extract.columns}
+    fields = {f: n for (side_name, f), n in sizes.items() if side_name == "field"}
+    return spark.createDataFrame(suggested_pairs(columns, fields, common), "column string, field string, overlap double, doubtful boolean")
+
+
 def key_change_chains(spark: SparkSession, root: str) -> DataFrame:
     """Rows of all replicated tables that now stand under another key than before, or came back to it."""
     return moves.key_chains(read_table(spark, root, "change_log"), SOURCE_KEYS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,19 +24,23 @@ HELD_VALUES = 200_000
 COLUMN = ("schema_name", "table_name", "column")
 
 
+def digested(key: str) -> str:
+    """A long key as a digest behind its first letter, so that long values cross no shuffle."""
+    return key if len(key) <= LONGEST_VALUE else "h" + key[0] + hashlib.sha256(key.encode("utf-8", "surrogatepass")).hexdigest()
+
+
 def comparable(value) -> str | None:
     """A text or whole number as a key that keeps both apart; null for everything else."""
     if isinstance(value, bool) or not isinstance(value, (str, int)):
         return None
-    text = ("n" if isinstance(value, int) else "t") + str(value)
-    return text if len(text) <= LONGEST_VALUE else "d" + text[0] + hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+    return digested(("n" if isinstance(value, int) else "t") + str(value))
 
 
-def column_values(rows: DataFrame) -> DataFrame:
+def column_values(rows: DataFrame, key_of: Callable[[object], str | None] = comparable) -> DataFrame:
     """Distinct ``(schema_name, table_name, column, value)`` of JSON objects in ``row``.
 
-    ``value`` is the key of :func:`comparable`.  Numbers written with a fraction or exponent, booleans, lists, objects
-    and nulls are left out, as are rows that are no JSON object.
+    ``value`` is what ``key_of`` makes of a value.  Values without a key are left out, by default numbers written with a
+    fraction or exponent, booleans, lists, objects and nulls; so are rows that are no JSON object.
     """
     ship_library()
 
@@ -55,7 +59,7 @@ def column_values(rows: DataFrame) -> DataFrame:
                 except ValueError:
                     continue
                 for name, value in row.items() if isinstance(row, dict) else ():
-                    if (key := comparable(value)) is not None:
+                    if (key := key_of(value)) is not None:
                         held.add((schema, table, name, key))
             if len(held) > HELD_VALUES:
                 yield passed_on()
