@@ -137,7 +137,7 @@ def test_windows_predict_every_token_once():
     for number, text in enumerate(texts):
         wanted = ids[:, 2:][owner == number][predicted[owner == number]]
         assert wanted.tolist() == [*text.tolist(), 999]
-    inside = ids[-1]
+    inside = ids[-2]
     assert (np.diff(inside[:10]) == 1).all()
 
 
