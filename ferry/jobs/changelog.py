@@ -334,6 +334,37 @@ FROM d GROUP BY ALL
 """
 
 
+SILENCE = dt.timedelta(days=14)
+LATENESS = dt.timedelta(days=7)
+
+
+def device_activity(log: DataFrame) -> DataFrame:
+    """Changes of public.devices by device without their payloads; ``usable`` is null for rows of other tables."""
+    device = (F.col("schema_name") == "public") & (F.col("table_name") == "devices")
+    keyed = C.with_change_key(log, DEVICE_KEYS)
+    return keyed.select(
+        F.get_json_object("key", "$.device_id").try_cast("bigint").alias("device_id"),
+        "lsn", "commit_ts", "op", "landed_at", "source_file",
+        F.when(device, C.quarantine_reason(DEVICE_KEYS).isNull()).alias("usable"),
+    )
+
+
+def silent_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices without a change for 14 days, found by a checkpointed stream over the landing log."""
+    from ferry.session import scratch_path
+    from ferry.sinks.table import VersionedTable
+    from ferry.streaming.jobs import read_landing
+    from ferry.streaming.silence import run_silence_reports
+
+    work = scratch_path(spark, "silent_devices")
+    reports = VersionedTable(spark, f"{work}/reports")
+    run_silence_reports(
+        device_activity(read_landing(spark, root, "change_log")), "device_id", reports,
+        VersionedTable(spark, f"{work}/memory"), f"{work}/checkpoint", SILENCE, LATENESS,
+    )
+    return reports.read()
+
+
 def infer_payload_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each table's row schema inferred from all its new_row payloads, folded to JSON kinds."""
     return payload_schema(_log(spark, root))
@@ -530,3 +561,22 @@ SELECT 'completed' AS status,
        'LOG_BASED' AS replication_method_used, CAST(NULL AS VARCHAR) AS error,
        (SELECT count(*) FROM w WHERE op = 'D') AS keys_deleted
 """
+
+SILENT_DEVICES_SQL = f"""
+WITH d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lsn ORDER BY landed_at, source_file, new_row IS NULL) rn
+                 FROM change_log WHERE schema_name = 'public' AND table_name = 'devices') WHERE rn = 1),
+k AS (
+  SELECT lsn, commit_ts, op, landed_at, {_key_sql('new_row')} AS new_key, {_key_sql('old_key')} AS previous_key FROM d),
+c AS (
+  SELECT lsn, commit_ts, op,
+         TRY_CAST(json_extract_string(CASE op WHEN 'D' THEN previous_key ELSE new_key END, '$.device_id') AS BIGINT) AS device_id
+  FROM k
+  WHERE op IN ('I', 'U', 'D') AND (op = 'D' OR new_key IS NOT NULL) AND (op = 'I' OR previous_key IS NOT NULL)
+    AND landed_at <= commit_ts + INTERVAL 7 DAY),
+l AS (SELECT device_id, commit_ts, max(lsn) AS lsn, arg_max(op, lsn) AS op FROM c WHERE device_id IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, lead(commit_ts) OVER (PARTITION BY device_id ORDER BY commit_ts) AS following FROM l)
+SELECT device_id, commit_ts AS silent_since, lsn FROM n
+WHERE op <> 'D' AND (following IS NULL OR following > commit_ts + INTERVAL 14 DAY)
+  AND (SELECT max(landed_at) FROM change_log) > commit_ts + INTERVAL 21 DAY
+"""
