@@ -30,7 +30,6 @@ from ferry.sinks.table import (
     conform_to,
     merged_schema,
     null_key,
-    upsert_contents,
     winners_by_key,
 )
 
@@ -225,29 +224,16 @@ def run_every(runs: Mapping[str, Callable[[], RunReport]]) -> dict[str, RunRepor
 # --------------------------------------------------------------- full table
 
 
-def _with_snapshot(current: DataFrame | None, winners: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Current rows with the snapshot's rows put in by key.
+def _snapshot_rows(current: DataFrame | None, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The snapshot's rows as they are stored.
 
-    Where changes from a log were applied before, rows keep the position that was applied to their key and other
-    keys keep their delete markers, so that an older change arriving later has no effect.
+    Where changes from a log were applied before, rows keep the position that was applied to their key, so that an
+    older change arriving later has no effect.
     """
     if current is None or APPLIED_LSN not in current.columns:
-        return upsert_contents(_live(current, winners.schema), winners, key)
+        return winners
     stored = current.select(*[_q(k) for k in key], APPLIED_LSN)
-    return upsert_contents(current, winners.join(stored, list(key), "left").withColumn(DELETED, F.lit(False)), key)
-
-
-def _live(current: DataFrame | None, schema: T.StructType) -> DataFrame:
-    """Current rows of the touched buckets without change-tracking columns (an empty frame if none)."""
-    if current is None:
-        return _empty_like(schema)
-    if DELETED in current.columns:
-        current = current.where(~F.coalesce(F.col(DELETED), F.lit(False)))
-    return current.select(*[c for c in current.columns if c not in (APPLIED_LSN, DELETED)])
-
-
-def _empty_like(schema: T.StructType) -> DataFrame:
-    return SparkSession.getActiveSession().createDataFrame([], schema)
+    return winners.join(stored, list(key), "left").withColumn(DELETED, F.lit(False))
 
 
 def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) -> RunReport:
@@ -286,9 +272,9 @@ def full_table_sync(source: DataFrame, table: VersionedTable, spec: SyncSpec) ->
             order = ORDER if ORDER in batch.columns else None
             winners = winners_by_key(batch.select(*_visible(batch), *([ORDER] if order else [])), prep.key, order)
             winners = winners.checkpoint(eager=True)
-            table.keyed_rewrite(
+            table.put_rows(
                 winners.select(*prep.key), prep.key,
-                lambda current: (_with_snapshot(current, winners, prep.key), None), set_aside=report.rejects,
+                lambda current: (_snapshot_rows(current, winners, prep.key), None), set_aside=report.rejects,
             )
         report.rows_read = int(read_obs.get.get("n", 0))
         report.rows_upserted = int(write_obs.get.get("n", 0))
@@ -441,7 +427,7 @@ def shape_changes(parsed: DataFrame, cs: ChangeStream, spec: SyncSpec) -> tuple[
 
 
 def merge_rows(current: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """New table contents after applying shaped change rows, and the deletes that removed a live row.
+    """The shaped change rows that take effect, and the deletes among them that remove a live row.
 
     A row replaces the stored one only if its position is newer than the one
     already applied to that key, so late and repeated changes have no effect.
@@ -457,7 +443,7 @@ def merge_rows(current: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple
         F.col("_stored").isNull() | (F.col(APPLIED_LSN) > F.col("_stored"))
     )
     removed_live = winners.where(F.col(DELETED) & F.col("_there") & ~F.col("_gone"))
-    return upsert_contents(cur, winners.drop("_there", "_stored", "_gone"), key), removed_live
+    return winners.drop("_there", "_stored", "_gone"), removed_live
 
 
 def log_based_sync(
@@ -540,18 +526,18 @@ def log_based_sync(
                 bookmark["positions"] = [*saved.get("positions", []), folder]
         commit = {"bookmark": {bookmark_key: bookmark}, "batch": batch, "set_aside": report.rejects}
 
-        def build(current):
+        def choose(current):
             if current is None:
-                current = shaped.limit(0)
-            contents, removed = merge_rows(current, shaped, key)
-            return contents, removed.count() if hard_delete else 0
+                return shaped, 0
+            effective, removed = merge_rows(current, shaped, key)
+            return effective, removed.count() if hard_delete else 0
 
         if mode == "append":
             table.append(shaped.select(*_visible(shaped)), **commit)
         elif mode == "overwrite":
             table.overwrite(shaped, **commit)
         else:
-            report.rows_deleted = int(table.keyed_rewrite(shaped.select(*[_q(k) for k in key]), key, build, **commit))
+            report.rows_deleted = int(table.put_rows(shaped.select(*[_q(k) for k in key]), key, choose, **commit))
         if hard_delete and keyed:
             report.keys_deleted = shaped.where(F.col(DELETED)).count()
         report.rows_read = int(stats["n"] or 0)

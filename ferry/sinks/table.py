@@ -9,16 +9,19 @@ a failed or interrupted write leaves the previous version readable.  Data,
 bookmark and batch ids therefore change together or not at all.
 
 Appends add a folder without rewriting old ones; overwrites publish a single
-new folder.  Keyed writes (upserts and change merges) keep the table in hash
-buckets of the key: a run reads and rewrites only the buckets its batch
-touches, so its cost follows the batch rather than the table.  Tables fed by
-change logs keep two hidden columns, the applied log position per key and a
-delete marker, so a late or repeated change never overrides a newer one.
+new folder.  Keyed writes (upserts and change merges) add a delta folder with
+the batch's rows only, and reads let the newest delta row of a key replace all
+older rows of that key.  Once the deltas are many, or large against the table,
+the next keyed write folds them into the table's hash buckets, so that over
+time a run writes in proportion to its batch.  Tables fed by change logs keep
+two hidden columns, the applied log position per key and a delete marker, so a
+late or repeated change never overrides a newer one.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -31,6 +34,12 @@ APPLIED_LSN = "_ferry_lsn"
 BUCKET = "_ferry_bucket"
 DELETED = "_ferry_deleted"
 HIDDEN = (APPLIED_LSN, DELETED)
+DELTA = "_ferry_delta"  # the version that wrote a delta row
+
+#: Deltas are folded in when there are so many, or when they hold this share of the table's bytes.
+MOST_DELTAS = 16
+DELTA_SHARE = 0.25
+BUCKET_BYTES = 256 << 20
 
 
 class CommitConflict(RuntimeError):
@@ -145,6 +154,35 @@ class VersionedTable:
                     paths += ps
         return paths
 
+    def _bytes(self, paths: Sequence[str]) -> int:
+        return sum(self._fs.getContentSummary(self._Path(p)).getLength() for p in paths if self._fs.exists(self._Path(p)))
+
+    def _rows(self, commit: Commit, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Stored rows, hidden columns included, with deltas merged in; of the given buckets, where a table has them."""
+        paths = self._paths(commit, buckets)
+        reader = self.spark.read.schema(commit.schema)
+        if commit.info.get("partition_by"):
+            reader = reader.option("basePath", commit.data[0])
+        rows = reader.parquet(*paths) if paths else self.spark.createDataFrame([], commit.schema)
+        b = self._bucketing(commit)
+        if not b or not b.get("deltas"):
+            return rows
+        written = self.spark.read.schema(T.StructType([*commit.schema.fields, T.StructField(DELTA, T.LongType())])).parquet(*b["deltas"])
+        if len(b["deltas"]) > 1:
+            rest = [c for c in commit.schema.names if c not in b["key"]]
+            newest = written.groupBy(*[F.col(f"`{k}`") for k in b["key"]]).agg(
+                F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), DELTA).alias("_newest")
+            )
+            written = newest.select(*[F.col(f"`{c}`") if c in b["key"] else F.col("_newest")[c].alias(c) for c in commit.schema.names])
+        return upsert_contents(rows, written.select(*[F.col(f"`{c}`") for c in commit.schema.names]), b["key"])
+
+    def _bucketed(self, rows: DataFrame, key: Sequence[str], size: int) -> dict:
+        """Write a whole table in buckets; ``size``, in bytes, tells how many it needs."""
+        n = max(self.default_buckets(), math.ceil(size / BUCKET_BYTES))
+        written = self._write_bucketed(rows, key, n)
+        return {"bucketed": {"n": n, "key": list(key), "paths": {str(k): [v] for k, v in written.items()},
+                             "bytes": self._bytes(list(written.values()))}}
+
     def _written_buckets(self, folder: str) -> dict[int, str]:
         out = {}
         p = self._Path(folder)
@@ -158,7 +196,8 @@ class VersionedTable:
 
     def _write_bucketed(self, df: DataFrame, key: Sequence[str], n: int) -> dict[int, str]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        df.withColumn(BUCKET, bucket_of(key, n)).write.partitionBy(BUCKET).parquet(folder)
+        # Rebalancing puts a bucket's rows together, few files each, and splits buckets that are too large for a task.
+        df.withColumn(BUCKET, bucket_of(key, n)).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
         return self._written_buckets(folder)
 
     def keyed_rewrite(self, batch_keys: DataFrame, key: Sequence[str], build, bookmark=None, batch=None,
@@ -172,6 +211,7 @@ class VersionedTable:
         ``bucket_by`` (default ``key``) names the columns that choose the bucket.
         """
         key = list(bucket_by or key)
+        self.fold()
         base = self.current()
         b = self._bucketing(base)
         convert = base is None or bool(base.data) or not b or list(b["key"]) != list(key)
@@ -196,6 +236,40 @@ class VersionedTable:
         self._publish(commit)
         return extra
 
+    def put_rows(self, batch_keys: DataFrame, key: Sequence[str], choose, bookmark=None, batch=None,
+                 set_aside: dict[str, str] | None = None):
+        """Add rows or replace the stored ones of their key, in one commit that writes little more than these rows.
+
+        ``choose(current)`` receives all stored rows that may share a key with ``batch_keys``, hidden columns included,
+        or None if there is no table.  It returns ``(rows, extra)``: at most one row a key, and a value to hand back.
+        """
+        base = self.current()
+        b = self._bucketing(base)
+        ready = b is not None and not base.data and list(b["key"]) == list(key)
+        deltas = list(b.get("deltas", [])) if ready else []
+        if not ready or len(deltas) >= MOST_DELTAS or b.get("delta_bytes", 0) > DELTA_SHARE * b.get("bytes", 0):
+            current = None if base is None else self._rows(base)
+            rows, extra = choose(current)
+            contents = rows if current is None else upsert_contents(current, rows, key)
+            size = self._bytes([*self._paths(base), *deltas]) if base is not None else 0
+            self._publish(self._derive(base, [], contents.schema, bookmark, batch, self._bucketed(contents, key, size), set_aside))
+            return extra
+        touched = sorted(r[0] for r in batch_keys.select(bucket_of(key, b["n"])).distinct().collect())
+        rows, extra = choose(self._rows(base, touched))
+        schema = merged_schema(base.schema, rows.schema)
+        folder = self._write_data(conform_to(rows, schema).withColumn(DELTA, F.lit(base.version + 1).cast("long")))
+        b = dict(b, deltas=[*deltas, folder], delta_bytes=b.get("delta_bytes", 0) + self._bytes([folder]))
+        self._publish(self._derive(base, [], schema, bookmark, batch, {"bucketed": b}, set_aside))
+        return extra
+
+    def fold(self) -> None:
+        """Write the rows of all deltas into the table's buckets; no row changes."""
+        base = self.current()
+        b = self._bucketing(base)
+        if b and b.get("deltas"):
+            size = self._bytes([*self._paths(base), *b["deltas"]])
+            self._publish(self._derive(base, [], base.schema, None, None, self._bucketed(self._rows(base), b["key"], size)))
+
     def _write_data(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
@@ -208,14 +282,7 @@ class VersionedTable:
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        paths = self._paths(cur)
-        if paths:
-            reader = self.spark.read.schema(cur.schema)
-            if cur.info.get("partition_by"):
-                reader = reader.option("basePath", cur.data[0])
-            df = reader.parquet(*paths)
-        else:
-            df = self.spark.createDataFrame([], cur.schema)
+        df = self._rows(cur)
         if with_hidden:
             return df
         if DELETED in df.columns:
@@ -262,6 +329,7 @@ class VersionedTable:
     def append(self, df: DataFrame, bookmark: dict | None = None, batch: tuple[str, int] | None = None, info=None,
                set_aside: dict[str, str] | None = None) -> Commit:
         """Add rows, matching columns by name; new columns become nullable, missing ones null."""
+        self.fold()  # rows that are added now must not give way to older deltas
         base = self.current()
         if base is None:
             return self.overwrite(df, bookmark, batch, info, set_aside=set_aside)

@@ -119,15 +119,40 @@ def test_versioned_table_commits_are_exclusive(spark, small):
         table._publish(Commit(1, [], SCHEMAS["dest_locations"]))
 
 
-def test_keyed_writes_rewrite_only_touched_buckets(spark, small):
+def test_keyed_writes_follow_the_batch_and_folding_changes_no_row(spark, small):
     table = S.destination(spark, small)
     extract = read_table(spark, small, "location_rows")
     full_table_sync(extract, table, S.UPSERT_SPEC)
-    before = table.current().info["bucketed"]["paths"]
+    before = table.current().info["bucketed"]
     one = extract.orderBy("id", "_sdc_sequence").limit(1)
-    full_table_sync(one, table, S.UPSERT_SPEC)
-    after = table.current().info["bucketed"]["paths"]
-    changed = [k for k in set(before) | set(after) if before.get(k) != after.get(k)]
-    assert len(changed) == 1
+    full_table_sync(one.withColumn("name", F.lit("first")), table, S.UPSERT_SPEC)
+    full_table_sync(one.withColumn("name", F.lit("second")), table, S.UPSERT_SPEC)
+    after = table.current().info["bucketed"]
+    assert after["paths"] == before["paths"]
+    files = [f for folder in after["deltas"] for f in glob.glob(f"{folder}/*.parquet".removeprefix("file:"))]
+    assert len(after["deltas"]) == 2 and len(files) <= 4
+    assert after["delta_bytes"] < before["bytes"] / 10
     assert table.read().count() == read_table(spark, small, "dest_locations").select("id").union(
         extract.select("id")).distinct().count()
+    assert table.read().where(F.col("id") == one.first()["id"]).first()["name"] == "second"
+    merged = rows(table.read())
+    table.fold()
+    assert "deltas" not in table.current().info["bucketed"]
+    assert rows(table.read()) == merged
+
+
+def test_many_keyed_writes_are_folded_in_and_appended_rows_outlive_older_deltas(spark, monkeypatch):
+    monkeypatch.setattr("ferry.sinks.table.MOST_DELTAS", 2)
+    monkeypatch.setattr("ferry.sinks.table.DELTA_SHARE", 100)
+    table = VersionedTable(spark, scratch_path(spark, "t"))
+    want, deltas = {}, []
+    for i in range(6):
+        batch = {k: i for k in range(i, 10, i + 1)}
+        want.update(batch)
+        new = spark.createDataFrame(list(batch.items()), "id int, v int")
+        table.put_rows(new.select("id"), ["id"], lambda current: (new, None))
+        deltas.append(len(table.current().info["bucketed"].get("deltas", [])))
+        assert dict(map(tuple, table.read().collect())) == want
+    assert deltas == [0, 1, 2, 0, 1, 2]
+    table.append(spark.createDataFrame([(5, 99)], "id int, v int"))
+    assert sorted(map(tuple, table.read().collect())) == sorted([*want.items(), (5, 99)])
