@@ -35,6 +35,8 @@ from ferry.sinks.table import (
 
 ORDER = "_ferry_order"
 HIDDEN_PREFIX = "_ferry_"
+#: Folders of read positions are merged when there would be so many.
+MOST_POSITION_FOLDERS = 8
 REJECTED_LSN = "_sdc_lsn"  # the log position of a rejected change
 
 
@@ -446,6 +448,48 @@ def merge_rows(current: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple
     return winners.drop("_there", "_stored", "_gone"), removed_live
 
 
+_LANDINGS = "landed_at timestamp, n long, mark long"
+
+
+def landing_counts(rows: DataFrame) -> DataFrame:
+    """How many rows landed at which time, with a check sum of their positions."""
+    return rows.groupBy("landed_at").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("lsn").alias("mark"))
+
+
+def unread_changes(rows: DataFrame, saved: Mapping, landings: DataFrame) -> DataFrame:
+    """Changes at positions that no earlier run has read, without reading the log's past.
+
+    ``landings`` are the log's :func:`landing_counts`, and ``saved`` names those of the run before.  New rows are where
+    these differ, so the log is read from the earliest such time on, and what else landed since is told apart by its
+    position.
+    """
+    spark = rows.sparkSession
+    if saved.get("landings"):
+        known = spark.read.schema(_LANDINGS).parquet(saved["landings"])
+        same = [landings[c].eqNullSafe(known[c]) for c in known.columns]
+        differs = landings.join(known, same, "left_anti")
+        since = differs.agg(F.min(F.unix_micros("landed_at")).alias("at"), F.count_if(F.col("landed_at").isNull()).alias("nulls")).first()
+        undated = F.col("landed_at").isNull() if since.nulls else F.lit(False)
+        dated = F.lit(False) if since.at is None else F.col("landed_at") >= F.timestamp_micros(F.lit(since.at))
+        rows = rows.where(dated | undated)
+    lowest = rows.agg(F.min("lsn")).first()[0]
+    if lowest is None or lowest > saved["lsn"]:
+        return rows
+    seen = spark.read.schema("lsn long").parquet(*saved["positions"]).where(F.col("lsn") >= lowest)
+    return rows.join(seen, "lsn", "left_anti")
+
+
+def remember_positions(positions: DataFrame, saved: Sequence[str], root: str) -> list[str]:
+    """Write the positions that a run has read; returns the folders that hold all of them, of which there are few."""
+    folder = f"{root}/{uuid.uuid4().hex}"
+    if len(saved) + 1 < MOST_POSITION_FOLDERS:
+        positions.write.parquet(folder)
+        return [*saved, folder]
+    earlier = positions.sparkSession.read.schema("lsn long").parquet(*saved)
+    earlier.unionByName(positions).repartitionByRange("lsn").sortWithinPartitions("lsn").write.parquet(folder)
+    return [folder]
+
+
 def log_based_sync(
     log: DataFrame,
     table: VersionedTable,
@@ -464,10 +508,11 @@ def log_based_sync(
     Overwrite mode reads the whole log again and replaces the table with the
     outcome, so that a run without new changes does not empty it.
 
-    The bookmark records the highest position read (``lsn``) and the folders
-    that hold all positions read so far.  The next run reads every change above
-    that position, and below it the ones not read before, so changes that land
-    late are still applied and redeliveries are not read again.  Truncates, bad
+    The bookmark records the highest position read (``lsn``), the folders that
+    hold all positions read so far, and how many rows had landed at which time.
+    The next run reads only from the earliest time on at which more have landed,
+    and there only positions not read before, so changes that land late are
+    still applied and redeliveries are not read again.  Truncates, bad
     payloads and keyless changes are set aside as ``quarantine``, rows that
     fail on the way under the kind of their failure.
 
@@ -485,12 +530,13 @@ def log_based_sync(
     rows = C.of_table(log, cs.schema_name, cs.table_name)
     if table.has_applied(batch):
         return RunReport(status="completed", replication_method_used="LOG_BASED", lsn_end=saved.get("lsn"))
-    if resume and saved.get("positions"):
-        seen = spark.read.schema("lsn long").parquet(*saved["positions"])
-        late = rows.where(F.col("lsn") <= saved["lsn"]).join(seen, "lsn", "left_anti")
-        rows = rows.where(F.col("lsn") > saved["lsn"]).unionByName(late)
     report = RunReport(status="failed", replication_method_used="LOG_BASED")
     try:
+        if resume:
+            landings = f"{table.path}/_landings/{uuid.uuid4().hex}"
+            landing_counts(rows).write.parquet(landings)
+            if saved.get("positions"):
+                rows = unread_changes(rows, saved, spark.read.schema(_LANDINGS).parquet(landings))
         if spec is not None:
             spec.function()
         first = C.first_deliveries(rows, with_count=True)
@@ -521,9 +567,8 @@ def log_based_sync(
         if stats["lsn"] is not None:
             bookmark["lsn"] = max(int(stats["lsn"]), int(saved.get("lsn") or 0))
             if resume:
-                folder = f"{table.path}/_positions/{uuid.uuid4().hex}"
-                classified.select("lsn").write.parquet(folder)
-                bookmark["positions"] = [*saved.get("positions", []), folder]
+                bookmark["positions"] = remember_positions(classified.select("lsn"), saved.get("positions", []), f"{table.path}/_positions")
+                bookmark["landings"] = landings
         commit = {"bookmark": {bookmark_key: bookmark}, "batch": batch, "set_aside": report.rejects}
 
         def choose(current):

@@ -7,12 +7,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferry.jobs.changelog import SOURCE_KEYS
 from ferry.jobs.requests import change_streams
 from ferry.jobs.sync import INVOICE_LINES, INVOICE_SPEC, LOCATIONS, STOCK_LEVELS, STOCK_SPEC
 from ferry.operators.changes import with_next_change
-from ferry.plans.sync import SyncSpec, log_based_sync, preview
+from ferry.plans.sync import SyncSpec, landing_counts, log_based_sync, preview, unread_changes
 from ferry.session import scratch_path
 from ferry.sinks.table import VersionedTable
 
@@ -128,3 +129,31 @@ def test_requests_reach_every_table_of_the_log(spark):
     log_based_sync(_log(spark, archived, (1, "I", row)), table, archived, spec=SyncSpec(stream=archived.stream, emit_method="overwrite"))
     got = table.read().selectExpr("id", "location_id", "name", "unix_millis(archived_at) AS at").first()
     assert tuple(got) == (7, "u", "Annex", 1790858860500)
+
+
+def test_resumed_runs_read_from_the_first_new_landing_on(spark, tmp_path):
+    whole = _log(spark, STOCK_LEVELS, *((n, "I", _stock(n, "a")) for n in range(1, 13)))
+    # Position 2 lands late, together with position 9.
+    whole = whole.withColumn("landed_at", F.when(F.col("lsn") == 2, F.lit(DAY + dt.timedelta(hours=9))).otherwise(F.col("landed_at")))
+    whole.write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    landing_counts(log.where("lsn <> 2 AND lsn < 10")).write.parquet(str(tmp_path / "landings"))
+    log.where("lsn <> 2 AND lsn < 10").select("lsn").write.parquet(str(tmp_path / "positions"))
+    saved = {"lsn": 9, "landings": str(tmp_path / "landings"), "positions": [str(tmp_path / "positions")]}
+    unread = unread_changes(log, saved, landing_counts(log))
+    assert sorted(r.lsn for r in unread.collect()) == [2, 10, 11, 12]
+    plan = unread.sparkSession._jvm.PythonSQLUtils.explainString(unread._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(landed_at,2026-10-01" in plan
+
+
+def test_many_resumed_runs_keep_few_folders_and_read_each_change_once(spark):
+    table = _table(spark)
+    changes = [(n, "I", _stock(n % 4, "a", n)) for n in range(1, 11)]
+    order = [3, 1, 2, 5, 4, 10, 6, 9, 8, 7]
+    reports = []
+    for n in range(1, 11):
+        landed = [changes[i - 1] for i in order[:n]]
+        reports.append(log_based_sync(_log(spark, STOCK_LEVELS, *landed), table, STOCK_LEVELS, spec=SyncSpec(emit_method="append")))
+    assert [r.rows_read for r in reports] == [1] * 10
+    assert len(reports[-1].bookmark["positions"]) < 8
+    assert sorted(r.qty for r in table.read().collect()) == list(range(1, 11))
