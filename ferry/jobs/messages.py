@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.json import digits_to_long
 from ferry.operators.messages import rewrite_with_function
 from ferry.operators.replay import replay
 from ferry.operators.rows import load_script
-from ferry.session import scratch_path
+from ferry.session import exact_names, scratch_path
 from ferry.sinks.messages import encode_table, write_lines
 from ferry.sources import messages as M
 from ferry.sources.tables import read_table
@@ -147,18 +147,20 @@ def streaming_message_transform(spark: SparkSession, root: str) -> DataFrame:
 def split_message_log_by_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every logged run split into one typed table per stream, each written to its own folder.
 
-    Returns one row per stream: its typed columns and the number of records landed.
+    Returns one row per stream: its typed columns and the number of records landed.  Columns keep their declared names;
+    where these differ only in case, the table is read with ``spark.sql.caseSensitive`` on.
     """
     from ferry.functions.types import type_sql
 
     decoded = _decoded(spark, root).cache()
     work = scratch_path(spark, "streams")
     rows = []
-    for stream, table in M.split_by_stream(decoded).items():
-        folder = f"{work}/{stream}"
-        table.write.parquet(folder)
-        n = spark.read.parquet(folder).count()
-        rows.append((stream, [f"{f.name}:{type_sql(f.dataType)}" for f in table.schema.fields if f.name not in ("run_id", "line_no")], n))
+    with exact_names(spark):
+        for stream, table in M.split_by_stream(decoded).items():
+            landed = Observation()
+            table.observe(landed, F.count(F.lit(1)).alias("n")).write.parquet(f"{work}/{stream}")
+            columns = [f"{f.name}:{type_sql(f.dataType)}" for f in table.schema.fields if f.name not in ("run_id", "line_no")]
+            rows.append((stream, columns, landed.get["n"]))
     decoded.unpersist()
     return spark.createDataFrame(rows, "stream string, columns array<string>, n_records bigint")
 

@@ -123,3 +123,18 @@ def test_transform_matches_brute_force(spark, small, odd):
             if e is not None:
                 want[(r.run_id, r.line_no)] = e
         assert got == want
+
+
+def test_a_split_log_keeps_columns_whose_names_differ_in_case(spark, tmp_path):
+    schema = {"invoiceId": {"type": "integer"}, "Amount": {"type": ["number", "null"]}, "amount": {"type": ["string", "null"]}}
+    messages = [  # made up for the test
+        {"type": "SCHEMA", "stream": "billing-lines", "schema": {"properties": schema}, "key_properties": ["invoiceId"]},
+        {"type": "RECORD", "stream": "billing-lines", "record": {"invoiceId": 1, "Amount": 10.5, "amount": "ten"}},
+        {"type": "RECORD", "stream": "billing-lines", "record": {"invoiceId": 2, "Amount": None, "amount": "two"}},
+    ]
+    log = lines(spark, [json.dumps(m) for m in messages])
+    log.write.parquet(f"{tmp_path}/message_lines.parquet")
+    before = spark.conf.get("spark.sql.caseSensitive")
+    found = J.split_message_log_by_stream(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("billing-lines", ["invoiceId:BIGINT", "Amount:DOUBLE", "amount:STRING"], 2)]
+    assert spark.conf.get("spark.sql.caseSensitive") == before
