@@ -18,7 +18,7 @@ WINDOW = 32
 OVERLAP = 4
 WIDTH = 16
 HIDDEN = 32
-#: Windows in one training step.
+#: Windows in one training step, unless asked otherwise.
 STEP = 32
 
 
@@ -203,22 +203,18 @@ class Network:
         out.weights = {name: x.copy() for name, x in self.weights.items()}
         return out
 
-    def train(self, texts: Iterator[Sequence[np.ndarray]], rate: float, every: int = 1) -> int:
-        """Take a step by Adam's rule for every ``STEP`` windows; returns the number of tokens predicted.
-
-        Of the windows of all texts, taken one after the other, one in ``every`` takes part.
-        """
+    def train(self, texts: Iterator[Sequence[np.ndarray]], rate: float, step: int = STEP) -> int:
+        """Take a step by Adam's rule for every ``step`` windows, until all took part; returns the number of tokens predicted."""
         end = len(self.group) - 1
         mean = {name: np.zeros_like(x) for name, x in self.weights.items()}
         square = {name: np.zeros_like(x) for name, x in self.weights.items()}
-        steps = tokens = passed = 0
+        steps = tokens = 0
         random = np.random.default_rng(0)
         for some in texts:
             ids, _, predicted = windows(some, end)
-            order = random.permutation(np.arange(-passed % every, len(ids), every))
-            passed += len(ids)
-            for start in range(0, len(order), STEP):
-                chosen = order[start : start + STEP]
+            order = random.permutation(len(ids))
+            for start in range(0, len(order), step):
+                chosen = order[start : start + step]
                 _, gradients = self.run(ids[chosen], predicted[chosen], learn=True)
                 steps, tokens = steps + 1, tokens + int(predicted[chosen].sum())
                 now = rate * (1 - 0.98**steps) ** 0.5 / (1 - 0.9**steps)

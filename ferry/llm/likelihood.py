@@ -19,19 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.attention import Network
+from ferry.llm.attention import STEP, Network
 from ferry.llm.text import stored, table, word_lists
 from ferry.llm.tokens import RANKS, ByteBPE, read_ranks
 
 #: The model's subwords: the first ranks of the vocabulary, which are a complete vocabulary of their own.
 SUBWORDS = 1024
-#: One window in so many takes part in the training steps, while frequencies come from all of them.  Corpora of fewer
-#: subwords than ``EVERY`` times ``SMALL`` need a larger share to learn enough; the smallest use every window.
-EVERY, SMALL = 8, 1 << 20
+#: A training step takes more windows in larger corpora, up to ``LARGEST`` times as many: it costs less a subword then,
+#: and enough steps remain.  It is one more time as large for every ``SMALL`` subwords.
+LARGEST, SMALL = 4, 1 << 22
 ROUNDS = 4
 RATE = 0.01
 #: A trainer gets about this many subwords, so their number grows with the corpus.
-TRAINER_SUBWORDS = 1 << 25
+TRAINER_SUBWORDS = 1 << 24
 #: The most frequent words, up to this many and this length, are looked up by every task; all others are joined.
 FREQUENT, FREQUENT_LENGTH = 1 << 18, 64
 
@@ -105,13 +105,13 @@ def _pairs(texts: DataFrame, subwords: int) -> np.ndarray:
     return out.reshape(size, size)
 
 
-def _train_round(texts: DataFrame, network: Network, trainers: int, rate: float, every: int) -> None:
+def _train_round(texts: DataFrame, network: Network, trainers: int, rate: float, step: int) -> None:
     """Train copies of the network on shares of the texts and take the mean of their weights, by subwords trained on."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy = network.copy()
         some = (_texts(batch.slice(start, 200)) for batch in batches for start in range(0, batch.num_rows, 200))
-        trained = copy.train(some, rate, every)
+        trained = copy.train(some, rate, step)
         if trained:
             weights = np.concatenate([x.ravel() for x in copy.weights.values()]).astype(float)
             yield pa.record_batch(
@@ -130,14 +130,14 @@ def _train_round(texts: DataFrame, network: Network, trainers: int, rate: float,
 
 
 def learn(texts: DataFrame, subwords: int) -> Network:
-    """A network learned from all rows of ``texts``, which hold subword ids and a number for each row."""
+    """A network learned from every window of all rows of ``texts``, which hold subword ids and a number for each row."""
     follows = _pairs(texts, subwords)
     network = Network(follows)
     trainers = max(1, math.ceil(follows.sum() / TRAINER_SUBWORDS))
-    every = int(min(EVERY, max(1, follows.sum() // SMALL)))
+    step = STEP * int(min(LARGEST, max(1, follows.sum() // SMALL)))
     for turn in range(ROUNDS):
         share = F.pmod(F.xxhash64("_row"), F.lit(ROUNDS)) == turn
-        _train_round(texts.where(share), network, trainers, RATE / (1 + turn), every)
+        _train_round(texts.where(share), network, trainers, RATE / (1 + turn), step)
     return network
 
 

@@ -201,3 +201,13 @@ def test_scores_without_training_texts_and_of_an_empty_table(spark):
     assert (rows[1].n_tokens, rows[1].n_known, rows[1].train_tokens) == (3, 0, 0)
     assert rows[1].score < rows[2].score < 0
     assert likelihood.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_training_takes_every_window_however_large_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "SMALL", 1)
+    texts = [np.full(20, i % 200) for i in range(1600)]
+    rows = [(i, text.astype("<u2").tobytes()) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "_row long, _ids binary")
+    start = Network(likelihood._pairs(docs, 200)).weights["token"]
+    changed = (likelihood.learn(docs, 200).weights["token"] != start).any(axis=1)
+    assert changed.all()
