@@ -13,6 +13,7 @@ from ferry.jobs.changelog import SOURCE_KEYS
 from ferry.jobs.requests import change_streams
 from ferry.jobs.sync import INVOICE_LINES, INVOICE_SPEC, LOCATIONS, STOCK_LEVELS, STOCK_SPEC
 from ferry.operators.changes import with_next_change
+from ferry.plans.service import Sources, run_requests
 from ferry.plans.sync import SyncSpec, landing_counts, log_based_sync, preview, unread_changes
 from ferry.session import scratch_path
 from ferry.sinks.table import VersionedTable
@@ -157,3 +158,30 @@ def test_many_resumed_runs_keep_few_folders_and_read_each_change_once(spark):
     assert [r.rows_read for r in reports] == [1] * 10
     assert len(reports[-1].bookmark["positions"]) < 8
     assert sorted(r.qty for r in table.read().collect()) == list(range(1, 11))
+
+
+def test_requests_of_a_pipeline_read_the_log_once_and_all_are_reported(spark):
+    log = _log(spark, STOCK_LEVELS, *((n, "I", _stock(n, "a", n, 0)) for n in range(1, 6)))
+    runnable = dict(accepted=True, valid=True, stream=STOCK_LEVELS.stream, n_matches=1)
+    requests = [
+        {"job_id": "1", **runnable}, {"job_id": "2", **runnable}, {"job_id": "3", **runnable, "accepted": False, "reason": "invalid_method"},
+        {"job_id": "4", **runnable, "stream": None, "n_matches": 2}, {"job_id": "5", **runnable, "stream": "public-lost"},
+        {"job_id": "6", **runnable, "stream": "public-lost", "transform_script": "x = 1"},
+    ]
+    plans = spark.createDataFrame(
+        [dict(pipeline_id="p", requested_at=DAY + dt.timedelta(hours=int(r["job_id"])), dest_table="stock", method="LOG_BASED", mode="upsert",
+              hard_delete=False, upsert_key=["warehouse_id", "sku"], **r) for r in requests],
+        "job_id string, pipeline_id string, requested_at timestamp, dest_schema string, dest_table string, drop_columns array<string>,"
+        " column_map array<struct<source:string,target:string>>, transform_script string, upsert_key array<string>,"
+        " output_column_sql_types array<struct<column:string,sql_type:string>>, accepted boolean, reason string, method string,"
+        " mode string, valid boolean, hard_delete boolean, stream string, n_matches long",
+    )
+    work = scratch_path(spark, "destinations")
+    reports = run_requests(spark, plans, Sources({}, lambda: log, {STOCK_LEVELS.stream: STOCK_LEVELS}), work)
+    assert sorted((r.job_id, r.status, r.rows_read, r.lsn_end, r.error) for r in reports.collect()) == [
+        ("1", "completed", 5, 5, None), ("2", "completed", 0, 5, None), ("3", "refused", 0, None, "invalid_method"),
+        ("4", "failed", 0, None, "several streams match equally"), ("5", "failed", 0, None, "no landed data for stream public-lost"),
+        ("6", "failed", 0, None, "ScriptError: transform script defines no callable 'transform'"),
+    ]
+    table = VersionedTable(spark, f"{work}/public.stock")
+    assert table.versions() == [1] and table.read().count() == 5
