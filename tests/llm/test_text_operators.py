@@ -171,6 +171,16 @@ def test_copies_of_an_article_keep_their_text_where_no_article_is_marked(spark):
     assert got == ["\n".join(["buy new shoes", *story[:2]]), "\n".join([*story[:2], "rent a car today"]), story[2], f"win a prize\n{story[2]}"]
 
 
+def test_repeats_count_wherever_the_markup_mentions_an_article(spark):
+    # invented notice, teaser and texts
+    note, teaser = "this site belongs to the friends of the old harbour and its boats", " ".join(f"prize{i}" for i in range(12))
+    own = [" ".join(f"{word}{i}" for i in range(40)) for word in ("mast", "sail", "rope", "keel")]
+    rows = [("http://a.org/1", f"<!-- <article> --><p>{own[0]}</p><p>{note}</p>"), ("http://a.org/2", f"<aside><article>{teaser}</article></aside><p>{own[1]}</p><p>{note}</p>")]
+    rows += [(f"http://b.org/{i}", f"<div>{text}</div><article>{teaser}</article>") for i, text in enumerate(own[2:])]
+    rows += [("http://b.org/4", f"<div>Latest news</div><article>{own[0]} {teaser}</article>")]
+    assert [t for t, _ in _page_texts(spark, rows)] == [*own, f"{own[0]} {teaser}"]
+
+
 def test_a_notice_longer_than_the_texts_beside_it_goes(spark):
     # invented notice and texts
     notice, own = " ".join(f"term{i}" for i in range(40)), [" ".join(f"{word}{i}" for i in range(20)) for word in ("mast", "sail")]
