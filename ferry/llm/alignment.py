@@ -10,10 +10,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import chain, compress, repeat
+from operator import not_
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from ferry.llm.tokens import BYTE_CHARS
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 #: A single space between two other characters.  No token of either kind reaches over it from the left.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT = re.compile(r" (?<=\S )(?=\S)")
 #: A worker keeps the alignment of this many distinct stretches of at most so many characters; then it starts afresh.
 CACHED, CACHED_LENGTH = 400_000, 64
 
@@ -42,20 +42,43 @@ class Aligned(NamedTuple):
     links: bytes
 
 
-def align(a: Sequence[int], b: Sequence[int], a_sizes: Iterable[int], b_sizes: Iterable[int], width: int) -> Aligned:
-    """Groups and links of two id lists over the same bytes; ``a_sizes`` and ``b_sizes`` are the tokens' bytes.
+class _Names:
+    """Decimal ids, each with a mark behind it: ``,`` within a group, ``|`` between its two lists, ``;`` after it."""
 
-    A link is packed into one number: the first id times ``width``, plus the second.
+    def __init__(self, ids: int):
+        self.ids = ids
+        self._texts = np.array([f"{i}{mark}" for mark in ",|;" for i in range(ids)], object)
+        self._sizes = np.array([len(text) for text in self._texts])
+
+    def join(self, marked: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of lists that end at ``ends``, without their last marks; ``marked`` is an id plus ``ids`` times its mark."""
+        text, at = "".join(self._texts[marked].tolist()), np.append(0, np.cumsum(self._sizes[marked]))[np.append(0, ends)].tolist()
+        return [text[start : max(start, end - 1)] for start, end in zip(at, at[1:])]
+
+
+def align(a: Sequence[Sequence[int]], b: Sequence[Sequence[int]], a_sizes: np.ndarray, b_sizes: np.ndarray, width: int, names: _Names) -> Iterator[tuple]:
+    """Groups and links of many stretches, each given as two id lists over the same bytes.
+
+    ``a_sizes`` and ``b_sizes`` hold the bytes of every id.  A link is packed into one number: the first id times
+    ``width``, plus the second.  The results are the fields of :class:`Aligned`.
     """
-    a_at = dict(zip(accumulate(a_sizes), range(1, len(a) + 1)))
-    b_at = dict(zip(accumulate(b_sizes), range(1, len(b) + 1)))
-    groups, links, last_a, last_b = [], [], 0, 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        next_a, next_b = a_at[end], b_at[end]
-        groups.append(f"{','.join(map(str, a[last_a:next_a]))}|{','.join(map(str, b[last_b:next_b]))}")
-        links.append(a[next_a - 1] * width + b[next_b - 1])
-        last_a, last_b = next_a, next_b
-    return Aligned(len(a), len(b), len(groups), ";".join(groups), struct.pack(f"<{len(links)}I", *links))
+    n_a, n_b = (np.fromiter(map(len, lists), np.int64, len(lists)) for lists in (a, b))
+    a_ids, b_ids = (np.fromiter(chain.from_iterable(lists), np.int64, int(n.sum())) for lists, n in ((a, n_a), (b, n_b)))
+    a_stops, b_stops = np.cumsum(n_a), np.cumsum(n_b)
+    _, a_last, b_last = np.intersect1d(np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids]), assume_unique=True, return_indices=True)
+    links = (a_ids[a_last] * width + b_ids[b_last]).astype("<u4").tobytes()
+    stops = np.searchsorted(a_last, a_stops)
+
+    # Each group's first ids stand behind the second ids of all groups before it, and its second ids behind its first.
+    a_marks, b_marks = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+    a_marks[a_last], b_marks[b_last] = 1, 2
+    marked = np.empty(len(a_ids) + len(b_ids), np.int64)
+    marked[np.arange(len(a_ids)) + np.repeat(np.append(0, b_last[:-1] + 1)[: len(a_last)], np.diff(a_last, prepend=-1))] = a_ids + names.ids * a_marks
+    marked[np.arange(len(b_ids)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))] = b_ids + names.ids * b_marks
+
+    at = [0, *(4 * stops).tolist()]
+    pairs = [links[start:end] for start, end in zip(at, at[1:])]
+    return zip(n_a.tolist(), n_b.tolist(), np.diff(stops, prepend=0).tolist(), names.join(marked, a_stops + b_stops), pairs)
 
 
 def byte_level_tokens(path: str):
@@ -93,14 +116,18 @@ class Aligner:
         self._whole = any(b" " in entry.lstrip(b" ") for entry in self._b.values())
         self._known: dict[str, tuple | None] = {}
         self.width = len(self._b)
+        self._a_sizes, self._b_sizes = (np.array([len(entries.get(i, b"")) for i in range(max(entries) + 1)]) for entries in (self._a, self._b))
+        self._names = _Names(max(len(self._a_sizes), len(self._b_sizes)))
 
     def _new(self, stretches: list[str]) -> Iterator[tuple[str, tuple | None]]:
         spaced = [" " + text for text in stretches]
-        for text, whole, a, b in zip(stretches, spaced, self._encode_a(spaced), self._encode_b(stretches)):
-            a_bytes, b_bytes = [self._a[i] for i in a], [self._b[i] for i in b]
-            same = b"".join(a_bytes) == b"".join(b_bytes) == whole.encode()
-            # Plain tuples of numbers and texts cost the garbage collector nothing, however many are kept.
-            yield text, tuple(align(a, b, map(len, a_bytes), map(len, b_bytes), self.width)) if same else None
+        a, b = self._encode_a(spaced), self._encode_b(stretches)
+        same = [
+            b"".join(map(self._a.__getitem__, x)) == raw and b"".join(map(self._b.__getitem__, y)) == raw for x, y, raw in zip(a, b, map(str.encode, spaced))
+        ]
+        yield from zip(compress(stretches, map(not_, same)), repeat(None))
+        # Plain tuples of numbers and texts cost the garbage collector nothing, however many are kept.
+        yield from zip(compress(stretches, same), align(list(compress(a, same)), list(compress(b, same)), self._a_sizes, self._b_sizes, self.width, self._names))
 
     def texts(self, texts: list[str]) -> Iterator[Aligned]:
         """Every text aligned as a whole; one whose bytes differ from those of either id list has no tokens."""

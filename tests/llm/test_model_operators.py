@@ -124,6 +124,13 @@ def test_alignment_equals_a_walk_along_whole_texts(spark):
     assert found == _plain_alignment(TEXTS)
 
 
+def test_word_ends_are_linked_in_every_stretch():
+    aligner = alignment.Aligner(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (alignment.BYTE_LEVEL, alignment.PIECES)))
+    one, two, both, none = aligner.texts(["harbour", "boats", "harbour boats", ""])
+    assert both == (one.n_a + two.n_a, one.n_b + two.n_b, one.n_groups + two.n_groups, f"{one.groups};{two.groups}", one.links + two.links)
+    assert none == (0, 0, 0, "", b"") and len(one.links) == 4 * one.n_groups == 4 * len(one.groups.split(";"))
+
+
 def test_alignment_of_an_empty_table(spark):
     assert alignment.align_texts(spark.createDataFrame([], "id long, text string")).count() == 0
 
