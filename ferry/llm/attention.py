@@ -76,12 +76,13 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _sums(rows: np.ndarray, keys: np.ndarray, n: int) -> np.ndarray:
-    """Sums of rows by key."""
+    """Sums of rows by key.  Short integers are sorted much faster."""
+    keys = keys.astype(np.min_scalar_type(n))
     order = np.argsort(keys, kind="stable")
     sorted_keys = keys[order]
     starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
     out = np.zeros((n, rows.shape[1]), np.float32)
-    out[sorted_keys[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+    out[sorted_keys[starts]] = np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
     return out
 
 
@@ -129,7 +130,8 @@ class Network:
         n, length = predicted.shape
         width = w["token"].shape[1]
         now, before, target = ids[:, 1:-1], ids[:, :-2], ids[:, 2:]
-        x = (w["token"][now] + w["previous"][before]).reshape(-1, width)
+        x = w["token"].take(now.reshape(-1), axis=0)
+        x += w["previous"].take(before.reshape(-1), axis=0)
         looked = (x @ w["look"]).reshape(n, length, 3, width)
         query, key, value = looked[:, :, 0], looked[:, :, 1], looked[:, :, 2]
         back = np.subtract.outer(np.arange(length), np.arange(length))
@@ -144,8 +146,11 @@ class Network:
         at, wanted = at[by_class], wanted[by_class]
         last, group, place, row = now.reshape(-1)[at], self.group[wanted], self.place[wanted], np.arange(len(at))
         found, own = (weight @ value).reshape(-1, width)[at], x[at]
-        hidden = np.maximum(found @ w["found"] + own @ w["itself"] + w["hidden"], 0)
-        of_class = self.class_bias[last]
+        hidden = found @ w["found"]
+        hidden += own @ w["itself"]
+        hidden += w["hidden"]
+        np.maximum(hidden, 0, out=hidden)
+        of_class = self.class_bias.take(last, axis=0)
         of_class += hidden @ w["classes"]
         of_member = self.member_bias[last, group]
         starts = np.searchsorted(group, np.arange(len(w["members"]) + 1)).tolist()

@@ -34,6 +34,8 @@ RATE = 0.01
 TRAINER_SUBWORDS = 1 << 24
 #: The most frequent words, up to this many and this length, are looked up by every task; all others are joined.
 FREQUENT, FREQUENT_LENGTH = 1 << 18, 64
+#: A task holds the counts of this many distinct words before it hands them on, and the subwords of so many parts of texts.
+HELD_WORDS, HELD_PARTS = 1 << 16, 1 << 18
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,14 +50,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch["_text"]:
             for words in word_lists((text.as_py() or "").encode().lower()):
                 counts.update(words)
-            if len(counts) > 300_000:
+            if len(counts) > HELD_WORDS:
                 yield flush()
     yield flush()
 
 
 def _describe(batches: Iterator[pa.RecordBatch], pieces: list[bytes], frequent) -> Iterator[pa.RecordBatch]:
     """Subword ids of every text, its words, the count and score of the frequent ones, and the others one by one."""
-    coder, known = ByteBPE(pieces), frequent.value
+    coder, known = ByteBPE(pieces, cached=HELD_PARTS), frequent.value
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             rows = batch.slice(start, 500)

@@ -94,16 +94,17 @@ class _Parts(dict):
 class ByteBPE:
     """Encodes texts to token ids and decodes ids to bytes."""
 
-    def __init__(self, pieces: list[bytes], pattern: str = PATTERN):
+    def __init__(self, pieces: list[bytes], pattern: str = PATTERN, cached: int = CACHED_PARTS):
         import regex
 
         self._pieces = np.array(pieces, dtype=object)
         self._split = regex.compile(pattern)
         self._parts = _Parts(pieces)
+        self._cached = cached
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self._parts) > CACHED_PARTS:
+        if len(self._parts) > self._cached:
             self._parts.clear()
         if len(text) < 1 << 20:
             return b"".join(map(self._parts.__getitem__, self._split.findall(text)))
