@@ -63,16 +63,16 @@ def classes_of(before: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis, written over the scores.
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    """Write exponentials over the scores and return their sums along the last axis.
 
     Scores are cut at 80 instead of being moved by their highest, and added up by a product: both are much faster on
-    short rows.
+    short rows.  Dividing by the sums is left to the caller, who often has fewer numbers to divide.
     """
-    np.exp(np.minimum(scores, np.float32(80), out=scores), out=scores)
-    total = scores @ np.ones(scores.shape[-1], scores.dtype)
-    scores *= (1 / np.maximum(total, np.float32(1e-30)))[..., None]
-    return scores
+    if scores.max(initial=0) > 80:
+        np.minimum(scores, np.float32(80), out=scores)
+    np.exp(scores, out=scores)
+    return np.maximum(scores @ np.ones(scores.shape[-1], scores.dtype), np.float32(1e-30))
 
 
 def _sums(rows: np.ndarray, keys: np.ndarray, n: int) -> np.ndarray:
@@ -132,68 +132,74 @@ class Network:
         now, before, target = ids[:, 1:-1], ids[:, :-2], ids[:, 2:]
         x = w["token"].take(now.reshape(-1), axis=0)
         x += w["previous"].take(before.reshape(-1), axis=0)
-        looked = (x @ w["look"]).reshape(n, length, 3, width)
+        scale = np.repeat(np.array([width**-0.5, 1, 1], np.float32), width)
+        look = w["look"] * scale
+        looked = (x @ look).reshape(n, length, 3, width)
         query, key, value = looked[:, :, 0], looked[:, :, 1], looked[:, :, 2]
         back = np.subtract.outer(np.arange(length), np.arange(length))
         seen = back >= 0
-        scores = (query * np.float32(width**-0.5)) @ key.transpose(0, 2, 1)
-        scores += np.where(seen, w["distance"][np.maximum(back, 0)], np.float32(-1e9))
-        weight = _softmax(scores)
+        weight = query @ key.transpose(0, 2, 1)
+        weight += np.where(seen, w["distance"][np.maximum(back, 0)], np.float32(-1e9))
+        # The weights stay undivided: dividing what they find is less work.
+        total = _exponentials(weight)[:, :, None]
+        averages = weight @ value
+        averages /= total
 
         at = np.flatnonzero(predicted)
         wanted = target.reshape(-1)[at]
         by_class = np.argsort(self.group[wanted].astype(np.int16), kind="stable")
         at, wanted = at[by_class], wanted[by_class]
         last, group, place, row = now.reshape(-1)[at], self.group[wanted], self.place[wanted], np.arange(len(at))
-        found, own = (weight @ value).reshape(-1, width)[at], x[at]
+        found, own = averages.reshape(-1, width).take(at, axis=0), x.take(at, axis=0)
         hidden = found @ w["found"]
         hidden += own @ w["itself"]
         hidden += w["hidden"]
-        np.maximum(hidden, 0, out=hidden)
-        of_class = self.class_bias.take(last, axis=0)
-        of_class += hidden @ w["classes"]
-        of_member = self.member_bias[last, group]
-        starts = np.searchsorted(group, np.arange(len(w["members"]) + 1)).tolist()
+        active = hidden > 0
+        hidden *= active
+        of_class = hidden @ w["classes"]
+        of_class += self.class_bias.take(last, axis=0)
+        classes, _, size = w["members"].shape
+        of_member = self.member_bias.reshape(-1, size).take(last * classes + group, axis=0)
+        starts = np.searchsorted(group, np.arange(classes + 1)).tolist()
         for members, a, b in zip(w["members"], starts, starts[1:]):
             of_member[a:b] += hidden[a:b] @ members
-        _softmax(of_class), _softmax(of_member)
+        class_sums, member_sums = _exponentials(of_class), _exponentials(of_member)
         out = np.zeros(n * length)
-        out[at] = np.log(np.maximum(of_class[row, group], 1e-30)) + np.log(np.maximum(of_member[row, place], 1e-30))
+        out[at] = np.log(np.maximum(of_class[row, group] / class_sums, 1e-30)) + np.log(np.maximum(of_member[row, place] / member_sums, 1e-30))
         if not learn:
             return out.reshape(n, length), {}
 
-        of_class[row, group] -= 1
-        of_member[row, place] -= 1
-        scale = np.float32(-1 / max(1, len(at)))
-        of_class *= scale
-        of_member *= scale
+        share = np.float32(1 / max(1, len(at)))
+        of_class *= (-share / class_sums)[:, None]
+        of_member *= (-share / member_sums)[:, None]
+        of_class[row, group] += share
+        of_member[row, place] += share
         d_hidden = of_class @ w["classes"].T
         d_members = np.zeros_like(w["members"])
         for g, (a, b) in enumerate(zip(starts, starts[1:])):
             if b > a:
                 d_members[g] = hidden[a:b].T @ of_member[a:b]
                 d_hidden[a:b] += of_member[a:b] @ w["members"][g].T
-        d_hidden *= hidden > 0
+        d_hidden *= active
         d_found, d_x = np.zeros_like(x), np.zeros_like(x)
         d_found[at], d_x[at] = d_hidden @ w["found"].T, d_hidden @ w["itself"].T
         d_found = d_found.reshape(n, length, width)
+        d_found /= total
         d_looked = np.empty_like(looked)
         d_looked[:, :, 2] = weight.transpose(0, 2, 1) @ d_found
         d_scores = d_found @ value.transpose(0, 2, 1)
+        d_scores -= ((d_found * averages) @ np.ones(width, x.dtype))[:, :, None]
         d_scores *= weight
-        weight *= d_scores.sum(axis=2, keepdims=True)
-        d_scores -= weight
         by_distance = d_scores.sum(axis=0)
         d_looked[:, :, 0] = d_scores @ key
         d_looked[:, :, 1] = d_scores.transpose(0, 2, 1) @ query
-        d_looked[:, :, :2] *= np.float32(width**-0.5)
         d_looked = d_looked.reshape(-1, 3 * width)
-        d_x += d_looked @ w["look"].T
+        d_x += d_looked @ look.T
         tokens = len(w["token"])
         return out.reshape(n, length), {
             "token": _sums(d_x, now.reshape(-1), tokens),
             "previous": _sums(d_x, before.reshape(-1), tokens),
-            "look": x.T @ d_looked,
+            "look": x.T @ d_looked * scale,
             "distance": np.bincount(back[seen], by_distance[seen], len(w["distance"])).astype(np.float32),
             "found": found.T @ d_hidden,
             "itself": own.T @ d_hidden,
@@ -229,7 +235,7 @@ class Network:
                     self.weights[name] += np.float32(now) * mean[name] / (np.sqrt(square[name]) + np.float32(1e-7))
         return tokens
 
-    def score(self, texts: Sequence[np.ndarray], at_once: int = 64) -> np.ndarray:
+    def score(self, texts: Sequence[np.ndarray], at_once: int = 256) -> np.ndarray:
         """Log10 probability of every text with its end."""
         out = np.zeros(len(texts))
         ids, owner, predicted = windows(texts, len(self.group) - 1)

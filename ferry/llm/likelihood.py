@@ -96,8 +96,7 @@ def _pairs(texts: DataFrame, subwords: int) -> np.ndarray:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 chain = np.concatenate([np.array([subwords]), *(np.append(ids, subwords) for ids in _texts(batch.slice(start, 500)))])
-                pair, n = np.unique(chain[:-1] * size + chain[1:], return_counts=True)
-                counts[pair] += n
+                counts += np.bincount(chain[:-1] * size + chain[1:], minlength=size * size)
         pair = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(pair), pa.array(counts[pair])], ["pair", "n"])
 

@@ -172,6 +172,13 @@ def test_probabilities_of_the_next_token_add_up_to_one_and_ignore_what_follows()
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_very_large_weights_give_finite_probabilities_and_gradients():
+    network, ids, predicted = _small_network()
+    network.weights = {name: x * 1000 for name, x in network.weights.items()}
+    found, gradients = network.run(ids, predicted, learn=True)
+    assert np.isfinite(found).all() and (found <= 0).all() and all(np.isfinite(x).all() for x in gradients.values())
+
+
 def test_gradients_equal_differences():
     network, ids, predicted = _small_network()
     _, gradients = network.run(ids, predicted, learn=True)
